@@ -14,23 +14,32 @@ A declared schema skips the inference pass, which matters at scale.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, sep: str = ",",
+                  widen_integers: bool = True) -> DataFrame:
     """Headed text with types inferred from header and data.
 
     Timestamps come back as timestamps (not dates) and the file may lack an
-    extension.
+    extension.  Inferred 32-bit integer columns are widened to ``bigint`` by
+    default, since a sample of the data says nothing about later, larger values.
     """
-    return (spark.read.option("header", True)
-                      .option("inferSchema", True)
-                      .option("sep", sep)
-                      .option("preferDate", False)
-                      .option("timestampFormat", TIMESTAMP_FORMAT)
-                      .csv(path))
+    df = (spark.read.option("header", True)
+                    .option("inferSchema", True)
+                    .option("sep", sep)
+                    .option("preferDate", False)
+                    .option("timestampFormat", TIMESTAMP_FORMAT)
+                    .csv(path))
+    if not widen_integers:
+        return df
+    return df.select(*[
+        F.col(f"`{f.name}`").cast("bigint").alias(f.name)
+        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
+        else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
