@@ -38,41 +38,50 @@ def _width(dataset: Column, widths: Mapping[str, int]) -> Column:
 
 def parse_tokens(df: DataFrame, line: str = "line", dataset: str = "dataset",
                  widths: Mapping[str, int] = DEFAULT_WIDTHS) -> DataFrame:
-    """Add ``_tokens``, ``_label``, ``_idx``, ``_val``, ``_width`` and ``reason``
-    (NULL for a valid line)."""
+    """Add ``_label``, ``_idx``, ``_val``, ``_prev``, ``_width`` and ``reason``
+    (NULL for a valid line).
+
+    Lambdas only ever see their own elements (``zip_with`` against the array
+    shifted by one), never an outer array column: Catalyst may inline a derived
+    array into a lambda body, which would rebuild it once per element.
+    """
     tokens = F.filter(F.split(F.trim(F.col(line)), " +"), lambda t: t != F.lit(""))
     out = df.withColumns({"_tokens": tokens, "_width": _width(F.col(dataset), widths)})
     pairs = F.slice(F.col("_tokens"), 2, F.greatest(F.size("_tokens") - 1, F.lit(0)))
-    out = out.withColumn("_pairs", pairs)
-    idx = F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    val = F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double"))
     out = out.withColumns({
         "_label_text": F.get(F.col("_tokens"), 0),
-        "_idx": idx,
-        "_val": val,
+        "_pairs": pairs,
+    })
+    out = out.withColumns({
+        "_idx": F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int")),
+        "_val": F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double")),
     })
-    n = F.size("_idx")
-    ascending = F.when(n < 2, F.lit(True)).otherwise(
-        F.forall(F.sequence(F.lit(1), n - 1), lambda k: F.get(F.col("_idx"), k) >
-                 F.get(F.col("_idx"), k - 1)))
+    # previous index of each entry (0 before the first one)
+    out = out.withColumn("_prev", F.slice(F.concat(F.array(F.lit(0)), F.col("_idx")), 1,
+                                          F.size("_idx")))
+    ascending = F.forall(F.zip_with("_idx", "_prev", lambda a, b: a > b), lambda ok: ok)
     reason = (
         F.when(F.col("_width").isNull(), F.lit("unknown dataset"))
          .when(F.size("_tokens") == 0, F.lit("empty line"))
          .when(~F.col("_label_text").rlike(_NUMBER), F.lit("label is not a number"))
          .when(~F.forall("_pairs", lambda p: p.rlike(_PAIR)), F.lit("malformed index:value"))
-         .when(~F.forall("_idx", lambda i: i.isNotNull() & (i >= 1) & (i <= F.col("_width"))),
+         .when(~F.forall("_idx", lambda i: i.isNotNull() & (i >= 1)), F.lit("index out of range"))
+         .when(F.coalesce(F.array_max("_idx"), F.lit(0)) > F.col("_width"),
                F.lit("index out of range"))
          .when(~ascending, F.lit("indices not strictly ascending")))
     return out.withColumns({"_label": F.col("_label_text").try_cast("double"),
                             "reason": reason})
 
 
-def dense_features(idx: Column, val: Column, width: Column) -> Column:
-    """Dense ``array<double>`` of ``width`` from strictly ascending 1-based indices."""
-    pieces = F.transform(idx, lambda x, k: F.concat(
-        F.array_repeat(F.lit(0.0), x - F.coalesce(F.get(idx, k - 1), F.lit(0)) - 1),
-        F.array(F.get(val, k))))
-    last = F.coalesce(F.get(idx, F.size(idx) - 1), F.lit(0))
+def dense_features(idx: Column, val: Column, prev: Column, width: Column) -> Column:
+    """Dense ``array<double>`` of ``width`` from strictly ascending 1-based indices.
+
+    Each entry contributes the zeros of the gap before it and its value; the
+    trailing zeros follow.  O(width + entries) per line.
+    """
+    pieces = F.zip_with(F.zip_with(idx, prev, lambda a, b: a - b - 1), val,
+                        lambda gap, v: F.concat(F.array_repeat(F.lit(0.0), gap), F.array(v)))
+    last = F.coalesce(F.array_max(idx), F.lit(0))
     return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), width - last))
 
 
@@ -87,7 +96,8 @@ def parse_sparse_lines(df: DataFrame, id_col: str = "line_id", line: str = "line
     tagged = parse_tokens(df, line, dataset, widths)
     valid = tagged.filter(F.col("reason").isNull()).select(
         id_col, dataset, F.col("_label").alias("label"),
-        dense_features(F.col("_idx"), F.col("_val"), F.col("_width")).alias("features"),
+        dense_features(F.col("_idx"), F.col("_val"), F.col("_prev"), F.col("_width"))
+        .alias("features"),
         F.size("_idx").cast("int").alias("nnz"))
     bad = tagged.filter(F.col("reason").isNotNull()).select(id_col, dataset, line, "reason")
     return valid, bad
