@@ -31,17 +31,19 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str,
                      classes: Sequence[int]) -> DataFrame:
     """Counts per (actual, predicted) over the full class grid, zero cells included.
 
-    The grid is the ``classes`` list (a parameter, not read from the data), so the
-    zero cells come from a small literal table joined to the counted cells.
+    The grid is the ``classes`` parameter, so every cell is one conditional count
+    in a single aggregation (partial per task, then merged) and zero cells need
+    no join.
     """
-    spark = df.sparkSession
-    counted = df.groupBy(_c(label).cast("int").alias("actual"),
-                         _c(prediction).cast("int").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame([(a, p) for a in classes for p in classes],
-                                 "actual int, predicted int")
-    return (F.broadcast(grid).join(counted, ["actual", "predicted"], "left")
-            .select("actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    actual, predicted = _c(label).cast("int"), _c(prediction).cast("int")
+    cells = [(a, p) for a in classes for p in classes]
+    counts = df.agg(*[F.count_if((actual == a) & (predicted == p)).alias(f"_n{i}")
+                      for i, (a, p) in enumerate(cells)])
+    rows = F.array(*[F.struct(F.lit(a).cast("int").alias("actual"),
+                              F.lit(p).cast("int").alias("predicted"),
+                              F.col(f"_n{i}").cast("long").alias("n"))
+                     for i, (a, p) in enumerate(cells)])
+    return counts.select(F.inline(rows))
 
 
 def squared_distances(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
@@ -72,14 +74,18 @@ def assign_clusters(df: DataFrame, features: Sequence[str],
 
 
 def clustering_cost(assigned: DataFrame, k: int) -> DataFrame:
-    """Customers and sum of squared distances per centre, empty centres included."""
-    spark = assigned.sparkSession
-    per = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"),
-                                          F.sum("sq_distance").alias("cost"))
-    grid = spark.createDataFrame([(i,) for i in range(k)], "cluster int")
-    return (F.broadcast(grid).join(per, "cluster", "left")
-            .select("cluster", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
-                    F.coalesce("cost", F.lit(0.0)).alias("cost")))
+    """Customers and sum of squared distances per centre, empty centres included.
+
+    One aggregation with a count and a sum per centre; ``k`` is small by nature.
+    """
+    cl = F.col("cluster")
+    per = assigned.agg(*[F.count_if(cl == i).alias(f"_n{i}") for i in range(k)],
+                       *[F.sum(F.when(cl == i, F.col("sq_distance"))).alias(f"_c{i}")
+                         for i in range(k)])
+    rows = F.array(*[F.struct(F.lit(i).alias("cluster"), F.col(f"_n{i}").cast("long").alias("customers"),
+                              F.coalesce(F.col(f"_c{i}"), F.lit(0.0)).alias("cost"))
+                     for i in range(k)])
+    return per.select(F.inline(rows))
 
 
 def cluster_centers(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:

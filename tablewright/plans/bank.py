@@ -131,6 +131,13 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def bank_svc_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients and intercept of the contact-outcome linear SVM (train rows)."""
+    rows = model_rows(contacts(spark, tables_dir))
+    model = models.linear_svc(max_iter=10, reg=0.1).fit(rows.filter(F.col("split") == "train"))
+    return linear_coefficients(spark, model, MODEL_FEATURES)
+
+
 def bank_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned split rules of the contact-outcome decision tree, one line per node."""
     rows = model_rows(contacts(spark, tables_dir))

@@ -161,3 +161,35 @@ def sample_svc_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     width = DEFAULT_WIDTHS["binary"]
     coef = linear_coefficients(spark, model, [f"f{i}" for i in range(1, width + 1)])
     return coef
+
+
+# ------------------------------------------------------------------ reference SQL
+
+SAMPLE_LINES_PARSE_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT line_id, dataset, line,
+         CASE dataset WHEN 'multiclass' THEN 4 WHEN 'binary' THEN 692 END AS width,
+         list_filter(string_split_regex(trim(line), ' +'), lambda t: t <> '') AS tokens
+  FROM sample_lines
+),
+p AS (
+  SELECT *, tokens[1] AS label_text, tokens[2:] AS pairs,
+         list_transform(tokens[2:], lambda q: TRY_CAST(split_part(q, ':', 1) AS INTEGER)) AS idx,
+         list_transform(tokens[2:], lambda q: TRY_CAST(split_part(q, ':', 2) AS DOUBLE)) AS val
+  FROM l
+),
+ok AS (
+  SELECT * FROM p
+  WHERE width IS NOT NULL AND len(tokens) > 0
+    AND regexp_full_match(label_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND len(list_filter(pairs, lambda q: NOT regexp_full_match(
+          q, '[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))) = 0
+    AND len(list_filter(idx, lambda i: i IS NULL OR i < 1 OR i > width)) = 0
+    AND len(list_filter(range(2, len(idx) + 1), lambda k: idx[k] <= idx[k - 1])) = 0
+)
+SELECT line_id, dataset, CAST(label_text AS DOUBLE) AS label,
+       list_transform(range(1, width + 1),
+                      lambda i: coalesce(val[list_position(idx, i)], 0.0)) AS features,
+       CAST(len(idx) AS INTEGER) AS nnz
+FROM ok
+"""

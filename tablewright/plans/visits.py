@@ -259,6 +259,12 @@ def click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_model_from(visits(spark, tables_dir))
 
 
+def click_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts (actual x predicted, zero cells included) of the ad-click
+    model on its held-out visits."""
+    return confusion_matrix(click_model(spark, tables_dir), "label", "prediction", [0, 1])
+
+
 def click_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted coefficients of the ad-click model, one row per term, and the intercept."""
     from tablewright.operators.evaluate import linear_coefficients
