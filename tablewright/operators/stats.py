@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tablewright.operators.joins import frequency_split_join
 from tablewright.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
@@ -111,9 +112,11 @@ def average_ranks(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFr
     # table has one row per feature, so broadcasting it is bounded
     starts = before.groupBy("_f").agg(F.min("_before").alias("_start"))
     ranks = before.join(F.broadcast(starts), "_f").select(
-        "_f", "_v",
+        "_f", "_v", "_n",
         (F.col("_before") - F.col("_start") + (F.col("_n") + 1) / 2.0).alias("_rank"))
-    ranked = stacked.join(ranks, ["_f", "_v"])
+    # a tied value (a 0/1 feature) may hold half of all rows: frequent values
+    # are broadcast, the rest shuffle-joined
+    ranked = frequency_split_join(stacked, ranks, ["_f", "_v"], "_n")
     return ranked.groupBy(id_col).agg(*[
         F.max(F.when(F.col("_f") == k, F.col("_rank"))).alias(f)
         for k, f in enumerate(features)])

@@ -13,6 +13,7 @@ from tablewright import models
 from tablewright.operators.dedupe import distinct_rows
 from tablewright.operators.features import (
     all_present, feature_array, keyed_split, label_decoder, label_index, to_vector)
+from tablewright.operators.joins import frequency_split_join
 from tablewright.operators.stats import feature_summary
 from tablewright.sources.tables import read_input, read_table
 
@@ -36,9 +37,11 @@ def species_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_vectors_from(distinct_samples: DataFrame) -> DataFrame:
     """Complete samples as (label, features) rows; the label vocabulary counts all samples."""
-    vocab = species_label_index_from(distinct_samples).select("species", "label")
+    vocab = species_label_index_from(distinct_samples)
     complete = distinct_samples.filter(all_present(MEASUREMENTS))
-    return complete.join(vocab, "species").select(
+    # a species may hold a large share of all samples; frequent ones are broadcast
+    labelled = frequency_split_join(complete, vocab, ["species"], "samples")
+    return labelled.select(
         "sample_id", "species", "label", feature_array(MEASUREMENTS).alias("features"))
 
 
