@@ -153,6 +153,14 @@ def holdout_job(spark: SparkSession, input_path: str, output_dir: str, kind: str
     return spark.read.parquet(f"{output_dir}/summary")
 
 
+def sample_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned split rules of the binary sample-line tree, one line per node."""
+    _, rows, model = holdout_predictions(sample_lines(spark, tables_dir), "tree")
+    rules = tree_rules(spark, model.stages[-1])
+    rows.unpersist()
+    return rules
+
+
 def sample_svc_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM on all binary lines: intercept and one weight per feature."""
     parsed, _ = parse_from(sample_lines(spark, tables_dir))

@@ -222,7 +222,10 @@ def click_pipeline():
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import SQLTransformer, VectorAssembler
     hour = SQLTransformer(statement="SELECT *, hour(visit_ts) AS hour FROM __THIS__")
-    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
+    # "keep" lets a saved model score rows with a missing feature in the same
+    # pass (their outputs are masked afterwards); training rows have none
+    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features",
+                                handleInvalid="keep")
     lr = models.logistic_regression(features="features", label="label")
     return Pipeline(stages=[hour, assembler, lr])
 
@@ -265,6 +268,14 @@ def click_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_matrix(click_model(spark, tables_dir), "label", "prediction", [0, 1])
 
 
+def click_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out size, accuracy and error rate of the ad-click model."""
+    test = click_model(spark, tables_dir)
+    return test.agg(F.count(F.lit(1)).alias("test_rows"),
+                    accuracy("label", "prediction").alias("accuracy"),
+                    error_rate("label", "prediction").alias("error_rate"))
+
+
 def click_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted coefficients of the ad-click model, one row per term, and the intercept."""
     from tablewright.operators.evaluate import linear_coefficients
@@ -277,13 +288,13 @@ def score_visits(model, raw: DataFrame) -> DataFrame:
 
     Visits with a missing feature cannot be scored and get NULLs.
     """
-    v = visit_dedupe_from(raw).withColumn("hour", hour_of("visit_ts"))
-    ok = all_present(MODEL_FEATURES)
-    scored = _scored(model, v.filter(ok).drop("hour")).select(
-        "visit_id", "probability", F.col("prediction").cast("int").alias("prediction"))
-    unscored = v.filter(~ok).select("visit_id", F.lit(None).cast("double").alias("probability"),
-                                    F.lit(None).cast("int").alias("prediction"))
-    return scored.unionByName(unscored)
+    v = visit_dedupe_from(raw)
+    present = all_present([c for c in MODEL_FEATURES if c != "hour"] + ["visit_ts"])
+    scored = _scored(model, v.withColumn("_ok", present))
+    return scored.select(
+        "visit_id",
+        F.when(F.col("_ok"), F.col("probability")).alias("probability"),
+        F.when(F.col("_ok"), F.col("prediction").cast("int")).alias("prediction"))
 
 
 def visit_click_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,22 @@ def test_svc_fit_laws(spark, mid_dir):
     for i in range(692):
         if all(r["features"][i] == 0.0 for r in rows):
             assert w[f"f{i + 1}"] == 0.0
+
+
+def test_segment_assignments_pick_nearest_centre(spark, small_dir):
+    seg = {r["cluster"]: [r[c] for c in spending.SPEND_COLUMNS]
+           for r in spending.customer_segments(spark, small_dir).collect()}
+    rows = spending.customer_segment_assignments(spark, small_dir).join(
+        spending._complete(spark, small_dir), "customer_id").collect()
+    assert len(rows) == spending._complete(spark, small_dir).count()
+    for r in rows:
+        d = {k: sum((r[c] - x) ** 2 for c, x in zip(spending.SPEND_COLUMNS, v)) for k, v in seg.items()}
+        assert math.isclose(r["sq_distance"], min(d.values()), rel_tol=1e-9)
+        assert d[r["cluster"]] == min(d.values())
+
+
+def test_sample_tree_rules_and_click_accuracy(spark, small_dir):
+    rules = samples.sample_tree_rules(spark, small_dir).collect()
+    assert rules and "DecisionTreeClassificationModel" in rules[0]["text"]
+    acc = visits.click_model_accuracy(spark, small_dir).first()
+    assert acc["test_rows"] > 0 and abs(acc["accuracy"] + acc["error_rate"] - 1.0) < 1e-12
