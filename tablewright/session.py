@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,22 @@ def build_session(app_name: str = "tablewright", master: str | None = None,
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from the running context first, then from ``spark.checkpoint.dir``.
+    Read from the running context first, then from ``spark.checkpoint.dir``.  A
+    session in local mode (driver and executors are one process) without either
+    gets a fresh private folder; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if base:
         # the context stores a per-application sub-folder; use its parent
         return base.rsplit("/", 1)[0]
     conf_value = spark.conf.get("spark.checkpoint.dir", None)
     if conf_value:
         return conf_value
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tablewright-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
