@@ -35,3 +35,44 @@ def schema_profile(spark: SparkSession, tables_dir: str,
         prof = column_profile(read_table(spark, tables_dir, name), name)
         out = prof if out is None else out.unionByName(prof)
     return out
+
+
+# ------------------------------------------------------------------ reference SQL
+# Column list, order, type and nullability from the catalogue; non-NULL counts by
+# one count per column of each table.
+
+SCHEMA_PROFILE_SQL = """
+WITH counts AS (
+  SELECT 'ad_visits' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM ad_visits)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'price_bars' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM price_bars)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'sales_records' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM sales_records)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'bank_contacts' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM bank_contacts)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'flower_samples' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM flower_samples)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'store_spending' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM store_spending)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'sample_lines' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM sample_lines)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+  UNION ALL
+  SELECT 'game_scores' AS table_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM game_scores)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+)
+SELECT c.table_name, CAST(i.ordinal_position - 1 AS INTEGER) AS position, c.column_name,
+       CASE i.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(i.data_type) END
+         AS data_type,
+       i.is_nullable = 'YES' AS nullable, CAST(c.non_null AS BIGINT) AS non_null
+FROM counts c
+JOIN information_schema.columns i ON i.table_name = c.table_name AND i.column_name = c.column_name
+"""
