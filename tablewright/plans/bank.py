@@ -17,6 +17,7 @@ from tablewright.operators.features import (
     all_present, assemble, keyed_split, vector_indexer)
 from tablewright.operators.stats import chi_square
 from tablewright.operators.transform import cast_column, recode
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 CATEGORICAL = ["job", "marital", "education", "default", "housing", "loan", "contact", "month",
@@ -155,18 +156,20 @@ def compare_classifiers_job(spark: SparkSession, input_path: str, output_dir: st
         raw = read_delimited(spark, input_path, sep=";", schema=table_schema("bank_contacts"))
     else:
         raw = read_input(spark, input_path, "bank_contacts", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    if out.done:
+        return spark.read.parquet(out.path("comparison"))
     rows = model_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = fit_classifiers(rows)
-        linear_coefficients(spark, fitted["linear_svc"], MODEL_FEATURES).write.mode(
-            "overwrite").parquet(f"{output_dir}/svc_coefficients")
-        tree_rules(spark, fitted["decision_tree"].stages[-1]).write.mode("overwrite").parquet(
-            f"{output_dir}/tree_rules")
-        compare_classifiers_from(rows, fitted).write.mode("overwrite").parquet(
-            f"{output_dir}/comparison")
+        out.table(linear_coefficients(spark, fitted["linear_svc"], MODEL_FEATURES),
+                  "svc_coefficients")
+        out.table(tree_rules(spark, fitted["decision_tree"].stages[-1]), "tree_rules")
+        comparison = out.table(compare_classifiers_from(rows, fitted), "comparison")
+        out.commit()
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{output_dir}/comparison")
+    return comparison
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -15,6 +15,7 @@ from tablewright.operators.features import (
     all_present, feature_array, keyed_split, label_decoder, label_index, to_vector)
 from tablewright.operators.joins import frequency_split_join
 from tablewright.operators.stats import feature_summary
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -95,16 +96,18 @@ def species_perceptron_job(spark: SparkSession, input_path: str, output_dir: str
         raw = read_with_schema(spark, input_path, table_schema("flower_samples"))
     else:
         raw = read_input(spark, input_path, "flower_samples", fmt)
-    distinct_samples = distinct_rows(raw)
-    model, rows = fit_species_perceptron(distinct_samples)
-    model.write().overwrite().save(f"{output_dir}/model")
-    labels = [r["species"] for r in species_label_index_from(distinct_samples)
-              .orderBy("label").select("species").collect()]
-    test = label_decoder("prediction", "predicted_species", labels).transform(
-        model.transform(rows.filter(F.col("split") == "test")))
-    test.select("sample_id", "species", "predicted_species").write.mode("overwrite").parquet(
-        f"{output_dir}/test_predictions")
-    written = spark.read.parquet(f"{output_dir}/test_predictions")
+    out = JobOutput(spark, output_dir, raw)
+    if not out.done:
+        distinct_samples = distinct_rows(raw)
+        model, rows = fit_species_perceptron(distinct_samples)
+        out.model(model, "model")
+        labels = [r["species"] for r in species_label_index_from(distinct_samples)
+                  .orderBy("label").select("species").collect()]
+        test = label_decoder("prediction", "predicted_species", labels).transform(
+            model.transform(rows.filter(F.col("split") == "test")))
+        out.table(test.select("sample_id", "species", "predicted_species"), "test_predictions")
+        out.commit()
+    written = spark.read.parquet(out.path("test_predictions"))
     return written.agg(F.count(F.lit(1)).alias("test_rows"),
                        F.avg((F.col("species") == F.col("predicted_species")).cast("double"))
                        .alias("accuracy")).first().asDict()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import array_range
 from tablewright.operators.window import record_breaks as count_records
 from tablewright.operators.window import running_extremes as extremes
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 GAMES_PER_BUCKET = 4096
@@ -48,12 +49,15 @@ def record_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_breaks_from(scores(spark, tables_dir))
 
 
-def record_breaks_job(spark: SparkSession, input_path: str, output_path: str,
+def record_breaks_job(spark: SparkSession, input_path: str, output_dir: str,
                       fmt: str | None = None) -> DataFrame:
-    """Read game scores and write per-player record-break counts."""
-    out = record_breaks_from(read_input(spark, input_path, "game_scores", fmt))
-    out.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    """Read game scores and write per-player record-break counts
+    (``<output_dir>/record_breaks``)."""
+    raw = read_input(spark, input_path, "game_scores", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    table = out.table(record_breaks_from(raw), "record_breaks")
+    out.commit()
+    return table
 
 
 def game_checkpoints(spark: SparkSession, tables_dir: str, start: int = 1,

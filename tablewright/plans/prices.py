@@ -7,8 +7,8 @@ except ``price_describe``, which profiles the deliveries as they are.
 
 All functions take a ``SparkSession`` and the folder holding ``price_bars.parquet``
 (or a DataFrame, for the ``*_from`` forms) and return a DataFrame.  The ``*_job``
-functions run a whole report and write every output table, overwriting, so a
-rerun on the same input yields the same tables.
+functions run a whole report and write every output table once (see
+``tablewright.sinks``), so a rerun on the same input yields the same tables.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tablewright.operators.dedupe import latest_per_key
 from tablewright.operators.ordering import first_per_group, top_k_per_group, with_row_number
 from tablewright.operators.stats import weighted_summary
 from tablewright.operators.window import record_breaks, running_extremes
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
@@ -232,14 +233,19 @@ def quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_load_job(spark: SparkSession, input_path: str, output_dir: str,
                    fmt: str | None = None) -> DataFrame:
-    """Validate deliveries, write the quarantine and the clean keyed table."""
+    """Validate deliveries, write the quarantine and the clean keyed table.
+
+    Rerunning on the same input returns the tables already written.
+    """
     delivered = read_input(spark, input_path, "price_bars", fmt)
+    out = JobOutput(spark, output_dir, delivered)
     valid, quarantined = split_valid(delivered)
-    quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    out.table(quarantined, "quarantine")
     clean = current_bars(valid).select(*delivered.columns)
-    (clean.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
-          .write.mode("overwrite").parquet(f"{output_dir}/clean"))
-    return spark.read.parquet(f"{output_dir}/clean")
+    clean = out.table(clean.repartition("symbol").sortWithinPartitions("symbol", "trade_date"),
+                      "clean")
+    out.commit()
+    return clean
 
 
 # ------------------------------------------------------------------ whole jobs
@@ -248,31 +254,33 @@ def price_report_job(spark: SparkSession, input_path: str, output_dir: str,
                      fmt: str | None = None, close_below: float = 600.0,
                      high_above: float = 500.0) -> DataFrame:
     """Write per-bar ratios, yearly highs, monthly mean closes and the report."""
-    cur = current_bars(read_input(spark, input_path, "price_bars", fmt))
-    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = read_input(spark, input_path, "price_bars", fmt)
+    out = JobOutput(spark, output_dir, delivered)
+    cur = current_bars(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hv_ratio_from(cur).write.mode("overwrite").parquet(f"{output_dir}/hv_ratio")
-        yearly_max_high_from(cur).write.mode("overwrite").parquet(f"{output_dir}/yearly_max_high")
-        monthly_mean_close_from(cur).write.mode("overwrite").parquet(
-            f"{output_dir}/monthly_mean_close")
-        price_report_from(cur, close_below, high_above).write.mode("overwrite").parquet(
-            f"{output_dir}/report")
+        out.table(hv_ratio_from(cur), "hv_ratio")
+        out.table(yearly_max_high_from(cur), "yearly_max_high")
+        out.table(monthly_mean_close_from(cur), "monthly_mean_close")
+        report = out.table(price_report_from(cur, close_below, high_above), "report")
+        out.commit()
     finally:
         cur.unpersist()
-    return spark.read.parquet(f"{output_dir}/report")
+    return report
 
 
 def price_screen_job(spark: SparkSession, input_path: str, output_dir: str,
                      fmt: str | None = None) -> DataFrame:
     """Write yearly close statistics and the per-symbol screen."""
-    cur = current_bars(read_input(spark, input_path, "price_bars", fmt))
-    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = read_input(spark, input_path, "price_bars", fmt)
+    out = JobOutput(spark, output_dir, delivered)
+    cur = current_bars(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yearly_close_stats_from(cur).write.mode("overwrite").parquet(f"{output_dir}/yearly_close")
-        price_screen_from(cur).write.mode("overwrite").parquet(f"{output_dir}/screen")
+        out.table(yearly_close_stats_from(cur), "yearly_close")
+        screen = out.table(price_screen_from(cur), "screen")
+        out.commit()
     finally:
         cur.unpersist()
-    return spark.read.parquet(f"{output_dir}/screen")
+    return screen
 
 
 # ------------------------------------------------------------------ reference SQL

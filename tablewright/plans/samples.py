@@ -18,6 +18,7 @@ from tablewright.operators.evaluate import accuracy, linear_coefficients, tree_r
 from tablewright.operators.features import (
     keyed_split, label_decoder, string_indexer, to_vector, vector_indexer)
 from tablewright.sources.sparse_lines import DEFAULT_WIDTHS, parse_sparse_lines
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 SPLIT_SEED = 1234
@@ -41,10 +42,13 @@ def sample_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_lines_parse_job(spark: SparkSession, input_path: str, output_dir: str,
                            fmt: str | None = None) -> DataFrame:
     """Write the quarantine (line_id, reason) and the parsed examples."""
-    parsed, bad = parse_from(read_input(spark, input_path, "sample_lines", fmt))
-    bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    parsed.write.mode("overwrite").parquet(f"{output_dir}/examples")
-    return spark.read.parquet(f"{output_dir}/examples")
+    raw = read_input(spark, input_path, "sample_lines", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    parsed, bad = parse_from(raw)
+    out.table(bad, "quarantine")
+    examples_table = out.table(parsed, "examples")
+    out.commit()
+    return examples_table
 
 
 def examples(raw: DataFrame, dataset: str, weights, seed: int = SPLIT_SEED) -> DataFrame:
@@ -135,22 +139,24 @@ def holdout_job(spark: SparkSession, input_path: str, output_dir: str, kind: str
     """Fit one classifier and write its test predictions, summary and (for the
     tree) its learned rules."""
     raw = read_input(spark, input_path, "sample_lines", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    if out.done:
+        return spark.read.parquet(out.path("summary"))
     scored, rows, model = holdout_predictions(raw, kind)
     try:
-        scored.write.mode("overwrite").parquet(f"{output_dir}/predictions")
-        written = spark.read.parquet(f"{output_dir}/predictions")
+        written = out.table(scored, "predictions")
         n_train = rows.filter(F.col("split") == "train").count()
         summary = written.agg(F.lit(n_train).cast("long").alias("train_rows"),
                               F.count(F.lit(1)).alias("test_rows"),
                               accuracy("label", "prediction").alias("accuracy"))
-        summary = summary.withColumn("test_error", F.lit(1.0) - F.col("accuracy"))
-        summary.write.mode("overwrite").parquet(f"{output_dir}/summary")
+        summary = out.table(summary.withColumn("test_error", F.lit(1.0) - F.col("accuracy")),
+                            "summary")
         if kind == "tree":
-            tree_rules(spark, model.stages[-1]).write.mode("overwrite").parquet(
-                f"{output_dir}/tree_rules")
+            out.table(tree_rules(spark, model.stages[-1]), "tree_rules")
+        out.commit()
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{output_dir}/summary")
+    return summary
 
 
 def sample_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

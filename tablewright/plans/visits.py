@@ -23,6 +23,7 @@ from tablewright.operators.dedupe import distinct_by_key, distinct_rows
 from tablewright.operators.evaluate import accuracy, confusion_matrix, error_rate
 from tablewright.operators.features import all_present, feature_array, keyed_split
 from tablewright.operators.stats import pearson_matrix, spearman_matrix
+from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
 VISIT_COLUMNS = ["visit_id", "daily_time_spent_on_site", "age", "area_income",
@@ -54,12 +55,15 @@ def visit_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_dedupe_from(visits(spark, tables_dir))
 
 
-def visit_dedupe_job(spark: SparkSession, input_path: str, output_path: str,
+def visit_dedupe_job(spark: SparkSession, input_path: str, output_dir: str,
                      fmt: str | None = None) -> DataFrame:
-    """Write the deduplicated visit table, overwriting, so reruns are idempotent."""
-    out = visit_dedupe_from(read_input(spark, input_path, "ad_visits", fmt))
-    out.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    """Write the deduplicated visit table (``<output_dir>/visits``); a rerun on the
+    same input returns the table already written."""
+    raw = read_input(spark, input_path, "ad_visits", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    table = out.table(visit_dedupe_from(raw), "visits")
+    out.commit()
+    return table
 
 
 # ------------------------------------------------------------------ text and nested values
@@ -309,29 +313,30 @@ def click_model_job(spark: SparkSession, input_path: str, output_dir: str,
     """Fit the ad-click model and write the model, test predictions, confusion matrix
     and accuracy under ``output_dir``; returns the accuracy and test size."""
     raw = read_input(spark, input_path, "ad_visits", fmt)
-    model, rows = fit_click_model(raw)
-    model.write().overwrite().save(f"{output_dir}/model")
-    test = _scored(model, rows.filter(F.col("split") == "test")).select(
-        "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
-        F.col("prediction").cast("int").alias("prediction"), "probability")
-    test.write.mode("overwrite").parquet(f"{output_dir}/test_predictions")
-    written = spark.read.parquet(f"{output_dir}/test_predictions")
-    confusion_matrix(written, "label", "prediction", [0, 1]).write.mode("overwrite").parquet(
-        f"{output_dir}/confusion")
-    metrics = written.agg(F.count(F.lit(1)).alias("test_rows"),
-                          accuracy("label", "prediction").alias("accuracy"))
-    metrics.write.mode("overwrite").parquet(f"{output_dir}/metrics")
-    return spark.read.parquet(f"{output_dir}/metrics").first().asDict()
-
-
-def visit_scoring_job(spark: SparkSession, input_path: str, model_path: str, output_path: str,
+    out = JobOutput(spark, output_dir, raw)
+    if not out.done:
+        model, rows = fit_click_model(raw)
+        out.model(model, "model")
+        test = _scored(model, rows.filter(F.col("split") == "test")).select(
+            "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
+            F.col("prediction").cast("int").alias("prediction"), "probability")
+        written = out.table(test, "test_predictions")
+        out.table(confusion_matrix(written, "label", "prediction", [0, 1]), "confusion")
+        out.table(written.agg(F.count(F.lit(1)).alias("test_rows"),
+                              accuracy("label", "prediction").alias("accuracy")), "metrics")
+        out.commit()
+    return spark.read.parquet(out.path("metrics")).first().asDict()
+
+
+def visit_scoring_job(spark: SparkSession, input_path: str, model_path: str, output_dir: str,
                       fmt: str | None = None) -> DataFrame:
-    """Load a saved ad-click model and write scored visits."""
+    """Load a saved ad-click model and write scored visits (``<output_dir>/scored``)."""
     from pyspark.ml import PipelineModel
-    model = PipelineModel.load(model_path)
-    scored = score_visits(model, read_input(spark, input_path, "ad_visits", fmt))
-    scored.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    raw = read_input(spark, input_path, "ad_visits", fmt)
+    out = JobOutput(spark, output_dir, raw)
+    scored = out.table(score_visits(PipelineModel.load(model_path), raw), "scored")
+    out.commit()
+    return scored
 
 
 # ------------------------------------------------------------------ reference SQL

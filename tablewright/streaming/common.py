@@ -3,15 +3,19 @@
 * Event time: watermarks need a ``TIMESTAMP`` column, while the delivered
   tables carry wall-clock ``TIMESTAMP_NTZ`` values.  ``utc_event_time`` reads the
   wall-clock value as UTC, so it does not depend on the session time zone.
-* Keyed sinks: a micro-batch writes its rows to ``<sink>/_batch=<id>``,
-  overwriting that folder only.  A replayed batch (after a failure, from the
-  checkpoint) rewrites the same folder, so the sink is exactly-once.  The current
-  table is the latest row per key over that change log (``read_keyed_table``);
-  ``compact_keyed_table`` writes it out as a snapshot when the log grows long.
+* Keyed sinks: each attempt of a micro-batch writes its rows to a fresh folder
+  ``<sink>/_batch=<id>/_attempt=<uuid>``; nothing is ever overwritten or
+  deleted.  A replayed batch (after a failure, from the checkpoint) produces the
+  same rows again, and a write that failed half-way leaves no visible files
+  (Spark commits a folder's files only when its job succeeds).  The current table
+  is the latest row per key over that change log (``read_keyed_table``), where
+  copies from several attempts collapse into one;  ``compact_keyed_table`` writes
+  it out as a snapshot to a new folder when the log grows long.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +25,7 @@ from tablewright.operators.dedupe import latest_per_key
 from tablewright.sources.tables import table_schema
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 
 def utc_event_time(col: str | Column) -> Column:
@@ -47,7 +52,9 @@ def batch_writer(sink_dir: str, prepare: Callable[[DataFrame], DataFrame] | None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
+        attempt = uuid.uuid4().hex
+        out.write.mode("errorifexists").parquet(
+            f"{sink_dir}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
 
     return write
 
@@ -55,15 +62,16 @@ def batch_writer(sink_dir: str, prepare: Callable[[DataFrame], DataFrame] | None
 def read_keyed_table(spark: SparkSession, sink_dir: str, keys: Sequence[str],
                      version: str = BATCH_COLUMN) -> DataFrame:
     """The current keyed table: for each key, the row with the greatest ``version``."""
-    log = spark.read.parquet(sink_dir)
+    log = spark.read.parquet(sink_dir).drop(ATTEMPT_COLUMN)
     current = latest_per_key(log, keys, version, tie_breakers=[F.col(BATCH_COLUMN).desc()])
     return current.drop(BATCH_COLUMN)
 
 
 def compact_keyed_table(spark: SparkSession, sink_dir: str, keys: Sequence[str],
                         snapshot_dir: str, version: str = BATCH_COLUMN) -> DataFrame:
-    """Write the current keyed table as a snapshot (rerunnable; overwrites)."""
-    read_keyed_table(spark, sink_dir, keys, version).write.mode("overwrite").parquet(snapshot_dir)
+    """Write the current keyed table as a snapshot into a new folder."""
+    read_keyed_table(spark, sink_dir, keys, version).write.mode("errorifexists").parquet(
+        snapshot_dir)
     return spark.read.parquet(snapshot_dir)
 
 

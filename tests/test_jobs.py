@@ -69,13 +69,31 @@ def test_sales_report_job_from_headed_text(spark, odd_dir, workdir):
 
 def test_visit_dedupe_job_rerun_and_doubled_input(spark, odd_dir, workdir):
     out = os.path.join(workdir, "visits")
-    n = visits.visit_dedupe_job(spark, table_path(odd_dir, "ad_visits"), out).count()
+    first = visits.visit_dedupe_job(spark, table_path(odd_dir, "ad_visits"), out)
+    n = first.count()
     assert n == read_table(spark, odd_dir, "ad_visits").select("visit_id").distinct().count()
+    before = sorted(first.collect())
+    assert sorted(visits.visit_dedupe_job(spark, table_path(odd_dir, "ad_visits"), out)
+                  .collect()) == before
     doubled = os.path.join(workdir, "doubled")
     raw = read_table(spark, odd_dir, "ad_visits")
     raw.unionByName(raw).write.parquet(doubled)
-    again = visits.visit_dedupe_job(spark, doubled, out)
-    _same(again, visits.visit_dedupe(spark, odd_dir))
+    again = visits.visit_dedupe_job(spark, doubled, os.path.join(workdir, "visits2"))
+    assert sorted(again.collect()) == before
+
+
+def test_job_refuses_to_write_over_another_inputs_output(spark, small_dir, odd_dir, workdir):
+    from tablewright.sinks import OutputExists
+    out = os.path.join(workdir, "rb")
+    games.record_breaks_job(spark, table_path(small_dir, "game_scores"), out)
+    try:
+        games.record_breaks_job(spark, table_path(odd_dir, "game_scores"), out)
+    except OutputExists:
+        pass
+    else:
+        raise AssertionError("a second input must not replace the first one's output")
+    _same(spark.read.parquet(os.path.join(out, "record_breaks")),
+          games.record_breaks(spark, small_dir))
 
 
 def test_click_model_job_and_scoring_from_saved_model(spark, small_dir, workdir):
@@ -85,6 +103,8 @@ def test_click_model_job_and_scoring_from_saved_model(spark, small_dir, workdir)
     assert conf.count() == 4 and conf.agg(F.sum("n")).first()[0] == metrics["test_rows"]
     scored = visits.visit_scoring_job(spark, table_path(small_dir, "ad_visits"),
                                       os.path.join(workdir, "model"), os.path.join(workdir, "s"))
+    again = visits.click_model_job(spark, table_path(small_dir, "ad_visits"), workdir)
+    assert again == metrics
     fresh = visits.visit_click_scoring(spark, small_dir)
     joined = scored.join(fresh, "visit_id")
     assert joined.count() == fresh.count() == scored.count()
@@ -130,3 +150,4 @@ def test_record_breaks_job(spark, odd_dir, workdir):
     out = games.record_breaks_job(spark, table_path(odd_dir, "game_scores"),
                                   os.path.join(workdir, "rb"))
     _same(out, games.record_breaks(spark, odd_dir))
+    assert os.path.isdir(os.path.join(workdir, "rb", "record_breaks"))
