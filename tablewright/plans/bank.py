@@ -98,14 +98,22 @@ def _perceptron_pipeline():
         models.multilayer_perceptron([5, 4, 5, 2], features="scaled", label="label")])
 
 
-def fit_classifiers(rows: DataFrame) -> dict:
-    """Fit the linear SVM, the decision tree and the perceptron on the train rows."""
+def fit_classifiers(rows: DataFrame, parallelism: int = 3) -> dict:
+    """Fit the linear SVM, the decision tree and the perceptron on the train rows.
+
+    The fits are independent, so they are submitted from ``parallelism`` driver
+    threads and their Spark jobs share the cluster (as ``CrossValidator`` does).
+    """
+    from concurrent.futures import ThreadPoolExecutor
     train = rows.filter(F.col("split") == "train")
-    return {
-        "linear_svc": models.linear_svc(max_iter=10, reg=0.1).fit(train),
-        "decision_tree": _tree_pipeline().fit(train),
-        "perceptron": _perceptron_pipeline().fit(train),
+    estimators = {
+        "linear_svc": models.linear_svc(max_iter=10, reg=0.1),
+        "decision_tree": _tree_pipeline(),
+        "perceptron": _perceptron_pipeline(),
     }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def compare_classifiers_from(rows: DataFrame, fitted: dict) -> DataFrame:

@@ -16,7 +16,7 @@ from tablewright import models
 from tablewright.operators.dedupe import distinct_rows
 from tablewright.operators.evaluate import accuracy, linear_coefficients, tree_rules
 from tablewright.operators.features import (
-    keyed_split, label_decoder, string_indexer, to_vector, vector_indexer)
+    keyed_split, label_decoder, string_indexer, to_array, to_vector, vector_indexer)
 from tablewright.sources.sparse_lines import DEFAULT_WIDTHS, parse_sparse_lines
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
@@ -51,10 +51,21 @@ def sample_lines_parse_job(spark: SparkSession, input_path: str, output_dir: str
     return examples_table
 
 
+def as_vectors(parsed: DataFrame) -> DataFrame:
+    """Replace the dense feature array by an ML vector stored sparse when mostly zero.
+
+    ``VectorAssembler`` compresses its output, so the 692-wide lines, mostly
+    zeros, are cached and trained on as sparse vectors.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    dense = parsed.withColumn("_dense", to_vector("features")).drop("features")
+    return VectorAssembler(inputCols=["_dense"], outputCol="vec").transform(dense).drop("_dense")
+
+
 def examples(raw: DataFrame, dataset: str, weights, seed: int = SPLIT_SEED) -> DataFrame:
     """Parsed lines of one dataset as ML vectors, with a keyed train/test split."""
     parsed, _ = parse_from(raw)
-    rows = parsed.filter(F.col("dataset") == dataset).withColumn("vec", to_vector("features"))
+    rows = as_vectors(parsed.filter(F.col("dataset") == dataset))
     return keyed_split(rows, "line_id", weights, seed)
 
 
@@ -98,7 +109,8 @@ def holdout_predictions(raw: DataFrame, kind: str):
     if decoder is not None:
         scored = decoder.transform(scored).withColumn(
             "prediction", F.col("predicted_label").cast("double"))
-    return scored.select("line_id", "label", "features", "prediction"), rows, model
+    return (scored.select("line_id", "label", to_array("vec").alias("features"), "prediction"),
+            rows, model)
 
 
 def holdout_summary(raw: DataFrame, kind: str) -> DataFrame:
@@ -170,7 +182,7 @@ def sample_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_svc_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM on all binary lines: intercept and one weight per feature."""
     parsed, _ = parse_from(sample_lines(spark, tables_dir))
-    rows = parsed.filter(F.col("dataset") == "binary").withColumn("vec", to_vector("features"))
+    rows = as_vectors(parsed.filter(F.col("dataset") == "binary"))
     model = models.linear_svc(features="vec", label="label", max_iter=10, reg=0.1).fit(rows)
     width = DEFAULT_WIDTHS["binary"]
     coef = linear_coefficients(spark, model, [f"f{i}" for i in range(1, width + 1)])
