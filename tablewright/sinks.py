@@ -22,7 +22,11 @@ class OutputExists(RuntimeError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (a file or a folder) exists."""
+    """True when ``path`` (a file or a folder) exists, on any Hadoop file system."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is not None:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
     try:
         spark.read.format("binaryFile").load(path).limit(0).collect()
         return True

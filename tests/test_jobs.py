@@ -151,3 +151,13 @@ def test_record_breaks_job(spark, odd_dir, workdir):
                                   os.path.join(workdir, "rb"))
     _same(out, games.record_breaks(spark, odd_dir))
     assert os.path.isdir(os.path.join(workdir, "rb", "record_breaks"))
+
+
+def test_command_line_runs_a_job(spark, small_dir, workdir, capsys):
+    from tablewright.__main__ import main
+    out = os.path.join(workdir, "cli")
+    assert main(["sales_report", "--input", table_path(small_dir, "sales_records"),
+                 "--output", out]) == 0
+    assert '"output"' in capsys.readouterr().out
+    _same(spark.read.parquet(os.path.join(out, "sales_report")),
+          sales.sales_report(spark, small_dir))
