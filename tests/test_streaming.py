@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Row
 
 from tablewright.sources.tables import table_schema
-from tablewright.streaming.common import run_to_completion
+from tablewright.streaming.common import (
+    compact_keyed_table, read_keyed_table, run_to_completion)
 from tablewright.streaming.quotes import read_quote_table, start_quote_upsert
 from tablewright.streaming.visits import (
     read_deduped_visits, read_window_counts, start_visit_click_counts, start_visit_dedupe)
@@ -76,3 +77,7 @@ def test_quote_upsert_keeps_latest_delivery(spark, workdir):
     run_to_completion(start_quote_upsert(spark, src, sink, ckpt))
     got = {(r["symbol"], r["trade_date"].day): r["close"] for r in read_quote_table(spark, sink).collect()}
     assert got == {("ABCD", 1): 10.5, ("ABCD", 2): 11.0, ("WXYZ", 1): 5.0}
+    snapshot = compact_keyed_table(spark, sink, ["symbol", "trade_date"],
+                                   os.path.join(workdir, "snapshot"), version="ingested_at")
+    assert sorted(snapshot.drop("_attempt").collect()) == \
+        sorted(read_keyed_table(spark, sink, ["symbol", "trade_date"], "ingested_at").collect())
