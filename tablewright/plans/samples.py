@@ -78,15 +78,20 @@ HOLDOUTS = {
 }
 
 
-def _fit(kind: str, train: DataFrame):
-    from pyspark.ml import Pipeline
+def _fit(kind: str, rows: DataFrame):
+    """Fit one classifier on the train rows of ``rows``; returns (decoder, model)."""
+    from pyspark.ml import Pipeline, PipelineModel
+    train = rows.filter(F.col("split") == "train")
     if kind == "tree":
+        # the label vocabulary comes from all rows, so a label that occurs only in
+        # the test rows still decodes; feature coding and the tree see train rows
+        labels = string_indexer("label", "label_idx").fit(rows)
         fitted = Pipeline(stages=[
-            string_indexer("label", "label_idx"),
             vector_indexer("vec", "indexed", max_categories=4),
             models.decision_tree(features="indexed", label="label_idx", max_depth=5,
-                                 max_bins=32)]).fit(train)
-        return label_decoder("prediction", "predicted_label", fitted.stages[0].labels), fitted
+                                 max_bins=32)]).fit(labels.transform(train))
+        model = PipelineModel(stages=[labels, *fitted.stages])
+        return label_decoder("prediction", "predicted_label", labels.labels), model
     if kind == "forest":
         return None, models.random_forest(features="vec", label="label", trees=10, max_depth=4,
                                           max_bins=32).fit(train)
@@ -104,7 +109,7 @@ def holdout_predictions(raw: DataFrame, kind: str):
     """Fit one classifier on its train rows; return (test predictions, rows, model)."""
     dataset, weights = HOLDOUTS[kind]
     rows = examples(raw, dataset, weights).persist(StorageLevel.MEMORY_AND_DISK)
-    decoder, model = _fit(kind, rows.filter(F.col("split") == "train"))
+    decoder, model = _fit(kind, rows)
     scored = model.transform(rows.filter(F.col("split") == "test"))
     if decoder is not None:
         scored = decoder.transform(scored).withColumn(

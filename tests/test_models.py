@@ -128,3 +128,23 @@ def test_sample_tree_rules_and_click_accuracy(spark, small_dir):
     assert rules and "DecisionTreeClassificationModel" in rules[0]["text"]
     acc = visits.click_model_accuracy(spark, small_dir).first()
     assert acc["test_rows"] > 0 and abs(acc["accuracy"] + acc["error_rate"] - 1.0) < 1e-12
+
+
+def test_tree_holdout_decodes_a_label_seen_only_in_test_rows(spark):
+    from tablewright.operators.features import keyed_unit
+    from tablewright.plans.samples import holdout_predictions
+    # made-up binary lines; ids chosen so that label 7 occurs only on test rows
+    ids = spark.range(0, 400).select(F.col("id").alias("line_id"),
+                                     keyed_unit("line_id", 1234).alias("u")).collect()
+    test_ids = [r["line_id"] for r in ids if r["u"] >= 0.7][:3]
+    rows = []
+    for r in ids:
+        i = r["line_id"]
+        label = 7 if i in test_ids else i % 2
+        rows.append((i, "binary", f"{label} {1 + i % 2}:{i % 5 + 1}"))
+    raw = spark.createDataFrame(rows, "line_id bigint, dataset string, line string")
+    scored, cached, _ = holdout_predictions(raw, "tree")
+    out = scored.collect()
+    cached.unpersist()
+    assert len(out) == sum(1 for r in ids if r["u"] >= 0.7)
+    assert all(r["prediction"] in (0.0, 1.0, 7.0) for r in out)
