@@ -12,6 +12,7 @@ assembly, logistic regression) so a saved model scores raw visit rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from tablewright.functions.columns import (
     array_pick, array_extend, hour_of, map_key_list, map_upsert, norm_lower, slice_text,
     struct_field, trimmed, words)
 from tablewright.operators.dedupe import distinct_by_key, distinct_rows
-from tablewright.operators.evaluate import accuracy, confusion_matrix, error_rate
+from tablewright.operators.evaluate import (
+    accuracy, confusion_matrix, error_rate, linear_coefficients)
 from tablewright.operators.features import all_present, feature_array, keyed_split
 from tablewright.operators.stats import pearson_matrix, spearman_matrix
 from tablewright.sinks import JobOutput
@@ -242,9 +244,15 @@ def click_training_rows(raw: DataFrame) -> DataFrame:
     return keyed_split(v, "visit_id", (0.7, 0.3), seed=CLICK_SPLIT_SEED)
 
 
-def fit_click_model(raw: DataFrame):
-    """Fit the ad-click pipeline on the train side of the keyed 70/30 split."""
+def fit_click_model(raw: DataFrame, persist: bool = False):
+    """Fit the ad-click pipeline on the train side of the keyed 70/30 split.
+
+    With ``persist`` the deduplicated rows stay cached for scoring the test side
+    afterwards (the caller unpersists them).
+    """
     rows = click_training_rows(raw)
+    if persist:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     return click_pipeline().fit(rows.filter(F.col("split") == "train")), rows
 
 
@@ -282,7 +290,6 @@ def click_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted coefficients of the ad-click model, one row per term, and the intercept."""
-    from tablewright.operators.evaluate import linear_coefficients
     model, _ = fit_click_model(visits(spark, tables_dir))
     return linear_coefficients(spark, model.stages[-1], MODEL_FEATURES)
 
@@ -315,16 +322,19 @@ def click_model_job(spark: SparkSession, input_path: str, output_dir: str,
     raw = read_input(spark, input_path, "ad_visits", fmt)
     out = JobOutput(spark, output_dir, raw)
     if not out.done:
-        model, rows = fit_click_model(raw)
-        out.model(model, "model")
-        test = _scored(model, rows.filter(F.col("split") == "test")).select(
-            "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
-            F.col("prediction").cast("int").alias("prediction"), "probability")
-        written = out.table(test, "test_predictions")
-        out.table(confusion_matrix(written, "label", "prediction", [0, 1]), "confusion")
-        out.table(written.agg(F.count(F.lit(1)).alias("test_rows"),
-                              accuracy("label", "prediction").alias("accuracy")), "metrics")
-        out.commit()
+        model, rows = fit_click_model(raw, persist=True)
+        try:
+            out.model(model, "model")
+            test = _scored(model, rows.filter(F.col("split") == "test")).select(
+                "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
+                F.col("prediction").cast("int").alias("prediction"), "probability")
+            written = out.table(test, "test_predictions")
+            out.table(confusion_matrix(written, "label", "prediction", [0, 1]), "confusion")
+            out.table(written.agg(F.count(F.lit(1)).alias("test_rows"),
+                                  accuracy("label", "prediction").alias("accuracy")), "metrics")
+            out.commit()
+        finally:
+            rows.unpersist()
     return spark.read.parquet(out.path("metrics")).first().asDict()
 
 
