@@ -55,17 +55,27 @@ def read_window_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
         "country", "window_start", "visits", "clicks")
 
 
-def visit_dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Each visit once, at its first arrival (seen ids are kept in checkpointed state)."""
-    return stream.dropDuplicates(["visit_id"]).select(*VISIT_COLUMNS)
+def visit_dedupe_stream(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each visit once, at its first arrival; seen ids are kept in checkpointed state.
+
+    By default every id ever seen is kept, so no copy can pass however late it
+    comes.  With ``redelivery_window`` (for example ``"4 days"``) an id is kept only
+    for that long after its arrival time (``logged_at``), which bounds the state for
+    very long-running streams; copies arriving later than that would pass.
+    """
+    if redelivery_window is None:
+        return stream.dropDuplicates(["visit_id"]).select(*VISIT_COLUMNS)
+    timed = stream.withColumn("_arrival", utc_event_time("logged_at")).withWatermark(
+        "_arrival", redelivery_window)
+    return timed.dropDuplicatesWithinWatermark(["visit_id"]).select(*VISIT_COLUMNS)
 
 
 def start_visit_dedupe(spark: SparkSession, source_dir: str, sink_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, redelivery_window: str | None = None):
     """Start the dedupe stream, appending new visits to a Parquet file sink."""
     stream = read_table_stream(spark, source_dir, "ad_visits", max_files_per_trigger)
-    writer = (visit_dedupe_stream(stream).writeStream
+    writer = (visit_dedupe_stream(stream, redelivery_window).writeStream
               .outputMode("append")
               .format("parquet")
               .option("checkpointLocation", checkpoint_dir)

@@ -81,3 +81,13 @@ def test_quote_upsert_keeps_latest_delivery(spark, workdir):
                                    os.path.join(workdir, "snapshot"), version="ingested_at")
     assert sorted(snapshot.drop("_attempt").collect()) == \
         sorted(read_keyed_table(spark, sink, ["symbol", "trade_date"], "ingested_at").collect())
+
+
+def test_dedupe_stream_with_bounded_state(spark, workdir):
+    src, sink, ckpt = (os.path.join(workdir, x) for x in ("src", "sink", "ckpt"))
+    _deliver(spark, src, [_visit(1, 0, "A", 1), _visit(2, 5, "B", 0)], "ad_visits")
+    _deliver(spark, src, [_visit(1, 0, "A", 1), _visit(3, 60, "C", 0)], "ad_visits")
+    run_to_completion(start_visit_dedupe(spark, src, sink, ckpt, max_files_per_trigger=1,
+                                         redelivery_window="4 days"))
+    ids = sorted(r["visit_id"] for r in read_deduped_visits(spark, sink).collect())
+    assert ids == [1, 2, 3]
