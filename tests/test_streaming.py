@@ -91,3 +91,15 @@ def test_dedupe_stream_with_bounded_state(spark, workdir):
                                          redelivery_window="4 days"))
     ids = sorted(r["visit_id"] for r in read_deduped_visits(spark, sink).collect())
     assert ids == [1, 2, 3]
+
+
+def test_replayed_batch_attempts_collapse(spark, workdir):
+    from tablewright.streaming.common import batch_writer
+    sink = os.path.join(workdir, "sink")
+    write = batch_writer(sink)
+    batch = spark.createDataFrame([("a", 1, 10), ("b", 1, 20)], "k string, d int, v int")
+    write(batch, 0)
+    write(batch, 0)
+    write(spark.createDataFrame([("a", 1, 11)], "k string, d int, v int"), 1)
+    got = {(r["k"], r["v"]) for r in read_keyed_table(spark, sink, ["k", "d"]).collect()}
+    assert got == {("a", 11), ("b", 20)}
