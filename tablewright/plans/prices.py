@@ -214,11 +214,23 @@ def validity_reason(df: DataFrame) -> Column:
              .when((h < o) | (h < c), F.lit("high below open or close")))
 
 
+def is_valid(df: DataFrame) -> Column:
+    """A delivered bar passes every rule: a plain conjunction, so the scan can use it."""
+    o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+    return (o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull() & v.isNotNull()
+            & (o > 0) & (h > 0) & (lo > 0) & (c > 0) & (v >= 0)
+            & (lo <= o) & (lo <= c) & (h >= o) & (h >= c))
+
+
 def split_valid(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with a reason)."""
-    tagged = delivered.withColumn("reason", validity_reason(delivered))
-    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
-            tagged.filter(F.col("reason").isNotNull()))
+    """(valid rows, quarantined rows with a reason).
+
+    Valid rows are selected by a predicate Spark pushes into the Parquet scan; the
+    reason is computed only for the rows that fail.
+    """
+    valid = delivered.filter(is_valid(delivered))
+    quarantined = delivered.filter(~F.coalesce(is_valid(delivered), F.lit(False)))
+    return valid, quarantined.withColumn("reason", validity_reason(quarantined))
 
 
 def quote_load_from(delivered: DataFrame) -> DataFrame:
