@@ -27,6 +27,7 @@ SPLIT_SEED = 1234
 
 
 def contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered contact table of a tables folder."""
     return read_table(spark, tables_dir, "bank_contacts")
 
 
@@ -117,6 +118,7 @@ def fit_classifiers(rows: DataFrame, parallelism: int = 3) -> dict:
 
 
 def compare_classifiers_from(rows: DataFrame, fitted: dict) -> DataFrame:
+    """Held-out size, accuracy and error of each fitted model, one row per model."""
     test = rows.filter(F.col("split") == "test")
     results = None
     for name, model in fitted.items():

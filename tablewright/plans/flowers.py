@@ -23,6 +23,7 @@ SPLIT_SEED = 1234
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flower samples (copies of a sample removed)."""
     return distinct_rows(read_table(spark, tables_dir, "flower_samples"))
 
 
@@ -33,6 +34,7 @@ def species_label_index_from(distinct_samples: DataFrame) -> DataFrame:
 
 
 def species_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species with their sample counts and numeric labels (most frequent first)."""
     return species_label_index_from(samples(spark, tables_dir))
 
 
@@ -47,6 +49,7 @@ def flower_vectors_from(distinct_samples: DataFrame) -> DataFrame:
 
 
 def flower_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete samples as labelled feature arrays, ready for statistics and training."""
     return flower_vectors_from(samples(spark, tables_dir))
 
 
@@ -62,6 +65,7 @@ def _perceptron_rows(distinct_samples: DataFrame) -> DataFrame:
 
 
 def fit_species_perceptron(distinct_samples: DataFrame, layers=(4, 5, 3, 3)):
+    """Fit the perceptron on the train side of the keyed split; returns (model, rows)."""
     rows = _perceptron_rows(distinct_samples)
     mlp = models.multilayer_perceptron(list(layers), features="vec", label="label",
                                        block_size=128, max_iter=100, seed=1234)
@@ -69,6 +73,7 @@ def fit_species_perceptron(distinct_samples: DataFrame, layers=(4, 5, 3, 3)):
 
 
 def species_perceptron_from(distinct_samples: DataFrame, layers=(4, 5, 3, 3)) -> DataFrame:
+    """Held-out samples with their species and the predicted species."""
     model, rows = fit_species_perceptron(distinct_samples, layers)
     labels = [r["species"] for r in species_label_index_from(distinct_samples)
               .orderBy("label").select("species").collect()]

@@ -20,6 +20,7 @@ GAMES_PER_BUCKET = 4096
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered game-score table of a tables folder."""
     return read_table(spark, tables_dir, "game_scores")
 
 
@@ -36,6 +37,7 @@ def running_extremes_from(raw: DataFrame, width: int = GAMES_PER_BUCKET) -> Data
 
 
 def running_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: the best and worst earlier score and whether it broke a record."""
     return running_extremes_from(scores(spark, tables_dir))
 
 
@@ -46,6 +48,7 @@ def record_breaks_from(raw: DataFrame, width: int = GAMES_PER_BUCKET) -> DataFra
 
 
 def record_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New season highs and lows per player."""
     return record_breaks_from(scores(spark, tables_dir))
 
 

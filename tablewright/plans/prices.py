@@ -31,6 +31,7 @@ OHLC = ["open", "high", "low", "close"]
 
 
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered price bars of a tables folder, as delivered."""
     return read_table(spark, tables_dir, "price_bars")
 
 
@@ -59,6 +60,7 @@ def hv_ratio_from(current: DataFrame) -> DataFrame:
 
 
 def hv_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-to-volume ratio of every current bar (NULL for zero or missing volume)."""
     return hv_ratio_from(_current(spark, tables_dir))
 
 
@@ -79,6 +81,7 @@ def monthly_mean_close_from(current: DataFrame) -> DataFrame:
 
 
 def monthly_mean_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean close per symbol and calendar month, pooled over years."""
     return monthly_mean_close_from(_current(spark, tables_dir))
 
 
@@ -90,6 +93,7 @@ def yearly_price_stats_from(current: DataFrame) -> DataFrame:
 
 
 def yearly_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest high, mean close and lowest close per symbol and year."""
     return yearly_price_stats_from(_current(spark, tables_dir))
 
 
@@ -112,6 +116,7 @@ def price_report_from(current: DataFrame, close_below: float = 600.0,
 
 def price_report(spark: SparkSession, tables_dir: str, close_below: float = 600.0,
                  high_above: float = 500.0) -> DataFrame:
+    """Per-symbol report: volume extremes, threshold counts and shares, high/volume correlation."""
     return price_report_from(_current(spark, tables_dir), close_below, high_above)
 
 
@@ -133,6 +138,7 @@ def price_screen_from(current: DataFrame, both_below: float = 480.0, close_below
 
 def price_screen(spark: SparkSession, tables_dir: str, both_below: float = 480.0,
                  close_below: float = 600.0, high_above: float = 500.0) -> DataFrame:
+    """Per-symbol screen: threshold counts, high-price summary, high/low correlation."""
     return price_screen_from(_current(spark, tables_dir), both_below, close_below, high_above)
 
 
@@ -240,6 +246,7 @@ def quote_load_from(delivered: DataFrame) -> DataFrame:
 
 
 def quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table of a quote delivery: the latest valid delivery per symbol and day."""
     return quote_load_from(bars(spark, tables_dir))
 
 

@@ -25,6 +25,7 @@ SPLIT_SEED = 1234
 
 
 def sample_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered sample-line table of a tables folder."""
     return read_table(spark, tables_dir, "sample_lines")
 
 

@@ -39,6 +39,7 @@ CLICK_SPLIT_SEED = 12345
 
 
 def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered visit table of a tables folder, as delivered."""
     return read_table(spark, tables_dir, "ad_visits")
 
 
@@ -54,6 +55,7 @@ def visit_dedupe_from(raw: DataFrame) -> DataFrame:
 
 
 def visit_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit log with every visit once, all columns unchanged."""
     return visit_dedupe_from(visits(spark, tables_dir))
 
 
@@ -263,6 +265,7 @@ def _scored(model, rows: DataFrame) -> DataFrame:
 
 
 def click_model_from(raw: DataFrame) -> DataFrame:
+    """Held-out predictions of the ad-click model fitted on ``raw`` visits."""
     model, rows = fit_click_model(raw)
     test = _scored(model, rows.filter(F.col("split") == "test"))
     return test.select("visit_id", F.col("clicked_on_ad").cast("int").alias("label"),

@@ -52,10 +52,11 @@ OWN_TABLES = tuple(TABLE_DDL)
 
 def table_schema(name: str) -> T.StructType:
     """Declared schema of one of the delivered tables."""
-    return T._parse_datatype_string(TABLE_DDL[name])
+    return T.StructType.fromDDL(TABLE_DDL[name])
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
