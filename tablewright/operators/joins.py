@@ -5,11 +5,13 @@ each key has can be split by that count:
 
 * frequent keys — more than ``fraction`` of all rows each — are at most
   ``1 / fraction`` keys, a bound that does not grow with the data, so that part
-  of the lookup is broadcast and joined without a shuffle;
-* the big side's remaining rows (a broadcast anti-join drops the frequent keys)
-  are shuffle-joined with the rest of the lookup, where no key is hot.
+  of the lookup is broadcast and attached to the big side without a shuffle;
+* the rest of the lookup is shuffle-joined.  Rows of frequent keys take part in
+  that shuffle with a salt (a hash of the row spread over ``salt_buckets``) that
+  matches nothing, so they spread evenly instead of piling into one task.
 
-A key holding a third of all rows therefore never lands in one task.
+The big side is read once and shuffled once; a key holding a third of all rows
+never lands in one task.
 """
 
 from __future__ import annotations
@@ -21,17 +23,37 @@ from pyspark.sql import functions as F
 
 
 def frequency_split_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], count_col: str,
-                         fraction: float = 1e-4) -> DataFrame:
-    """Inner join of ``big`` with ``lookup`` on ``keys``, split by key frequency.
+                         fraction: float = 1e-4, salt_buckets: int = 256) -> DataFrame:
+    """Inner join of ``big`` with ``lookup`` on ``keys``, balanced by key frequency.
 
     ``lookup`` has one row per key and ``count_col`` = number of ``big`` rows with
-    that key (for example from a ``groupBy(keys).count()`` over ``big``).
+    that key (for example from a ``groupBy(keys).count()`` over ``big``).  Returns
+    the columns of ``big`` followed by the other columns of ``lookup``.
     """
     keys = list(keys)
+    values = [c for c in lookup.columns if c not in keys]
     total = lookup.agg(F.sum(count_col)).first()[0] or 0
     threshold = max(int(total * fraction), 1)
-    frequent = lookup.filter(F.col(count_col) > threshold)
-    rare = lookup.filter(F.col(count_col) <= threshold)
-    hot_part = big.join(F.broadcast(frequent), keys)
-    cold_big = big.join(F.broadcast(frequent.select(*keys)), keys, "left_anti")
-    return hot_part.unionByName(cold_big.join(rare, keys))
+
+    frequent = lookup.filter(F.col(count_col) > threshold).select(
+        *keys, *[F.col(c).alias(f"_hot_{c}") for c in values], F.lit(True).alias("_hot"))
+    rare = lookup.filter(F.col(count_col) <= threshold).select(
+        *keys, *[F.col(c).alias(f"_cold_{c}") for c in values], F.lit(True).alias("_cold"),
+        F.lit(0).alias("_salt"))
+
+    # a NULL key matches nothing in an inner join; dropping it first also keeps
+    # NULL keys from gathering in one partition of the shuffle
+    tagged = big.filter(_all_present(keys)).join(F.broadcast(frequent), keys, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                        F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
+    joined = tagged.withColumn("_salt", salt).join(rare, [*keys, "_salt"], "left")
+    matched = joined.filter(F.col("_hot").isNotNull() | F.col("_cold").isNotNull())
+    return matched.select(*big.columns, *[
+        F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in values])
+
+
+def _all_present(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond

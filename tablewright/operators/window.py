@@ -59,7 +59,14 @@ def running_extremes(df: DataFrame, keys: Sequence[str], order: str, value: str,
                                F.max("_b_max").over(earlier).alias("_p_max"),
                                F.min("_b_min").over(earlier).alias("_p_min"))
 
-    joined = scored.join(prefix, on=[*keys, "_bucket"], how="left")
+    # null-safe equality: keeps rows with a NULL key, and adds no inferred
+    # not-null filter to one side only, so both sides keep the same input
+    # subtree and Spark reuses its shuffle instead of computing it twice
+    cond = None
+    for k in [*keys, "_bucket"]:
+        c = scored[k].eqNullSafe(prefix[k])
+        cond = c if cond is None else cond & c
+    joined = scored.join(prefix, cond, "left").drop(*[prefix[k] for k in [*keys, "_bucket"]])
     prev_max = _combine(F.greatest, "_in_max", "_p_max")
     prev_min = _combine(F.least, "_in_min", "_p_min")
     v = F.col(value)

@@ -41,4 +41,12 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
 
 def test_hot_species_are_broadcast(spark, small_dir):
     plan = _plan(flowers.flower_vectors(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "BroadcastHashJoin" in plan and "LeftAnti" not in plan
+    assert "xxhash64" in plan
+
+
+def test_record_highs_share_the_current_bars_shuffle(spark, small_dir):
+    df = prices.price_record_highs(spark, small_dir)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
