@@ -97,6 +97,28 @@ def yearly_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_price_stats_from(_current(spark, tables_dir))
 
 
+def price_yearly_report_from(current: DataFrame, close_below: float = 600.0) -> DataFrame:
+    """Yearly part of the price report: per symbol and calendar year the bar
+    count, highest high, mean and lowest close, and the days closing below
+    ``close_below``.
+
+    One grouped aggregate: every statistic is partial-combined before the
+    (symbol, year) exchange, so a symbol with a third of all bars still ships
+    one partial row per task and year.
+    """
+    return (current.groupBy("symbol", year_of("trade_date").alias("year"))
+                   .agg(F.count(F.lit(1)).alias("bars"), F.max("high").alias("max_high"),
+                        F.avg("close").alias("mean_close"), F.min("close").alias("min_close"),
+                        count_where(F.col("close") < F.lit(close_below)).alias(
+                            "days_close_below_600")))
+
+
+def price_yearly_report(spark: SparkSession, tables_dir: str,
+                        close_below: float = 600.0) -> DataFrame:
+    """Per symbol and year: bars, yearly peak and closes, days closing below 600."""
+    return price_yearly_report_from(_current(spark, tables_dir), close_below)
+
+
 # ------------------------------------------------------------------ per-symbol reports
 
 def price_report_from(current: DataFrame, close_below: float = 600.0,
@@ -324,6 +346,13 @@ SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS bars,
 FROM cur GROUP BY symbol, year(trade_date)
 """
 
+PRICE_YEARLY_REPORT_SQL = CURRENT_BARS_CTE + """
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS bars,
+       max(high) AS max_high, avg(close) AS mean_close, min(close) AS min_close,
+       count(*) FILTER (WHERE close < 600) AS days_close_below_600
+FROM cur GROUP BY symbol, year(trade_date)
+"""
+
 HV_RATIO_SQL = CURRENT_BARS_CTE + """
 SELECT symbol, trade_date, high, volume,
        CAST(high AS DOUBLE) / NULLIF(CAST(volume AS DOUBLE), 0) AS hv_ratio

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tablewright.operators.features import keyed_split
-from tablewright.plans import bank, sales
+from tablewright.plans import bank, prices, sales
 
 
 def test_keyed_split_share_and_partition_independence(spark):
@@ -33,3 +33,44 @@ def test_sales_report_levels_sum_to_distinct_sales(spark, odd_dir):
     distinct = spark.read.parquet(os.path.join(odd_dir, "sales_records.parquet")) \
         .select("sale_id").distinct().count()
     assert per_level == {"company": distinct, "person": distinct}
+
+
+def test_person_shares_add_up_per_company(spark, odd_dir):
+    shares = sales.sales_person_company_share(spark, odd_dir)
+    per_company = shares.groupBy("company").agg(
+        F.sum("share").alias("s"), F.sum("n_sales").alias("n"),
+        F.first("company_sales").alias("total")).collect()
+    for r in per_company:
+        if r["total"]:
+            assert abs(r["s"] - 1.0) <= 1e-9 * max(1.0, abs(r["s"]))
+    distinct = spark.read.parquet(os.path.join(odd_dir, "sales_records.parquet")) \
+        .select("sale_id").distinct().count()
+    assert sum(r["n"] for r in per_company) == distinct
+
+
+def test_person_shares_exact_case(spark):
+    # a company with several people (joined by broadcast), one with a single
+    # person (joined by shuffle), one whose refunds cancel out, a repeated
+    # delivery, a sale without a person and one without an amount
+    rows = [(1, " acme ", "ann", 30.0), (2, "ACME", "bob", 10.0), (3, "acme", None, 60.0),
+            (3, "acme", None, 60.0), (4, "Solo", "sam", 5.0), (5, "solo", "sam", None),
+            (6, "zero", "zed", 7.0), (7, "zero", "yan", -7.0)]
+    raw = spark.createDataFrame(rows, "sale_id long, company string, person string, sales double")
+    got = {(r["company"], r["person"]): (r["n_sales"], r["total_sales"], r["company_sales"],
+                                         r["share"])
+           for r in sales.sales_person_company_share_from(sales.normalized_sales(raw)).collect()}
+    assert got == {
+        ("ACME", "ann"): (1, 30.0, 100.0, 0.3),
+        ("ACME", "bob"): (1, 10.0, 100.0, 0.1),
+        ("ACME", None): (1, 60.0, 100.0, 0.6),
+        ("SOLO", "sam"): (2, 5.0, 5.0, 1.0),
+        ("ZERO", "zed"): (1, 7.0, 0.0, None),
+        ("ZERO", "yan"): (1, -7.0, 0.0, None),
+    }
+
+
+def test_yearly_report_counts_agree_with_yearly_stats(spark, odd_dir):
+    report = prices.price_yearly_report(spark, odd_dir)
+    stats = prices.yearly_price_stats(spark, odd_dir)
+    assert report.select(*stats.columns).exceptAll(stats).count() == 0
+    assert report.filter(F.col("days_close_below_600") > F.col("bars")).count() == 0
