@@ -3,7 +3,7 @@ shuffles, pruned and filtered scans, no single-task windows over data rows."""
 
 from __future__ import annotations
 
-from tablewright.plans import flowers, games, prices, visits
+from tablewright.plans import flowers, games, prices, sales, visits
 
 
 def _plan(df) -> str:
@@ -50,3 +50,17 @@ def test_record_highs_share_the_current_bars_shuffle(spark, small_dir):
     df.collect()
     final = _plan(df).split("Initial Plan")[0]
     assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
+
+
+def test_yearly_report_combines_before_the_shuffle(spark, small_dir):
+    plan = _plan(prices.price_yearly_report(spark, small_dir))
+    assert "partial_max" in plan and "partial_avg" in plan and "partial_count" in plan
+    scan = [ln for ln in plan.splitlines() if "ReadSchema" in ln][0]
+    assert "volume" not in scan and "adj_close" not in scan
+
+
+def test_company_totals_attach_without_one_task_per_company(spark, small_dir):
+    plan = _plan(sales.sales_person_company_share(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "xxhash64" in plan
+    assert "SinglePartition" not in plan
+    assert "partial_sum" in plan
