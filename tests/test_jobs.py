@@ -65,6 +65,8 @@ def test_sales_report_job_from_headed_text(spark, odd_dir, workdir):
     text = _csv(spark, odd_dir, "sales_records", os.path.join(workdir, "sales.csv"))
     report = sales.sales_report_job(spark, text, workdir, fmt="csv")
     _same(report, sales.sales_report(spark, odd_dir))
+    _same(spark.read.parquet(os.path.join(workdir, "person_company_share")),
+          sales.sales_person_company_share(spark, odd_dir))
 
 
 def test_visit_dedupe_job_rerun_and_doubled_input(spark, odd_dir, workdir):
