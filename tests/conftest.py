@@ -27,6 +27,8 @@ def spark():
     session = build_session(
         "tablewright-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8",
+              "spark.driver.memory": "4g",
+              "spark.sql.ui.retainedExecutions": "20",
               "spark.ui.showConsoleProgress": "false",
               "spark.checkpoint.dir": f"{scratch}/checkpoints",
               "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
