@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import let, words_of
+from tablewright.llm.texts import let, materialise, words_of
 
 #: Character classes in the order in which they are told apart; the rest is one more.
 CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "letter": r"\p{L}", "digit": r"\p{N}",
@@ -84,41 +84,49 @@ def _divergence(shares: Column, reference: Column) -> Column:
 
 def word_shares(words: Column, common: Column) -> Column:
     """The share of each common word, and of all other words, among some words."""
-    def shares(used: Column) -> Column:
-        return F.concat(
-            F.transform(common, lambda w: (F.size(used) - F.size(F.array_remove(used, w))) / F.size(words)),
-            F.array((F.size(words) - F.size(used)) / F.size(words)))
-    used = F.filter(F.transform(words, F.lower), lambda w: F.array_contains(common, w))
-    return let(used, shares)
-
-
-def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                     min_words: int = 50) -> DataFrame:
-    """One row per language, and one (NULL) for the whole corpus: ``lang``,
-    ``classes`` (mean class shares of texts with ``min_words`` or more), ``common`` (its
-    most frequent words) and ``shares`` (how often they and all others are used)."""
-    texts = docs.select(F.col(lang_col).cast("string").alias("lang"), words_of(F.col(text_col)).alias("words"))
-    count = len(CLASSES) + 1
-    classes = texts.filter(F.size("words") >= min_words) \
-        .select("lang", class_shares(F.col("words")).alias("s")) \
-        .rollup("lang").agg(F.count("*").alias("texts"), F.array(*[
-            F.avg(F.col("s")[i]) for i in range(count)]).alias("classes"), F.grouping("lang").alias("all")) \
-        .filter("lang is not null or all = 1")
-    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count() \
-        .groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("n"))
-    counts = counts.filter("lang is not null").union(
-        counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string"), "word", "n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    def counted(words: Column, used: Column) -> Column:
+        return let(F.size(words), lambda n: F.concat(
+            F.transform(common, lambda w: (F.size(used) - F.size(F.array_remove(used, w))) / n),
+            F.array((n - F.size(used)) / n)))
+    return let(F.transform(words, F.lower), lambda words: let(
+        F.filter(words, lambda w: F.array_contains(common, w)), lambda used: counted(words, used)))
+
+
+def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """What texts look like, per language and (language NULL) in the whole corpus.
+
+    Returns ``lang``, ``classes`` (the share of each character class), ``common`` (the
+    most frequent words) and ``shares`` (how often they, and all other words, are used).
+    The LANGUAGES with the most words get a row of their own.  The common words of the
+    whole corpus are those most frequent among the common words of all languages.
+    """
+    counts = docs.select(F.col(lang_col).cast("string").alias("lang"), F.explode(words_of(F.col(text_col))).alias("word")) \
+        .groupBy("lang", "word").agg(F.count("*").alias("n"))
+
+    def chars(i: int) -> Column:
+        return F.sum(F.col("n") * F.length("word") * F.col("s")[i])
+
+    totals = counts.withColumn("s", class_shares(F.array("word"))).groupBy("lang").agg(
+        F.sum("n").alias("total"), F.array(*map(chars, range(len(CLASSES) + 1))).alias("chars"))
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = counts.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS) \
-        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-    shares = top.join(totals, top["lang"].eqNullSafe(totals["lang"])).select(
-        top["lang"], F.col("top.word").alias("common"),
-        F.transform("top.n", lambda n: n / F.col("total")).alias("shares"))
-    return classes.join(shares, classes["lang"].eqNullSafe(shares["lang"])) \
-        .orderBy(F.desc("all"), F.desc("texts"), classes["lang"]).limit(LANGUAGES + 1) \
-        .select(classes["lang"], "classes", "common", F.concat("shares", F.array(
-            1 - F.aggregate("shares", F.lit(0.0), add))).alias("shares"))
+    top = counts.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n")) \
+        .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= COMMON_WORDS) \
+        .groupBy("lang").agg(F.collect_list(F.struct("n", "word")).alias("top"))
+    own = materialise(totals.join(top.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of"))
+
+    words = own.select(F.inline("top")).groupBy("word").agg(F.sum("n").alias("n")) \
+        .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).agg(F.collect_list(F.struct("n", "word")).alias("top"))
+    sums = own.agg(F.sum("total").alias("total"), F.array(*[
+        F.sum(F.col("chars")[i]) for i in range(len(CLASSES) + 1)]).alias("chars"))
+    whole = sums.unionByName(words, allowMissingColumns=True) \
+        .agg(*[F.max(c).alias(c) for c in ("total", "chars", "top")]).filter("total > 0")
+    rows = own.filter("lang is not null").orderBy(F.desc("total"), "lang").limit(LANGUAGES).unionByName(
+        whole.withColumn("lang", F.lit(None).cast("string")))
+    used = F.transform("top.n", lambda n: n / F.col("total"))
+    return rows.select(
+        "lang", F.transform("chars", lambda n: n / F.aggregate("chars", F.lit(0.0), add)).alias("classes"),
+        F.col("top.word").alias("common"),
+        F.concat(used, F.array(1 - F.aggregate(used, F.lit(0.0), add))).alias("shares"))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, keep: list[str], text_col: str = "text",
