@@ -55,14 +55,15 @@ def repeated_words(words: Column) -> Column:
         return F.array_sort(F.array_compact(F.transform(ordered, again)))
 
     def windows(hashes: Column) -> Column:
-        at = F.sequence(F.lit(0), F.size(hashes) - 3)
-        return F.transform(at, lambda i: F.struct(
-            F.xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]).alias("h"), i.alias("at")))
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: F.xxhash64(
+            hashes[i], hashes[i + 1], hashes[i + 2]))
+
+    def placed(found: Column) -> Column:
+        return F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
 
     many = let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: let(
-        windows(hashes), lambda found: F.when(
-            F.size(F.array_distinct(found["h"])) == F.size(found), 0).otherwise(
-            let(F.sort_array(found), lambda ordered: let(starts(ordered), covered)))))
+        windows(hashes), lambda found: F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
+            let(placed(found), lambda ordered: let(starts(ordered), covered)))))
     return F.when(F.size(words) < 4, 0).otherwise(many)
 
 
@@ -88,8 +89,14 @@ def word_shares(words: Column, common: Column) -> Column:
         return let(F.size(words), lambda n: F.concat(
             F.transform(common, lambda w: (F.size(used) - F.size(F.array_remove(used, w))) / n),
             F.array((n - F.size(used)) / n)))
-    return let(F.transform(words, F.lower), lambda words: let(
-        F.filter(words, lambda w: F.array_contains(common, w)), lambda used: counted(words, used)))
+
+    def used(longest: Column) -> Column:
+        # common words are short, so most others need no comparison
+        return F.filter(F.transform(F.filter(words, lambda w: F.length(w) <= longest), F.lower),
+                        lambda w: F.array_contains(common, w))
+
+    return let(F.array_max(F.transform(common, F.length)), lambda longest: let(
+        used(longest), lambda found: counted(words, found)))
 
 
 def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
