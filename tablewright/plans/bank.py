@@ -17,6 +17,7 @@ from tablewright.operators.features import (
     all_present, assemble, keyed_split, vector_indexer)
 from tablewright.operators.stats import chi_square
 from tablewright.operators.transform import cast_column, recode
+from tablewright.session import materialise
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
@@ -75,7 +76,7 @@ def bank_conversion_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_rows(raw: DataFrame) -> DataFrame:
     """Distinct contacts with every model feature, label and split."""
-    c = distinct_by_key(raw, ["contact_id"]).filter(all_present(MODEL_FEATURES))
+    c = distinct_rows(raw, ["contact_id", *MODEL_FEATURES, "y"]).filter(all_present(MODEL_FEATURES))
     c = c.select("contact_id", *MODEL_FEATURES,
                  label_recode(F.col("y")).cast("double").alias("label"))
     c = assemble(c, MODEL_FEATURES, "features")
@@ -144,14 +145,14 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bank_svc_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients and intercept of the contact-outcome linear SVM (train rows)."""
-    rows = model_rows(contacts(spark, tables_dir))
+    rows = materialise(model_rows(contacts(spark, tables_dir)))
     model = models.linear_svc(max_iter=10, reg=0.1).fit(rows.filter(F.col("split") == "train"))
     return linear_coefficients(spark, model, MODEL_FEATURES)
 
 
 def bank_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned split rules of the contact-outcome decision tree, one line per node."""
-    rows = model_rows(contacts(spark, tables_dir))
+    rows = materialise(model_rows(contacts(spark, tables_dir)))
     model = _tree_pipeline().fit(rows.filter(F.col("split") == "train"))
     return tree_rules(spark, model.stages[-1])
 
@@ -166,7 +167,7 @@ def compare_classifiers_job(spark: SparkSession, input_path: str, output_dir: st
         raw = read_delimited(spark, input_path, sep=";", schema=table_schema("bank_contacts"))
     else:
         raw = read_input(spark, input_path, "bank_contacts", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "compare_classifiers", input_path, fmt=fmt)
     if out.done:
         return spark.read.parquet(out.path("comparison"))
     rows = model_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)

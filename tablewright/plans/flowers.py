@@ -15,6 +15,7 @@ from tablewright.operators.features import (
     all_present, feature_array, keyed_split, label_decoder, label_index, to_vector)
 from tablewright.operators.joins import frequency_split_join
 from tablewright.operators.stats import feature_summary
+from tablewright.session import materialise
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
@@ -22,9 +23,10 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 SPLIT_SEED = 1234
 
 
-def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct flower samples (copies of a sample removed)."""
-    return distinct_rows(read_table(spark, tables_dir, "flower_samples"))
+def samples(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct flower samples (copies of a sample removed), with all or some columns."""
+    return distinct_rows(read_table(spark, tables_dir, "flower_samples"),
+                         ["sample_id", *columns] if columns else None)
 
 
 def species_label_index_from(distinct_samples: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def species_label_index_from(distinct_samples: DataFrame) -> DataFrame:
 
 def species_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Species with their sample counts and numeric labels (most frequent first)."""
-    return species_label_index_from(samples(spark, tables_dir))
+    return species_label_index_from(samples(spark, tables_dir, "species"))
 
 
 def flower_vectors_from(distinct_samples: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def flower_vectors_from(distinct_samples: DataFrame) -> DataFrame:
 
 def flower_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete samples as labelled feature arrays, ready for statistics and training."""
-    return flower_vectors_from(samples(spark, tables_dir))
+    return flower_vectors_from(materialise(samples(spark, tables_dir)))
 
 
 def flower_vector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def _perceptron_rows(distinct_samples: DataFrame) -> DataFrame:
 
 def fit_species_perceptron(distinct_samples: DataFrame, layers=(4, 5, 3, 3)):
     """Fit the perceptron on the train side of the keyed split; returns (model, rows)."""
-    rows = _perceptron_rows(distinct_samples)
+    rows = materialise(_perceptron_rows(distinct_samples))
     mlp = models.multilayer_perceptron(list(layers), features="vec", label="label",
                                        block_size=128, max_iter=100, seed=1234)
     return mlp.fit(rows.filter(F.col("split") == "train")), rows
@@ -74,6 +76,7 @@ def fit_species_perceptron(distinct_samples: DataFrame, layers=(4, 5, 3, 3)):
 
 def species_perceptron_from(distinct_samples: DataFrame, layers=(4, 5, 3, 3)) -> DataFrame:
     """Held-out samples with their species and the predicted species."""
+    distinct_samples = materialise(distinct_samples)
     model, rows = fit_species_perceptron(distinct_samples, layers)
     labels = [r["species"] for r in species_label_index_from(distinct_samples)
               .orderBy("label").select("species").collect()]
@@ -101,9 +104,9 @@ def species_perceptron_job(spark: SparkSession, input_path: str, output_dir: str
         raw = read_with_schema(spark, input_path, table_schema("flower_samples"))
     else:
         raw = read_input(spark, input_path, "flower_samples", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "species_perceptron", input_path, fmt=fmt)
     if not out.done:
-        distinct_samples = distinct_rows(raw)
+        distinct_samples = materialise(distinct_rows(raw))
         model, rows = fit_species_perceptron(distinct_samples)
         out.model(model, "model")
         labels = [r["species"] for r in species_label_index_from(distinct_samples)

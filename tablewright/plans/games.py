@@ -57,7 +57,7 @@ def record_breaks_job(spark: SparkSession, input_path: str, output_dir: str,
     """Read game scores and write per-player record-break counts
     (``<output_dir>/record_breaks``)."""
     raw = read_input(spark, input_path, "game_scores", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "record_breaks", input_path, fmt=fmt)
     table = out.table(record_breaks_from(raw), "record_breaks")
     out.commit()
     return table

@@ -279,11 +279,12 @@ def quote_load_job(spark: SparkSession, input_path: str, output_dir: str,
     Rerunning on the same input returns the tables already written.
     """
     delivered = read_input(spark, input_path, "price_bars", fmt)
-    out = JobOutput(spark, output_dir, delivered)
+    out = JobOutput(spark, output_dir, "quote_load", input_path, fmt=fmt)
     valid, quarantined = split_valid(delivered)
     out.table(quarantined, "quarantine")
     clean = current_bars(valid).select(*delivered.columns)
-    clean = out.table(clean.repartition("symbol").sortWithinPartitions("symbol", "trade_date"),
+    clean = out.table(clean.repartitionByRange("symbol", "trade_date")
+                      .sortWithinPartitions("symbol", "trade_date"),
                       "clean")
     out.commit()
     return clean
@@ -296,7 +297,7 @@ def price_report_job(spark: SparkSession, input_path: str, output_dir: str,
                      high_above: float = 500.0) -> DataFrame:
     """Write per-bar ratios, yearly highs, monthly mean closes and the report."""
     delivered = read_input(spark, input_path, "price_bars", fmt)
-    out = JobOutput(spark, output_dir, delivered)
+    out = JobOutput(spark, output_dir, "price_report", input_path, fmt=fmt, close_below=close_below, high_above=high_above)
     cur = current_bars(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.table(hv_ratio_from(cur), "hv_ratio")
@@ -310,14 +311,16 @@ def price_report_job(spark: SparkSession, input_path: str, output_dir: str,
 
 
 def price_screen_job(spark: SparkSession, input_path: str, output_dir: str,
-                     fmt: str | None = None) -> DataFrame:
+                     fmt: str | None = None, both_below: float = 480.0, close_below: float = 600.0,
+                     high_above: float = 500.0) -> DataFrame:
     """Write yearly close statistics and the per-symbol screen."""
     delivered = read_input(spark, input_path, "price_bars", fmt)
-    out = JobOutput(spark, output_dir, delivered)
+    out = JobOutput(spark, output_dir, "price_screen", input_path, fmt=fmt, both_below=both_below,
+                    close_below=close_below, high_above=high_above)
     cur = current_bars(delivered).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.table(yearly_close_stats_from(cur), "yearly_close")
-        screen = out.table(price_screen_from(cur), "screen")
+        screen = out.table(price_screen_from(cur, both_below, close_below, high_above), "screen")
         out.commit()
     finally:
         cur.unpersist()

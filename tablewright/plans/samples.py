@@ -44,7 +44,7 @@ def sample_lines_parse_job(spark: SparkSession, input_path: str, output_dir: str
                            fmt: str | None = None) -> DataFrame:
     """Write the quarantine (line_id, reason) and the parsed examples."""
     raw = read_input(spark, input_path, "sample_lines", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "sample_lines_parse", input_path, fmt=fmt)
     parsed, bad = parse_from(raw)
     out.table(bad, "quarantine")
     examples_table = out.table(parsed, "examples")
@@ -157,7 +157,7 @@ def holdout_job(spark: SparkSession, input_path: str, output_dir: str, kind: str
     """Fit one classifier and write its test predictions, summary and (for the
     tree) its learned rules."""
     raw = read_input(spark, input_path, "sample_lines", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "holdout", input_path, kind=kind, fmt=fmt)
     if out.done:
         return spark.read.parquet(out.path("summary"))
     scored, rows, model = holdout_predictions(raw, kind)

@@ -12,7 +12,6 @@ assembly, logistic regression) so a saved model scores raw visit rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from tablewright.operators.evaluate import (
     accuracy, confusion_matrix, error_rate, linear_coefficients)
 from tablewright.operators.features import all_present, feature_array, keyed_split
 from tablewright.operators.stats import pearson_matrix, spearman_matrix
+from tablewright.session import materialise
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
@@ -64,7 +64,7 @@ def visit_dedupe_job(spark: SparkSession, input_path: str, output_dir: str,
     """Write the deduplicated visit table (``<output_dir>/visits``); a rerun on the
     same input returns the table already written."""
     raw = read_input(spark, input_path, "ad_visits", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "visit_dedupe", input_path, fmt=fmt)
     table = out.table(visit_dedupe_from(raw), "visits")
     out.commit()
     return table
@@ -100,11 +100,11 @@ def topic_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_unique_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct headline words per country, sorted.
 
-    Copies of a visit add no new words, so no deduplication is needed; distinct
+    A country with only blank headlines has an empty list.  Copies of a visit add no new words, so no deduplication is needed; distinct
     (country, word) pairs are aggregated map-side before the per-country lists.
     """
     v = visits(spark, tables_dir).select(norm_lower("country").alias("country"),
-                                         F.explode(words("ad_topic_line")).alias("word"))
+                                         F.explode_outer(words("ad_topic_line")).alias("word"))
     pairs = v.distinct()
     return (pairs.groupBy("country")
                  .agg(F.sort_array(F.collect_list("word")).alias("words"))
@@ -238,23 +238,27 @@ def click_pipeline():
     return Pipeline(stages=[hour, assembler, lr])
 
 
-def click_training_rows(raw: DataFrame) -> DataFrame:
-    """Distinct visits with every model feature present, with label and split."""
-    v = visit_dedupe_from(raw).withColumn("hour", hour_of("visit_ts"))
+def model_visits(raw: DataFrame) -> DataFrame:
+    """Distinct visits with only the columns that the click model uses."""
+    features = [c for c in MODEL_FEATURES if c != "hour"]
+    return distinct_rows(raw, ["visit_id", "visit_ts", *features, "clicked_on_ad"])
+
+
+def click_training_rows(distinct_visits: DataFrame) -> DataFrame:
+    """The visits with every model feature present, with label and split."""
+    v = distinct_visits.withColumn("hour", hour_of("visit_ts"))
     v = v.filter(all_present(MODEL_FEATURES)).drop("hour")
     v = v.withColumn("label", F.col("clicked_on_ad").cast("double"))
     return keyed_split(v, "visit_id", (0.7, 0.3), seed=CLICK_SPLIT_SEED)
 
 
-def fit_click_model(raw: DataFrame, persist: bool = False):
+def fit_click_model(distinct_visits: DataFrame):
     """Fit the ad-click pipeline on the train side of the keyed 70/30 split.
 
-    With ``persist`` the deduplicated rows stay cached for scoring the test side
-    afterwards (the caller unpersists them).
+    Training goes over its rows many times, so ``distinct_visits`` should be kept
+    (``materialise``).  Returns the model and all rows with their split.
     """
-    rows = click_training_rows(raw)
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = click_training_rows(distinct_visits)
     return click_pipeline().fit(rows.filter(F.col("split") == "train")), rows
 
 
@@ -266,7 +270,7 @@ def _scored(model, rows: DataFrame) -> DataFrame:
 
 def click_model_from(raw: DataFrame) -> DataFrame:
     """Held-out predictions of the ad-click model fitted on ``raw`` visits."""
-    model, rows = fit_click_model(raw)
+    model, rows = fit_click_model(materialise(model_visits(raw)))
     test = _scored(model, rows.filter(F.col("split") == "test"))
     return test.select("visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
                        F.col("prediction").cast("int").alias("prediction"), "probability")
@@ -293,18 +297,17 @@ def click_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted coefficients of the ad-click model, one row per term, and the intercept."""
-    model, _ = fit_click_model(visits(spark, tables_dir))
+    model, _ = fit_click_model(materialise(model_visits(visits(spark, tables_dir))))
     return linear_coefficients(spark, model.stages[-1], MODEL_FEATURES)
 
 
-def score_visits(model, raw: DataFrame) -> DataFrame:
+def score_visits(model, distinct_visits: DataFrame) -> DataFrame:
     """Click probability and predicted click for every distinct visit.
 
     Visits with a missing feature cannot be scored and get NULLs.
     """
-    v = visit_dedupe_from(raw)
     present = all_present([c for c in MODEL_FEATURES if c != "hour"] + ["visit_ts"])
-    scored = _scored(model, v.withColumn("_ok", present))
+    scored = _scored(model, distinct_visits.withColumn("_ok", present))
     return scored.select(
         "visit_id",
         F.when(F.col("_ok"), F.col("probability")).alias("probability"),
@@ -313,9 +316,9 @@ def score_visits(model, raw: DataFrame) -> DataFrame:
 
 def visit_click_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every visit with the ad-click model fitted on the same tables."""
-    raw = visits(spark, tables_dir)
-    model, _ = fit_click_model(raw)
-    return score_visits(model, raw)
+    distinct_visits = materialise(model_visits(visits(spark, tables_dir)))
+    model, _ = fit_click_model(distinct_visits)
+    return score_visits(model, distinct_visits)
 
 
 def click_model_job(spark: SparkSession, input_path: str, output_dir: str,
@@ -323,21 +326,18 @@ def click_model_job(spark: SparkSession, input_path: str, output_dir: str,
     """Fit the ad-click model and write the model, test predictions, confusion matrix
     and accuracy under ``output_dir``; returns the accuracy and test size."""
     raw = read_input(spark, input_path, "ad_visits", fmt)
-    out = JobOutput(spark, output_dir, raw)
+    out = JobOutput(spark, output_dir, "click_model", input_path, fmt=fmt)
     if not out.done:
-        model, rows = fit_click_model(raw, persist=True)
-        try:
-            out.model(model, "model")
-            test = _scored(model, rows.filter(F.col("split") == "test")).select(
-                "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
-                F.col("prediction").cast("int").alias("prediction"), "probability")
-            written = out.table(test, "test_predictions")
-            out.table(confusion_matrix(written, "label", "prediction", [0, 1]), "confusion")
-            out.table(written.agg(F.count(F.lit(1)).alias("test_rows"),
-                                  accuracy("label", "prediction").alias("accuracy")), "metrics")
-            out.commit()
-        finally:
-            rows.unpersist()
+        model, rows = fit_click_model(materialise(model_visits(raw)))
+        out.model(model, "model")
+        test = _scored(model, rows.filter(F.col("split") == "test")).select(
+            "visit_id", F.col("clicked_on_ad").cast("int").alias("label"),
+            F.col("prediction").cast("int").alias("prediction"), "probability")
+        written = out.table(test, "test_predictions")
+        out.table(confusion_matrix(written, "label", "prediction", [0, 1]), "confusion")
+        out.table(written.agg(F.count(F.lit(1)).alias("test_rows"),
+                              accuracy("label", "prediction").alias("accuracy")), "metrics")
+        out.commit()
     return spark.read.parquet(out.path("metrics")).first().asDict()
 
 
@@ -346,8 +346,8 @@ def visit_scoring_job(spark: SparkSession, input_path: str, model_path: str, out
     """Load a saved ad-click model and write scored visits (``<output_dir>/scored``)."""
     from pyspark.ml import PipelineModel
     raw = read_input(spark, input_path, "ad_visits", fmt)
-    out = JobOutput(spark, output_dir, raw)
-    scored = out.table(score_visits(PipelineModel.load(model_path), raw), "scored")
+    out = JobOutput(spark, output_dir, "visit_scoring", input_path, model_path, fmt=fmt)
+    scored = out.table(score_visits(PipelineModel.load(model_path), model_visits(raw)), "scored")
     out.commit()
     return scored
 
@@ -381,11 +381,13 @@ FROM w
 TOPIC_UNIQUE_WORDS_SQL = """
 WITH w AS (
   SELECT DISTINCT lower(trim(country)) AS country,
-         unnest(list_filter(string_split_regex(lower(ad_topic_line), ' +'), lambda x: x <> ''))
-           AS word
+         unnest(CASE WHEN trim(coalesce(ad_topic_line, '')) = '' THEN [NULL]
+                ELSE list_filter(string_split_regex(lower(ad_topic_line), ' +'), lambda x: x <> '')
+                END) AS word
   FROM ad_visits
 )
-SELECT country, CAST(count(*) AS INTEGER) AS n_words, list_sort(list(word)) AS words
+SELECT country, CAST(count(word) AS INTEGER) AS n_words,
+       coalesce(list_sort(list(word) FILTER (word IS NOT NULL)), []) AS words
 FROM w GROUP BY country
 """
 

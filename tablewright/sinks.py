@@ -1,84 +1,87 @@
-"""Writing job outputs without ever deleting anything.
-
-A job's output folder belongs to one input.  ``JobOutput`` writes each table of
-a job once, then a marker naming the input's fingerprint (a hash of the input's
-file list).  Running the job again on the same input finds the marker and
-returns the tables already there, so reruns are idempotent.  A folder that holds
-another input's results, or a run that stopped half-way, is never overwritten:
-the job stops with ``OutputExists`` and the caller picks a fresh folder (for
-example one per run date).
+"""Writing job outputs so that reruns are safe and nothing is ever deleted.
+
+A run is known by what it depends on: the job, its parameters, and the path, size and
+modification time of every input file.  Its tables lie in ``<output>/run=<fingerprint>``.
+A rewritten input or another parameter is another run with a folder of its own.  The
+same run again returns the tables it finds there; if it was stopped half-way, finished
+tables are kept and the others are written anew beside the unfinished ones.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FINISHED = "_SUCCESS"
 
 
-class OutputExists(RuntimeError):
-    """The output location already holds data this run did not write."""
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (a file or a folder) exists, on any Hadoop file system."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is not None:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
+    files, at = _file_system(spark, path)
+    return bool(files.exists(at))
 
-def table_complete(spark: SparkSession, path: str) -> bool:
-    """True when a committed table (with its success marker) is at ``path``."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
+def run_fingerprint(spark: SparkSession, job: str, inputs: list[str], **parameters) -> str:
+    """A short hash of a job, its parameters and the state of its input files.
 
-def input_fingerprint(*inputs: DataFrame) -> str:
-    """A short hash of the files the inputs read; changes whenever they are rewritten."""
-    files = sorted(f for df in inputs for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    The files' names and times are combined on the executors; none is opened.
+    """
+    state = []
+    for path in inputs:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        state.append(tuple(files.agg(F.count("*"), F.sum(F.xxhash64(
+            "path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)"))).first()))
+    return hashlib.sha256(repr((job, state, sorted(parameters.items()))).encode()).hexdigest()[:16]
 
 
 class JobOutput:
-    """The output folder of one job run over one input."""
+    """The output folder of one run of a job."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, *inputs: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, job: str, *inputs: str, **parameters):
         self.spark = spark
-        self.output_dir = output_dir.rstrip("/")
-        self.fingerprint = input_fingerprint(*inputs)
-        self.marker = f"{self.output_dir}/_input={self.fingerprint}"
-        self.done = table_complete(spark, self.marker)
+        self.folder = f"{output_dir.rstrip('/')}/run={run_fingerprint(spark, job, list(inputs), **parameters)}"
+        self.done = path_exists(spark, f"{self.folder}/{FINISHED}")
+
+    def _find(self, name: str) -> tuple[str, bool]:
+        """Where a table is, if finished, or else a place where nothing is yet."""
+        path, attempt = f"{self.folder}/{name}", 1
+        while path_exists(self.spark, path):
+            if path_exists(self.spark, f"{path}/{FINISHED}"):
+                return path, True
+            attempt += 1
+            path = f"{self.folder}/{name}-{attempt}"
+        return path, False
+
+    def _finish(self, path: str) -> None:
+        files, at = _file_system(self.spark, f"{path}/{FINISHED}")
+        files.create(at, True).close()
 
     def path(self, name: str) -> str:
-        return f"{self.output_dir}/{name}"
+        """Where a table or model of this run is."""
+        return self._find(name)[0]
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` unless this input's run already did."""
-        path = self.path(name)
-        if not self.done:
-            if path_exists(self.spark, path):
-                raise OutputExists(f"{path} holds another run's output; use a new output folder")
-            df.write.mode("errorifexists").parquet(path)
+        """Write ``df`` as table ``name`` unless that is finished; returns what is written."""
+        path, finished = self._find(name)
+        if not finished:
+            df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def model(self, model, name: str) -> str:
-        """Save a fitted model unless this input's run already did; returns its path."""
-        path = self.path(name)
-        if not self.done:
-            if path_exists(self.spark, path):
-                raise OutputExists(f"{path} holds another run's model; use a new output folder")
+        """Save a fitted model unless that is finished; returns its path."""
+        path, finished = self._find(name)
+        if not finished:
             model.write().save(path)
+            self._finish(path)
         return path
 
     def commit(self) -> None:
-        """Record that every table of this input's run is written."""
-        if not self.done:
-            self.spark.createDataFrame([(self.fingerprint,)], "input string") \
-                .write.mode("errorifexists").parquet(self.marker)
-            self.done = True
+        """Record that every table of this run is written."""
+        self._finish(self.folder)

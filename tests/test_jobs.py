@@ -3,6 +3,7 @@ inputs, saved models, and reruns that leave the same tables."""
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
@@ -28,6 +29,11 @@ def _same(a, b):
                 assert u == v, (x, y)
 
 
+def _side(output_dir, name):
+    """A table or model that the only run in ``output_dir`` has written."""
+    return glob.glob(os.path.join(output_dir, "run=*", name))[0]
+
+
 def _csv(spark, tables_dir, table, out, **opts):
     writer = read_table(spark, tables_dir, table).write.option("header", True) \
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
@@ -41,7 +47,7 @@ def test_quote_load_job_quarantines_and_is_idempotent(spark, odd_dir, workdir):
     src = table_path(odd_dir, "price_bars")
     clean = prices.quote_load_job(spark, src, workdir)
     _same(clean, prices.quote_load(spark, odd_dir))
-    bad = spark.read.parquet(os.path.join(workdir, "quarantine"))
+    bad = spark.read.parquet(_side(workdir, "quarantine"))
     raw = read_table(spark, odd_dir, "price_bars")
     assert bad.count() + raw.filter(prices.validity_reason(raw).isNull()).count() == raw.count()
     assert bad.filter(F.col("reason").isNull()).count() == 0
@@ -56,7 +62,7 @@ def test_price_report_job_from_headed_text(spark, small_dir, workdir):
     report = prices.price_report_job(spark, text, os.path.join(workdir, "out"), fmt="csv")
     _same(report, prices.price_report(spark, small_dir))
     for side in ("hv_ratio", "yearly_max_high", "monthly_mean_close"):
-        assert spark.read.parquet(os.path.join(workdir, "out", side)).count() > 0
+        assert spark.read.parquet(_side(os.path.join(workdir, "out"), side)).count() > 0
     screen = prices.price_screen_job(spark, text, os.path.join(workdir, "screen"), fmt="csv")
     _same(screen, prices.price_screen(spark, small_dir))
 
@@ -65,7 +71,7 @@ def test_sales_report_job_from_headed_text(spark, odd_dir, workdir):
     text = _csv(spark, odd_dir, "sales_records", os.path.join(workdir, "sales.csv"))
     report = sales.sales_report_job(spark, text, workdir, fmt="csv")
     _same(report, sales.sales_report(spark, odd_dir))
-    _same(spark.read.parquet(os.path.join(workdir, "person_company_share")),
+    _same(spark.read.parquet(_side(workdir, "person_company_share")),
           sales.sales_person_company_share(spark, odd_dir))
 
 
@@ -84,27 +90,37 @@ def test_visit_dedupe_job_rerun_and_doubled_input(spark, odd_dir, workdir):
     assert sorted(again.collect()) == before
 
 
-def test_job_refuses_to_write_over_another_inputs_output(spark, small_dir, odd_dir, workdir):
-    from tablewright.sinks import OutputExists
-    out = os.path.join(workdir, "rb")
-    games.record_breaks_job(spark, table_path(small_dir, "game_scores"), out)
-    try:
-        games.record_breaks_job(spark, table_path(odd_dir, "game_scores"), out)
-    except OutputExists:
-        pass
-    else:
-        raise AssertionError("a second input must not replace the first one's output")
-    _same(spark.read.parquet(os.path.join(out, "record_breaks")),
-          games.record_breaks(spark, small_dir))
+def test_rewritten_input_parameters_and_jobs_get_their_own_results(spark, small_dir, odd_dir, workdir):
+    out, source = os.path.join(workdir, "out"), os.path.join(workdir, "game_scores.parquet")
+    for tables in (small_dir, odd_dir):  # the second time under the same file name
+        read_table(spark, tables, "game_scores").write.mode("overwrite").parquet(source)
+        _same(games.record_breaks_job(spark, source, out), games.record_breaks(spark, tables))
+    bars = table_path(small_dir, "price_bars")
+    for limit in (600.0, 1.0):
+        _same(prices.price_report_job(spark, bars, out, close_below=limit),
+              prices.price_report_from(prices.current_bars(read_table(spark, small_dir, "price_bars")), limit, 500.0))
+    _same(prices.price_screen_job(spark, bars, out), prices.price_screen(spark, small_dir))
+
+
+def test_stopped_run_is_completed(spark, small_dir, workdir):
+    bars = table_path(small_dir, "price_bars")
+    prices.quote_load_job(spark, bars, workdir)
+    run = os.path.dirname(_side(workdir, "clean"))
+    kept = _side(workdir, "quarantine")
+    before = os.stat(os.path.join(kept, "_SUCCESS")).st_mtime_ns
+    for marker in (os.path.join(run, "_SUCCESS"), os.path.join(run, "clean", "_SUCCESS")):
+        os.remove(marker)  # as if the run had stopped while it wrote the clean table
+    _same(prices.quote_load_job(spark, bars, workdir), prices.quote_load(spark, small_dir))
+    assert os.stat(os.path.join(kept, "_SUCCESS")).st_mtime_ns == before
 
 
 def test_click_model_job_and_scoring_from_saved_model(spark, small_dir, workdir):
     metrics = visits.click_model_job(spark, table_path(small_dir, "ad_visits"), workdir)
     assert metrics["test_rows"] > 0 and 0.0 <= metrics["accuracy"] <= 1.0
-    conf = spark.read.parquet(os.path.join(workdir, "confusion"))
+    conf = spark.read.parquet(_side(workdir, "confusion"))
     assert conf.count() == 4 and conf.agg(F.sum("n")).first()[0] == metrics["test_rows"]
     scored = visits.visit_scoring_job(spark, table_path(small_dir, "ad_visits"),
-                                      os.path.join(workdir, "model"), os.path.join(workdir, "s"))
+                                      _side(workdir, "model"), os.path.join(workdir, "s"))
     again = visits.click_model_job(spark, table_path(small_dir, "ad_visits"), workdir)
     assert again == metrics
     fresh = visits.visit_click_scoring(spark, small_dir)
@@ -119,9 +135,9 @@ def test_compare_classifiers_job_from_semicolon_text(spark, small_dir, workdir):
                 sep=";", quoteAll=True)
     table = bank.compare_classifiers_job(spark, text, os.path.join(workdir, "out"), fmt="csv")
     assert {r["model"] for r in table.collect()} == {"linear_svc", "decision_tree", "perceptron"}
-    coef = spark.read.parquet(os.path.join(workdir, "out", "svc_coefficients"))
+    coef = spark.read.parquet(_side(os.path.join(workdir, "out"), "svc_coefficients"))
     assert coef.count() == len(bank.MODEL_FEATURES) + 1
-    assert spark.read.parquet(os.path.join(workdir, "out", "tree_rules")).count() > 1
+    assert spark.read.parquet(_side(os.path.join(workdir, "out"), "tree_rules")).count() > 1
 
 
 def test_species_perceptron_job_from_headerless_text(spark, mid_dir, workdir):
@@ -133,7 +149,7 @@ def test_species_perceptron_job_from_headerless_text(spark, mid_dir, workdir):
 
 def test_customer_segments_job(spark, small_dir, workdir):
     out = spending.customer_segments_job(spark, table_path(small_dir, "store_spending"), workdir)
-    seg = spark.read.parquet(os.path.join(workdir, "segments"))
+    seg = spark.read.parquet(_side(workdir, "segments"))
     assert seg.count() == 3 and abs(seg.agg(F.sum("cost")).first()[0] - out["wssse"]) < 1e-6
 
 
@@ -145,14 +161,14 @@ def test_sample_jobs(spark, small_dir, workdir):
                                   os.path.join(workdir, "tree"), "tree").first()
     assert summary["train_rows"] + summary["test_rows"] == \
         examples.filter(F.col("dataset") == "binary").count()
-    assert spark.read.parquet(os.path.join(workdir, "tree", "tree_rules")).count() > 0
+    assert spark.read.parquet(_side(os.path.join(workdir, "tree"), "tree_rules")).count() > 0
 
 
 def test_record_breaks_job(spark, odd_dir, workdir):
     out = games.record_breaks_job(spark, table_path(odd_dir, "game_scores"),
                                   os.path.join(workdir, "rb"))
     _same(out, games.record_breaks(spark, odd_dir))
-    assert os.path.isdir(os.path.join(workdir, "rb", "record_breaks"))
+    assert os.path.isdir(_side(os.path.join(workdir, "rb"), "record_breaks"))
 
 
 def test_command_line_runs_a_job(spark, small_dir, workdir, capsys):
@@ -161,5 +177,5 @@ def test_command_line_runs_a_job(spark, small_dir, workdir, capsys):
     assert main(["sales_report", "--input", table_path(small_dir, "sales_records"),
                  "--output", out]) == 0
     assert '"output"' in capsys.readouterr().out
-    _same(spark.read.parquet(os.path.join(out, "sales_report")),
+    _same(spark.read.parquet(_side(out, "sales_report")),
           sales.sales_report(spark, small_dir))

@@ -19,7 +19,7 @@ def test_click_model_laws(spark, mid_dir):
     acc = test.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc >= 0.85
     assert test.select("visit_id").distinct().count() == n
-    split = visits.click_training_rows(visits.visits(spark, mid_dir))
+    split = visits.click_training_rows(visits.model_visits(visits.visits(spark, mid_dir)))
     assert split.filter(F.col("split") == "test").count() == n
 
 
