@@ -47,7 +47,9 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     xc, yc = _c(x).cast("double"), _c(y).cast("double")
     both = xc.isNotNull() & yc.isNotNull()
     xm, ym = F.when(both, xc), F.when(both, yc)
-    return F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
+    # merging partial variances can leave a constant column slightly above zero
+    varies = (F.min(xm) < F.max(xm)) & (F.min(ym) < F.max(ym))
+    return F.when(varies, F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym)))
 
 
 # ---------------------------------------------------------------- text

@@ -7,7 +7,7 @@ each key has can be split by that count:
   ``1 / fraction`` keys, a bound that does not grow with the data, so that part
   of the lookup is broadcast and attached to the big side without a shuffle;
 * the rest of the lookup is shuffle-joined.  Rows of frequent keys take part in
-  that shuffle with a salt (a hash of the row spread over ``salt_buckets``) that
+  that shuffle with a salt (a hash of the whole row) that
   matches nothing, so they spread evenly instead of piling into one task.
 
 The big side is read once and shuffled once; a key holding a third of all rows
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 
 def frequency_split_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], count_col: str,
-                         fraction: float = 1e-4, salt_buckets: int = 256) -> DataFrame:
+                         fraction: float = 1e-4) -> DataFrame:
     """Inner join of ``big`` with ``lookup`` on ``keys``, balanced by key frequency.
 
     ``lookup`` has one row per key and ``count_col`` = number of ``big`` rows with
@@ -39,13 +39,13 @@ def frequency_split_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str],
         *keys, *[F.col(c).alias(f"_hot_{c}") for c in values], F.lit(True).alias("_hot"))
     rare = lookup.filter(F.col(count_col) <= threshold).select(
         *keys, *[F.col(c).alias(f"_cold_{c}") for c in values], F.lit(True).alias("_cold"),
-        F.lit(0).alias("_salt"))
+        F.lit(0).cast("long").alias("_salt"))
 
     # a NULL key matches nothing in an inner join; dropping it first also keeps
     # NULL keys from gathering in one partition of the shuffle
     tagged = big.filter(_all_present(keys)).join(F.broadcast(frequent), keys, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                        F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
+    salt = F.when(F.col("_hot"), F.xxhash64(*[F.col(c) for c in big.columns])).otherwise(
+        F.lit(0).cast("long"))
     joined = tagged.withColumn("_salt", salt).join(rare, [*keys, "_salt"], "left")
     matched = joined.filter(F.col("_hot").isNotNull() | F.col("_cold").isNotNull())
     return matched.select(*big.columns, *[

@@ -16,6 +16,7 @@ aggregates:
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -42,7 +43,9 @@ def pearson_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     d = len(features)
     cols = [F.col(f).cast("double") for f in features]
-    aggs = [F.stddev_samp(cols[i]).alias(f"s{i}") for i in range(d)]
+    # merging partial variances can leave a constant column slightly above zero
+    aggs = [F.when(F.min(cols[i]) < F.max(cols[i]), F.stddev_samp(cols[i])).alias(f"s{i}")
+            for i in range(d)]
     aggs += [F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}")
              for i in range(d) for j in range(i + 1, d)]
     wide = df.agg(*aggs)
@@ -139,19 +142,17 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10000):
+        while abs(term) > abs(total) * 1e-16:
             ap += 1.0
             term *= x / ap
             total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
         return max(0.0, 1.0 - total * math.exp(log_prefix))
     tiny = 1e-300
     b = x + 1.0 - a
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -161,7 +162,7 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return min(1.0, math.exp(log_prefix) * h)
 

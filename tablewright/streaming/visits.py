@@ -20,6 +20,8 @@ from tablewright.streaming.common import (
     batch_writer, read_keyed_table, read_table_stream, utc_event_time)
 
 WINDOW_KEYS = ["country", "window_start"]
+#: The hour of a visit, without going through the session's time zone.
+HOUR_START = "visit_ts - make_dt_interval(0, 0, minute(visit_ts), extract(SECOND FROM visit_ts))"
 
 
 def visit_click_counts(stream: DataFrame, lateness: str = "4 days") -> DataFrame:
@@ -29,7 +31,7 @@ def visit_click_counts(stream: DataFrame, lateness: str = "4 days") -> DataFrame
     unique = events.dropDuplicatesWithinWatermark(["visit_id"])
     counts = unique.groupBy(norm_lower("country").alias("country"),
                             F.window("_event", "1 hour").alias("_window")).agg(
-        F.min(F.date_trunc("hour", "visit_ts")).cast("timestamp_ntz").alias("window_start"),
+        F.min(F.expr(HOUR_START)).alias("window_start"),
         F.count(F.lit(1)).alias("visits"),
         F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
     return counts.select("country", "window_start", "visits", "clicks")

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import safe_corr
 from tablewright.operators import stats
 
 
@@ -118,3 +119,21 @@ def test_feature_summary_unweighted(spark):
            stats.feature_summary(df, ["k"], ["a", "b", "c"]).collect()}
     assert got[("s", "a")]["mean"] == 3.0 and got[("s", "b")]["variance"] == 4.5
     assert got[("t", "a")]["n"] == 1 and got[("t", "a")]["variance"] is None
+
+
+def test_constant_columns_over_many_partitions_have_no_correlation(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(0, 490, 1, 10).select("id", F.lit(1.0).alias("one"), F.lit(0.1).alias("tenth"),
+                                                 (F.col("id") % 7).cast("double").alias("x"))
+        assert rows.agg(safe_corr("one", "x"), safe_corr("x", "tenth")).first() == (None, None)
+        for matrix in (stats.pearson_matrix(rows, ["one", "tenth", "x"]),
+                       stats.spearman_matrix(rows, "id", ["one", "tenth", "x"])):
+            found = {(r["i"], r["j"]): r["corr"] for r in matrix.collect()}
+            assert {k for k, v in found.items() if v is not None} == {(2, 2)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_chi_square_tail_of_many_degrees():
+    assert abs(stats.chi_square_sf(1e8, 10 ** 8) - 0.49998) < 1e-5

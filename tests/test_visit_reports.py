@@ -105,3 +105,10 @@ def test_spend_feature_index_codes(spark, odd_dir):
         assert r["indexed"][0] == channels.index(src["channel"])
         assert r["indexed"][1] == regions.index(src["region"])
         assert r["indexed"][2] == src["fresh"]
+
+
+def test_country_with_blank_headlines_has_an_empty_list(spark, small_dir, workdir):
+    rows = visits.visits(spark, small_dir).limit(3).withColumns(
+        {"country": F.lit("Nowhere"), "ad_topic_line": F.lit("  ")})
+    rows.write.parquet(f"{workdir}/ad_visits.parquet")
+    assert [tuple(r) for r in visits.topic_unique_words(spark, workdir).collect()] == [("nowhere", 0, [])]
