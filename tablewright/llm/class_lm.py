@@ -5,15 +5,15 @@ neighbouring words predict each other well.  The probability of a word is that o
 class after the previous word's class, times that of the word within its class.  All
 other words, those never seen in training included, form one more class of their own.
 
-Counts cover the whole training text.  Only the counts that every task needs (the
-``shared_words`` most frequent words) are sent to the tasks; the counts of all other
+Counts cover the whole training text.  Only the counts that every task needs (up
+to ``shared_words`` of the most frequent words) are sent to the tasks; the counts of all other
 words are joined to the texts that use them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from math import log10
+from math import inf, log10
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,22 @@ def count_words(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
         .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
 
 
+def most_used(counts: DataFrame, limit: int) -> DataFrame:
+    """The most used words, at most ``limit``; words of similar frequency come together.
+
+    A short histogram of frequencies gives the cut, so that neither a task nor the driver
+    gathers more words than that.
+    """
+    level = F.floor(F.log2("used") * 16)
+    words, least = 0, inf
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > limit:
+            break
+        least = row["level"]
+    return counts.filter(level >= F.lit(float(least)))
+
+
 def count_neighbours(docs: DataFrame, text_col: str, words: list[str]) -> np.ndarray:
     """How often each clustered word follows each other one, as a square table.
 
@@ -152,8 +168,7 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
     everything = (words or 0) + texts
     types = vocabulary + (texts > 0)
 
-    frequent = counts.orderBy(F.desc("used"), "word").limit(shared_words)
-    known = {r["word"]: r["seen"] for r in frequent.collect()}
+    known = {r["word"]: r["seen"] for r in most_used(counts, shared_words).collect()}
     chosen = sorted((w for w, n in known.items() if n), key=lambda w: (-known[w], w))[:clustered_words]
     pairs = count_neighbours(docs.filter(training), text_col, chosen)
     member = exchange_classes(pairs, min(classes, max(len(chosen), 1)))
