@@ -78,6 +78,7 @@ def plan_groups(sample: np.ndarray, rows: int, max_distance: int) -> list[tuple[
     The cost of a threshold is the number of look-ups it takes plus the expected number
     of candidates, from how often the bits of two sampled fingerprints agree.
     """
+    rows = max(rows, 1)  # for an empty table all plans would cost nothing
     ones = np.unpackbits(sample.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1,
                          bitorder="little").astype(float)
     share = ones.mean(axis=0) if len(ones) else np.full(64, 0.5)
