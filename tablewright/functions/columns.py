@@ -117,11 +117,6 @@ def array_range(start: int | Column, end: int | Column, step: int | Column) -> C
     return F.when(e > s, F.sequence(s, e - 1, st)).otherwise(F.array().cast("array<int>"))
 
 
-def array_unique(col: str | Column) -> Column:
-    """Distinct elements, sorted ascending."""
-    return F.sort_array(F.array_distinct(_c(col)))
-
-
 # ---------------------------------------------------------------- maps
 
 def map_key_list(map_col: str | Column) -> Column:

@@ -1,8 +1,7 @@
-"""Aggregates: global, grouped, calendar and descriptive.
+"""Conditional counts and shares, and a profile of numeric columns.
 
-Value aggregates skip NULLs.  Every function returns a DataFrame built from one
-``agg`` so Spark plans a single partial (map-side) and final aggregation; several
-statistics over one input are fused rather than computed by separate actions.
+Value aggregates skip NULLs.  Statistics over one input are fused into one ``agg``, so
+Spark plans a single partial (map-side) and final aggregation.
 """
 
 from __future__ import annotations
@@ -11,22 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablewright.functions.columns import month_of, safe_corr, year_of
-
-_GROUP_FNS = {
-    "mean": F.avg,
-    "count": F.count,
-    "max": F.max,
-    "min": F.min,
-    "sum": F.sum,
-}
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """Number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
 def count_where(predicate: Column) -> Column:
@@ -49,37 +32,6 @@ def percent_where(predicate: Column, denominator: Column | int | None = None,
     return F.try_divide(hits.cast("double") * 100.0, den.cast("double"))
 
 
-def global_stats(df: DataFrame, col: str) -> DataFrame:
-    """Sum, minimum, maximum, mean, sample variance and deviation of one column."""
-    c = F.col(col)
-    return df.agg(F.sum(c).alias("sum"), F.min(c).alias("min"), F.max(c).alias("max"),
-                  F.avg(c).alias("mean"), F.var_samp(c).alias("variance"),
-                  F.stddev_samp(c).alias("stddev"))
-
-
-def group_stats(df: DataFrame, keys: Sequence[str | Column],
-                fns: Sequence[str] = ("mean", "count", "max", "min", "sum"),
-                cols: Sequence[str] | None = None) -> DataFrame:
-    """Per-key statistics; with no ``cols``, every numeric column is covered."""
-    if cols is None:
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    aggs = [_GROUP_FNS[fn](F.col(c)).alias(f"{fn}_{c}") for c in cols for fn in fns]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def group_by_predicate(df: DataFrame, predicate: Column, name: str,
-                       aggs: Sequence[Column]) -> DataFrame:
-    """Statistics for rows matching a predicate against the rest (NULL is a third group)."""
-    return df.groupBy(predicate.alias(name)).agg(*aggs)
-
-
-def calendar_aggregate(df: DataFrame, ts: str, part: str, aggs: Sequence[Column],
-                       keys: Sequence[str] = ()) -> DataFrame:
-    """Aggregate per calendar ``year`` or per ``month`` pooled over years."""
-    bucket = {"year": year_of, "month": month_of}[part](ts)
-    return df.groupBy(*keys, bucket.alias(part)).agg(*aggs)
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min and max per column, as typed rows.
 
@@ -98,8 +50,3 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                  F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
         for c in cols])
     return wide.select(F.inline(rows))
-
-
-def pearson(x: str | Column, y: str | Column) -> Column:
-    """Zero-variance-safe Pearson correlation (see ``safe_corr``)."""
-    return safe_corr(x, y)

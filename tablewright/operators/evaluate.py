@@ -103,6 +103,28 @@ def linear_coefficients(spark: SparkSession, model, terms: Sequence[str]) -> Dat
 
 
 def tree_rules(spark: SparkSession, model) -> DataFrame:
-    """Learned split rules of a tree or forest, one line of text per node."""
-    lines = [ln for ln in model.toDebugString.splitlines() if ln.strip()]
-    return spark.createDataFrame([(i, ln) for i, ln in enumerate(lines)], "line int, text string")
+    """Learned split rules of a tree, or of a forest tree by tree, one line per node."""
+    return spark.createDataFrame(
+        [(number, i, text) for number, tree in enumerate(getattr(model, "trees", [model]))
+         for i, text in enumerate(line for line in tree.toDebugString.splitlines() if line.strip())],
+        "tree int, line int, text string")
+
+
+def tree_nodes(spark: SparkSession, model) -> DataFrame:
+    """The nodes of a tree, or of all trees of a forest, with continuous features.
+
+    A splitting node sends rows with ``feature`` (1-based) up to ``threshold`` to node
+    ``left`` and others to ``right``; a leaf has a ``prediction``.  Node 0 is the root.
+    """
+    rows = []
+    for number, tree in enumerate(getattr(model, "trees", [model])):
+        nodes = [(tree._call_java("rootNode"), 0)]
+        for at, (node, depth) in enumerate(nodes):  # children join the end of the list
+            if node.getClass().getSimpleName() == "LeafNode":
+                rows.append((number, at, depth, None, None, None, None, node.prediction()))
+                continue
+            split, left = node.split(), len(nodes)
+            rows.append((number, at, depth, split.featureIndex() + 1, split.threshold(), left, left + 1, None))
+            nodes += [(node.leftChild(), depth + 1), (node.rightChild(), depth + 1)]
+    return spark.createDataFrame(rows, "tree int, node int, depth int, feature int, threshold double, "
+                                       "left int, right int, prediction double")

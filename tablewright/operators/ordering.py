@@ -22,16 +22,6 @@ from tablewright.session import ensure_checkpoint_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
-    """Global sort; with no keys the table is returned unchanged."""
-    return df.orderBy(*keys) if keys else df
-
-
-def head_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
-    """The first ``n`` rows in an explicit order (top-k)."""
-    return df.orderBy(*order).limit(n)
-
-
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in the given order."""
     return top_k_per_group(df, keys, order, 1, rank_name=None)

@@ -1,76 +1,13 @@
-"""Projections, renames, derived columns, filters and value recoding.
-
-These are deliberately thin: each is one DataFrame call, so Catalyst sees plain
-projections and predicates it can push into the scan.
-"""
+"""Value recoding and casts that never fail on a malformed value."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPARE = {
-    "<": lambda c, b: c < b,
-    "<=": lambda c, b: c <= b,
-    ">": lambda c, b: c > b,
-    ">=": lambda c, b: c >= b,
-    "=": lambda c, b: c == b,
-    "!=": lambda c, b: c != b,
-}
-
-
-def project(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names may contain spaces or dots."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add columns, or replace columns of the same name."""
-    return df.withColumns(dict(exprs))
-
-
-def compare(col: str | Column, op: str, bound: Any) -> Column:
-    """A comparison predicate; NULL on either side yields NULL (the row drops in a filter)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _COMPARE[op](c, bound)
-
-
-def filter_compare(df: DataFrame, col: str, op: str, bound: Any) -> DataFrame:
-    """Rows where ``col op bound`` holds; strict by default in the reports."""
-    return df.filter(compare(col, op, bound))
-
-
-def filter_equal(df: DataFrame, col: str, value: Any) -> DataFrame:
-    """Exact equality, with no tolerance on doubles."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
-def all_of(predicates: Sequence[Column]) -> Column:
-    """Conjunction under three-valued logic."""
-    out = predicates[0]
-    for p in predicates[1:]:
-        out = out & p
-    return out
-
-
-def filter_and(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
-    """Rows where every predicate is true."""
-    return df.filter(all_of(predicates))
-
-
-def predicate_column(df: DataFrame, predicate: Column, name: str,
-                     keep: Sequence[str] = ()) -> DataFrame:
-    """Project a boolean per row and keep every row (no filtering)."""
-    return df.select(*keep, predicate.alias(name))
-
 
 def recode(col: str | Column, mapping: Mapping[Any, Any], otherwise: Column | None = None) -> Column:
     """Replace listed values; others pass through (or take ``otherwise``).

@@ -72,6 +72,15 @@ def bank_conversion_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                      (F.col("subscribed") / F.col("contacts")).alias("rate"), "mean_duration"))
 
 
+def bank_conversion_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription rate per outcome of the previous campaign and contact type."""
+    c = distinct_rows(contacts(spark, tables_dir), ["contact_id", "poutcome", "contact", "y"])
+    return (c.groupBy("poutcome", "contact")
+             .agg(F.count(F.lit(1)).alias("contacts"),
+                  F.count_if(F.col("y") == "yes").alias("subscribed"))
+             .withColumn("rate", F.col("subscribed") / F.col("contacts")))
+
+
 # ------------------------------------------------------------------ classifiers
 
 def model_rows(raw: DataFrame) -> DataFrame:
@@ -206,3 +215,9 @@ SELECT month, job, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS su
        count(*) FILTER (WHERE y = 'yes') / count(*) AS rate, avg(duration) AS mean_duration
 FROM c GROUP BY month, job
 """
+
+BANK_CONVERSION_BY_OUTCOME_SQL = CONTACTS_CTE + """
+SELECT poutcome, contact, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS subscribed,
+       count(*) FILTER (WHERE y = 'yes') / count(*) AS rate
+FROM c GROUP BY poutcome, contact
+"""

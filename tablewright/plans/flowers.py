@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tablewright import models
 from tablewright.operators.dedupe import distinct_rows
+from tablewright.operators.evaluate import confusion_matrix
 from tablewright.operators.features import (
     all_present, feature_array, keyed_split, label_decoder, label_index, to_vector)
 from tablewright.operators.joins import frequency_split_join
 from tablewright.operators.stats import feature_summary
 from tablewright.session import materialise
 from tablewright.sinks import JobOutput
-from tablewright.sources.tables import read_input, read_table
+from tablewright.sources.delimited import read_with_schema
+from tablewright.sources.tables import read_input, read_table, table_schema
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 SPLIT_SEED = 1234
@@ -99,8 +101,6 @@ def species_perceptron_job(spark: SparkSession, input_path: str, output_dir: str
     ``sample_id, sepal_length, sepal_width, petal_length, petal_width, species``.
     """
     if fmt == "csv" or input_path.rstrip("/").endswith(".csv"):
-        from tablewright.sources.delimited import read_with_schema
-        from tablewright.sources.tables import table_schema
         raw = read_with_schema(spark, input_path, table_schema("flower_samples"))
     else:
         raw = read_input(spark, input_path, "flower_samples", fmt)
@@ -121,6 +121,36 @@ def species_perceptron_job(spark: SparkSession, input_path: str, output_dir: str
                        .alias("accuracy")).first().asDict()
 
 
+def flower_file_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Train and test the perceptron on headerless text with four measurements and a species.
+
+    The file has no ids; equal lines are separate samples.  Writes the model, the test
+    accuracy and the returned table: test samples per species and predicted species,
+    pairs without samples included.
+    """
+    out = JobOutput(spark, output_dir, "flower_file", input_path)
+    if not out.done:
+        fields = ", ".join(f"{m} DOUBLE" for m in MEASUREMENTS) + ", species STRING"
+        lines = materialise(read_with_schema(spark, input_path, fields)
+                            .withColumn("sample_id", F.monotonically_increasing_id()))
+        model, rows = fit_species_perceptron(lines)
+        out.model(model, "model")
+        names = [r["species"] for r in species_label_index_from(lines)
+                 .orderBy("label").select("species").collect()]
+        counts = confusion_matrix(model.transform(rows.filter(F.col("split") == "test")),
+                                  "label", "prediction", range(len(names)))
+        species = F.array(*map(F.lit, names))
+        confusion = out.table(counts.select(
+            F.get(species, F.col("actual")).alias("species"),
+            F.get(species, F.col("predicted")).alias("predicted_species"),
+            F.col("n").alias("samples")), "confusion")
+        right = F.sum(F.when(F.col("species") == F.col("predicted_species"), F.col("samples")))
+        out.table(confusion.agg(F.sum("samples").alias("test_rows"),
+                                F.try_divide(right, F.sum("samples")).alias("accuracy")), "accuracy")
+        out.commit()
+    return spark.read.parquet(out.path("confusion"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 SAMPLES_CTE = """

@@ -13,6 +13,8 @@ functions run a whole report and write every output table once (see
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from tablewright.operators.ordering import first_per_group, top_k_per_group, wit
 from tablewright.operators.stats import weighted_summary
 from tablewright.operators.window import record_breaks, running_extremes
 from tablewright.sinks import JobOutput
+from tablewright.sources.delimited import QUOTE_HEADINGS, read_quote_files
 from tablewright.sources.tables import read_input, read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
@@ -44,11 +47,12 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_bars(bars(spark, tables_dir))
 
 
-def day_number(ts: str | Column) -> Column:
-    """Seconds since 1970-01-01 of a wall-clock timestamp, independent of time zone."""
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    seconds = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 # ------------------------------------------------------------------ per-bar outputs
@@ -222,7 +226,7 @@ def volume_weighted_price_summary(spark: SparkSession, tables_dir: str) -> DataF
 
 def price_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New closing highs and lows per symbol over its history, in trade-date order."""
-    cur = _current(spark, tables_dir).withColumn("_t", day_number("trade_date"))
+    cur = _current(spark, tables_dir).withColumn("_t", wall_clock_micros("trade_date"))
     ext = running_extremes(cur, ["symbol"], "_t", "close", bucket=year_of("trade_date"),
                            carry=["trade_date"])
     return record_breaks(ext, ["symbol"], extra=[
@@ -292,6 +296,21 @@ def quote_load_job(spark: SparkSession, input_path: str, output_dir: str,
 
 # ------------------------------------------------------------------ whole jobs
 
+def quote_files_job(spark: SparkSession, input_path: str, output_dir: str,
+                    headings: Mapping[str, str] = QUOTE_HEADINGS) -> DataFrame:
+    """Load headed quote files, one or more per instrument, into one table.
+
+    ``headings`` says which heading holds which column.  Writes the returned quotes and
+    the price report over them.
+    """
+    out = JobOutput(spark, output_dir, "quote_files", input_path, headings=sorted(headings.items()))
+    if not out.done:
+        quotes = out.table(read_quote_files(spark, input_path, headings), "quotes")
+        out.table(price_report_from(quotes), "report")
+        out.commit()
+    return spark.read.parquet(out.path("quotes"))
+
+
 def price_report_job(spark: SparkSession, input_path: str, output_dir: str,
                      fmt: str | None = None, close_below: float = 600.0,
                      high_above: float = 500.0) -> DataFrame:

@@ -8,16 +8,19 @@ of ``line_id``, so it is reproducible and independent of partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import models
 from tablewright.operators.dedupe import distinct_rows
-from tablewright.operators.evaluate import accuracy, linear_coefficients, tree_rules
+from tablewright.operators.evaluate import accuracy, linear_coefficients, tree_nodes, tree_rules
 from tablewright.operators.features import (
     keyed_split, label_decoder, string_indexer, to_array, to_vector, vector_indexer)
-from tablewright.sources.sparse_lines import DEFAULT_WIDTHS, parse_sparse_lines
+from tablewright.sources.sparse_lines import (
+    DEFAULT_WIDTHS, parse_sparse_lines, read_sparse_files, sparse_examples)
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
@@ -52,6 +55,18 @@ def sample_lines_parse_job(spark: SparkSession, input_path: str, output_dir: str
     return examples_table
 
 
+def sparse_files_job(spark: SparkSession, files: Mapping[str, str], output_dir: str) -> DataFrame:
+    """Load raw sparse text files, one location per dataset; write the malformed lines to
+    a quarantine and return the written examples (see ``sparse_examples``)."""
+    out = JobOutput(spark, output_dir, "sparse_files", *files.values(), datasets=list(files))
+    if not out.done:
+        examples_found, bad = sparse_examples(read_sparse_files(spark, files))
+        out.table(bad, "quarantine")
+        out.table(examples_found, "examples")
+        out.commit()
+    return spark.read.parquet(out.path("examples"))
+
+
 def as_vectors(parsed: DataFrame) -> DataFrame:
     """Replace the dense feature array by an ML vector stored sparse when mostly zero.
 
@@ -154,12 +169,15 @@ def sample_one_vs_rest_holdout(spark: SparkSession, tables_dir: str) -> DataFram
 
 def holdout_job(spark: SparkSession, input_path: str, output_dir: str, kind: str,
                 fmt: str | None = None) -> DataFrame:
-    """Fit one classifier and write its test predictions, summary and (for the
-    tree) its learned rules."""
-    raw = read_input(spark, input_path, "sample_lines", fmt)
+    """Fit one classifier and write its test predictions, summary and (for trees) its
+    learned rules.  With ``fmt="sparse"`` the input is a raw sparse text file."""
     out = JobOutput(spark, output_dir, "holdout", input_path, kind=kind, fmt=fmt)
     if out.done:
         return spark.read.parquet(out.path("summary"))
+    if fmt == "sparse":
+        raw = read_sparse_files(spark, {HOLDOUTS[kind][0]: input_path})
+    else:
+        raw = read_input(spark, input_path, "sample_lines", fmt)
     scored, rows, model = holdout_predictions(raw, kind)
     try:
         written = out.table(scored, "predictions")
@@ -171,6 +189,8 @@ def holdout_job(spark: SparkSession, input_path: str, output_dir: str, kind: str
                             "summary")
         if kind == "tree":
             out.table(tree_rules(spark, model.stages[-1]), "tree_rules")
+        if kind == "forest":
+            out.table(tree_rules(spark, model), "tree_rules")
         out.commit()
     finally:
         rows.unpersist()
@@ -185,6 +205,13 @@ def sample_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules
 
 
+def sample_forest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node of the binary sample-line forest's trees, as a table of rules."""
+    _, rows, model = holdout_predictions(sample_lines(spark, tables_dir), "forest")
+    rows.unpersist()
+    return tree_nodes(spark, model)
+
+
 def sample_svc_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM on all binary lines: intercept and one weight per feature."""
     parsed, _ = parse_from(sample_lines(spark, tables_dir))

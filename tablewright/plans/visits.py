@@ -201,6 +201,21 @@ def visit_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spearman_matrix(_stat_rows(spark, tables_dir), "visit_id", NUMERIC_FEATURES)
 
 
+# ------------------------------------------------------------------ who clicks
+
+def click_rate_by_age_band(spark: SparkSession, tables_dir: str, years: int = 10) -> DataFrame:
+    """Visits, clicks and click rate per band of ``years`` years of age and sex.
+
+    A band is named by its lowest age; visits without an age form a band of their own.
+    """
+    v = _distinct(spark, tables_dir, "age", "male", "clicked_on_ad")
+    band = (F.floor(F.col("age") / years) * years).cast("int")
+    return (v.groupBy(band.alias("age_band"), "male")
+             .agg(F.count(F.lit(1)).alias("visits"),
+                  F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
+             .withColumn("click_rate", F.col("clicks") / F.col("visits")))
+
+
 # ------------------------------------------------------------------ fixed rule evaluation
 
 def _rule_predictions(spark: SparkSession, tables_dir: str, threshold: float) -> DataFrame:
@@ -476,3 +491,10 @@ SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
                       ELSE covar_samp(a, b) / (stddev_samp(a) * stddev_samp(b)) END END AS corr
 FROM long GROUP BY i, j
 """
+
+CLICK_RATE_BY_AGE_BAND_SQL = VISITS_CTE + """
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, male, count(*) AS visits,
+       count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks,
+       count(*) FILTER (WHERE clicked_on_ad = 1) / count(*) AS click_rate
+FROM v GROUP BY ALL
+"""

@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(at))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    files, at = _file_system(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(at)] if files.exists(at) else []
+
+
 def run_fingerprint(spark: SparkSession, job: str, inputs: list[str], **parameters) -> str:
     """A short hash of a job, its parameters and the state of its input files.
 

@@ -13,10 +13,14 @@ A declared schema skips the inference pass, which matters at scale.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.sources.tables import table_schema
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -59,3 +63,34 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType | str,
                      sep: str = ",") -> DataFrame:
     """Headerless text read by position into the declared schema, no inference."""
     return spark.read.schema(schema).option("header", False).option("sep", sep).csv(path)
+
+
+#: The headings of downloaded quote files and the columns they hold.
+QUOTE_HEADINGS = {"Date": "trade_date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
+                  "Volume": "volume", "Adj Close": "adj_close"}
+
+
+def read_quote_files(spark: SparkSession, path: str, headings: Mapping[str, str] = QUOTE_HEADINGS) -> DataFrame:
+    """Headed quote files of many instruments as one table with the price columns.
+
+    Each file's own header line says where its columns stand, so their order may differ
+    from file to file; columns that a file lacks are NULL.  The symbol is that of a
+    ``symbol=<text>`` folder, or else the file's name without its ending.
+    """
+    width = len(spark.read.csv(path).columns)
+    cells = [f"_c{i}" for i in range(width)]
+    # a declared type keeps symbols that look like numbers as they are
+    schema = ", ".join(f"{c} STRING" for c in [*cells, "symbol"])
+    name = F.regexp_extract("_metadata.file_name", r"^(.*?)(\.[^.]*)?$", 1)
+    lines = spark.read.schema(schema).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"),
+        F.when(F.col("_metadata.file_path").contains("/symbol="), F.col("symbol"))
+         .otherwise(F.url_decode(name)).alias("symbol"))
+    date = next(h for h, column in headings.items() if column == "trade_date")
+    is_header = F.array_contains("cells", date)
+    headers = lines.filter(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    types = {f.name: f.dataType for f in table_schema("price_bars")}
+    found = lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+    return found.select("symbol", *[
+        F.get("cells", F.array_position("header", heading).cast("int") - 1).cast(types[column]).alias(column)
+        for heading, column in headings.items()])

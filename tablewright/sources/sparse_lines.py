@@ -17,10 +17,13 @@ Invalid lines are kept apart with a reason instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import materialise
+
 # Feature width of each dataset kind.
 DEFAULT_WIDTHS = {"multiclass": 4, "binary": 692}
 
@@ -28,7 +31,9 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _PAIR = r"^[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _width(dataset: Column, widths: Mapping[str, int]) -> Column:
+def _width(dataset: Column, widths: Mapping[str, int] | None) -> Column:
+    if widths is None:
+        return F.lit(2 ** 31 - 1)
     expr = None
     for name, w in widths.items():
         cond = dataset == F.lit(name)
@@ -37,9 +42,9 @@ def _width(dataset: Column, widths: Mapping[str, int]) -> Column:
 
 
 def parse_tokens(df: DataFrame, line: str = "line", dataset: str = "dataset",
-                 widths: Mapping[str, int] = DEFAULT_WIDTHS) -> DataFrame:
+                 widths: Mapping[str, int] | None = DEFAULT_WIDTHS) -> DataFrame:
     """Add ``_label``, ``_idx``, ``_val``, ``_prev``, ``_width`` and ``reason``
-    (NULL for a valid line).
+    (NULL for a valid line).  Without ``widths``, indices may be of any size.
 
     Lambdas only ever see their own elements (``zip_with`` against the array
     shifted by one), never an outer array column: Catalyst may inline a derived
@@ -101,3 +106,35 @@ def parse_sparse_lines(df: DataFrame, id_col: str = "line_id", line: str = "line
         F.size("_idx").cast("int").alias("nnz"))
     bad = tagged.filter(F.col("reason").isNotNull()).select(id_col, dataset, line, "reason")
     return valid, bad
+
+
+def read_sparse_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Raw text files as a table of lines: ``line_id``, ``dataset`` and ``line``.
+
+    ``files`` names the file or folder of each dataset.  The files carry no ids, so every
+    line gets one, which a checkpoint fixes; equal lines stay separate examples.
+    """
+    lines = reduce(DataFrame.unionByName, [
+        spark.read.text(path).select(F.lit(name).alias("dataset"), F.col("value").alias("line"))
+        for name, path in files.items()])
+    return materialise(lines.select(F.monotonically_increasing_id().alias("line_id"), "dataset", "line"))
+
+
+def sparse_examples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid examples in sparse form, quarantined lines) of a table of lines.
+
+    An example has ``dataset, label, width, feature_indices, feature_values``: its nonzero
+    features by ascending 1-based index, and the largest index on any valid line of the
+    dataset.  Quarantined rows: ``line_id, dataset, line, reason``.
+    """
+    tagged = parse_tokens(lines, widths=None)
+    valid = tagged.filter(F.col("reason").isNull())
+    nonzero = F.filter(F.arrays_zip("_idx", "_val"), lambda e: e["_val"] != 0)
+    examples = valid.select("dataset", F.col("_label").alias("label"), nonzero.alias("_features"),
+                            F.coalesce(F.array_max("_idx"), F.lit(0)).alias("_last"))
+    # one row per dataset
+    widths = examples.groupBy("dataset").agg(F.max("_last").alias("width"))
+    return (examples.join(F.broadcast(widths), "dataset").select(
+        "dataset", "label", "width", F.col("_features")["_idx"].alias("feature_indices"),
+        F.col("_features")["_val"].alias("feature_values")),
+        tagged.filter(F.col("reason").isNotNull()).select("line_id", "dataset", "line", "reason"))

@@ -25,7 +25,7 @@ def start_quote_upsert(spark: SparkSession, source_dir: str, sink_dir: str,
     stream = read_table_stream(spark, source_dir, "price_bars", max_files_per_trigger)
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(sink_dir, prepare=current_bars)))
+              .foreachBatch(batch_writer(sink_dir, QUOTE_KEYS, "ingested_at", current_bars)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

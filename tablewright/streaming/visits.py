@@ -46,7 +46,7 @@ def start_visit_click_counts(spark: SparkSession, source_dir: str, sink_dir: str
     writer = (visit_click_counts(stream, lateness).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(sink_dir)))
+              .foreachBatch(batch_writer(sink_dir, WINDOW_KEYS)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

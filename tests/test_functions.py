@@ -51,14 +51,11 @@ def test_array_range_matches_python_and_handles_empty(spark):
     assert got[1] == [] and got[2] == [] and got[3] == [1]
 
 
-def test_array_unique_pick_and_extend(spark):
-    df = spark.createDataFrame([([1, 3, 3, 4, 6, 7, 3, 7], ["a"], None)],
-                               "xs array<int>, a array<string>, b array<string>")
-    row = df.select(C.array_unique("xs"), C.array_extend("a", "b"), C.array_pick("a", 1),
-                    C.array_pick("a", 0)).first()
-    assert row[0] == [1, 3, 4, 6, 7]
-    assert row[1] == ["a"]
-    assert row[2] is None and row[3] == "a"
+def test_array_pick_and_extend(spark):
+    df = spark.createDataFrame([(["a"], None)], "a array<string>, b array<string>")
+    row = df.select(C.array_extend("a", "b"), C.array_pick("a", 1), C.array_pick("a", 0)).first()
+    assert row[0] == ["a"]
+    assert row[1] is None and row[2] == "a"
 
 
 def test_map_upsert_overwrites_without_duplicates(spark):

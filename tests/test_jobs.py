@@ -179,3 +179,43 @@ def test_command_line_runs_a_job(spark, small_dir, workdir, capsys):
     assert '"output"' in capsys.readouterr().out
     _same(spark.read.parquet(_side(out, "sales_report")),
           sales.sales_report(spark, small_dir))
+
+
+def test_raw_sparse_text(spark, small_dir, workdir):
+    source = os.path.join(workdir, "lines.txt")
+    with open(source, "w") as f:  # made-up lines, three of them malformed
+        f.write("1 2:0.5 7:1\n1 2:0.5 7:1\n0\n  0   3:0  4:2 \n\nx 1:1\n1 3:1 2:1\n")
+    got = samples.sparse_files_job(spark, {"made-up": source}, os.path.join(workdir, "out"))
+    assert sorted((r["label"], r["width"], r["feature_indices"], r["feature_values"]) for r in got.collect()) == [
+        (0.0, 7, [], []), (0.0, 7, [4], [2.0]), (1.0, 7, [2, 7], [0.5, 1.0]), (1.0, 7, [2, 7], [0.5, 1.0])]
+    assert spark.read.parquet(_side(os.path.join(workdir, "out"), "quarantine")).count() == 3
+
+    binary = os.path.join(workdir, "binary")
+    read_table(spark, small_dir, "sample_lines").filter("dataset = 'binary'").select("line").write.text(binary)
+    summary = samples.holdout_job(spark, binary, os.path.join(workdir, "forest"), "forest", "sparse").first()
+    assert summary["test_rows"] > 0
+    rules = spark.read.parquet(_side(os.path.join(workdir, "forest"), "tree_rules"))
+    assert rules.select("tree").distinct().count() == 10
+
+
+def test_quote_files_in_any_column_order(spark, workdir):
+    source = os.path.join(workdir, "quotes")
+    os.mkdir(source)
+    for name, lines in {"007": ["Date,Open,High,Low,Close,Volume,Adj Close", "2016-01-04,1.5,2.5,1,2,100,1.9"],
+                        "WX YZ": ["Adj Close,Close,Date,High,Low,Open,Volume", "3.5,4,2016-01-05 00:00:00,5,3,,7"]}.items():
+        with open(os.path.join(source, f"{name}.csv"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    got = prices.quote_files_job(spark, source, os.path.join(workdir, "out")).orderBy("symbol").collect()
+    assert [(r["symbol"], r["trade_date"].day, r["open"], r["close"], r["volume"], r["adj_close"]) for r in got] == [
+        ("007", 4, 1.5, 2.0, 100, 1.9), ("WX YZ", 5, None, 4.0, 7, 3.5)]
+    assert spark.read.parquet(_side(os.path.join(workdir, "out"), "report")).count() == 2
+
+
+def test_flower_file_without_ids(spark, mid_dir, workdir):
+    source, out = os.path.join(workdir, "flowers"), os.path.join(workdir, "out")
+    flowers.samples(spark, mid_dir).drop("sample_id").write.csv(source)
+    table = flowers.flower_file_job(spark, source, out).collect()
+    right = sum(r["samples"] for r in table if r["species"] == r["predicted_species"])
+    total = sum(r["samples"] for r in table)
+    assert len(table) == 9 and right >= 0.8 * total
+    assert spark.read.parquet(_side(out, "accuracy")).first()["test_rows"] == total

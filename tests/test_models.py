@@ -56,8 +56,9 @@ def test_compare_classifiers_laws(spark, mid_dir):
 
 def test_tree_rules_depth(spark, small_dir):
     rules = [r["text"] for r in bank.bank_tree_rules(spark, small_dir).collect()]
-    assert rules and "depth" in rules[0]
-    assert max(len(t) - len(t.lstrip(" ")) for t in rules[1:]) <= 5 * 1 + 5
+    # a condition is indented by one space more than the one above it, from two on
+    levels = [len(t) - len(t.lstrip(" ")) - 1 for t in rules[1:] if "If" in t]
+    assert f"depth={max(levels)}," in rules[0] and max(levels) <= 5
 
 
 def test_species_perceptron_predicts_known_species(spark, mid_dir):
@@ -148,3 +149,29 @@ def test_tree_holdout_decodes_a_label_seen_only_in_test_rows(spark):
     cached.unpersist()
     assert len(out) == sum(1 for r in ids if r["u"] >= 0.7)
     assert all(r["prediction"] in (0.0, 1.0, 7.0) for r in out)
+
+
+def test_forest_rules_form_trees_that_predict(spark, mid_dir):
+    nodes = {(r["tree"], r["node"]): r for r in samples.sample_forest_rules(spark, mid_dir).collect()}
+    children = [((t, child), r["depth"]) for (t, _), r in nodes.items() if r["feature"]
+                for child in (r["left"], r["right"])]
+    assert sorted(c for c, _ in children) == sorted(k for k in nodes if k[1])
+    assert all(nodes[c]["depth"] == depth + 1 for c, depth in children)
+    assert {t for t, _ in nodes} == set(range(10)) and max(r["depth"] for r in nodes.values()) <= 4
+
+    def vote(tree, x):
+        node = nodes[tree, 0]
+        while node["feature"]:
+            node = nodes[tree, node["left" if x[node["feature"] - 1] <= node["threshold"] else "right"]]
+        return node["prediction"]
+
+    lines = samples.sample_lines_parse(spark, mid_dir).filter("dataset = 'binary'").collect()
+    right = sum((sum(vote(t, r["features"]) for t in range(10)) > 5) == (r["label"] == 1) for r in lines)
+    assert right >= 0.85 * len(lines)
+
+
+def test_each_number_of_segments_covers_all_customers(spark, small_dir):
+    rows = spending.segment_count_choice(spark, small_dir).collect()
+    customers = {k: sum(r["customers"] for r in rows if r["k"] == k) for k in range(2, 9)}
+    assert len(set(customers.values())) == 1 and len(rows) == sum(customers)
+    assert sum(r["cost"] for r in rows if r["k"] == 8) < sum(r["cost"] for r in rows if r["k"] == 2)

@@ -1,5 +1,5 @@
-"""Transforms and aggregates on hand-made rows: NULLs, empty and one-row tables,
-ties, zero divisors, constant columns and awkward column names."""
+"""Recoding, aggregates and deduplication on hand-made rows: NULLs, empty and one-row
+tables and repeats."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewright.operators import aggregate as A
 from tablewright.operators import transform as T
 from tablewright.operators.dedupe import distinct_by_key, distinct_rows, latest_per_key
-from tablewright.operators.ordering import head_rows, sort_rows
 
 
 def _quotes(spark):
@@ -18,25 +17,6 @@ def _quotes(spark):
         .withColumn("day", F.to_timestamp_ntz("day"))
 
 
-def test_projection_rename_and_names_with_spaces(spark):
-    df = spark.createDataFrame([(1, 2.0)], "`Clicked on Ad` int, `a.b` double")
-    out = T.rename(df, {"Clicked on Ad": "label"})
-    assert out.columns == ["label", "a.b"]
-    out = T.derive(out, {"label": F.col("label") * 2, "c": F.lit(1)})
-    assert T.project(out, ["c", "label"]).first().asDict() == {"c": 1, "label": 2}
-
-
-def test_filters_drop_nulls_and_compare_exactly(spark):
-    df = _quotes(spark)
-    assert T.filter_compare(df, "close", "<", 480).count() == 2
-    assert T.filter_equal(df, "high", 470.0).count() == 1
-    both = T.filter_and(df, [F.col("close") < 480, F.col("high") < 480])
-    assert both.count() == 0
-    flags = T.predicate_column(df, (F.col("close") < 480) & (F.col("high") < 480), "low")
-    assert flags.count() == 4
-    assert sorted(r["low"] is None for r in flags.collect()) == [False, False, False, True]
-
-
 def test_recode_and_try_cast_under_ansi(spark):
     df = spark.createDataFrame([("yes",), ("no",), ("maybe",), (None,)], "y string")
     step1 = T.recode("y", {"yes": "1", "no": "2"})
@@ -45,52 +25,25 @@ def test_recode_and_try_cast_under_ansi(spark):
     assert [r[0] for r in df.select(step2).collect()] == [0, 1, None, None]
 
 
-def test_global_and_percent_aggregates(spark):
+def test_counts_and_shares(spark):
     df = _quotes(spark)
     row = df.agg(A.count_where(F.col("close") < 480).alias("n"),
                  A.percent_where(F.col("high") > 480).alias("p"),
                  A.percent_where(F.col("high") > 480, denominator=3, truncate=True).alias("t")
                  ).first()
     assert row["n"] == 2 and row["p"] == 50.0 and row["t"] == 66
-    stats = A.global_stats(df, "volume").first()
-    assert stats["sum"] == 220 and stats["min"] == 0 and stats["max"] == 100
-    assert abs(stats["mean"] - 55.0) < 1e-12
-    assert A.row_count(df.limit(0)).first()["rows"] == 0
     empty = df.limit(0).agg(A.percent_where(F.col("high") > 1).alias("p")).first()
     assert empty["p"] is None
 
 
-def test_group_stats_and_predicate_groups(spark):
-    df = spark.createDataFrame([("A", 1.0), ("A", 3.0), ("B", None), (None, 5.0)],
-                               "k string, x double")
-    got = {r["k"]: r for r in A.group_stats(df, ["k"]).collect()}
-    assert got["A"]["mean_x"] == 2.0 and got["A"]["count_x"] == 2 and got["A"]["sum_x"] == 4.0
-    assert got["B"]["mean_x"] is None and got["B"]["count_x"] == 0
-    assert got[None]["max_x"] == 5.0
-    split = {r["is_a"]: r["m"] for r in
-             A.group_by_predicate(df, F.col("k") == "A", "is_a", [F.avg("x").alias("m")]).collect()}
-    assert split == {True: 2.0, False: None, None: 5.0}
-
-
-def test_calendar_aggregates_and_describe(spark):
+def test_describe(spark):
     df = _quotes(spark)
-    yearly = {r["year"]: r["m"] for r in
-              A.calendar_aggregate(df, "day", "year", [F.max("high").alias("m")]).collect()}
-    assert yearly == {2016: 500.0, 2017: 610.0}
-    monthly = {r["month"]: r["m"] for r in
-               A.calendar_aggregate(df, "day", "month", [F.avg("close").alias("m")]).collect()}
-    assert monthly == {1: 435.0, 2: 490.0, 6: None}
     d = {r["column_name"]: r for r in A.describe_columns(df, ["high", "volume"]).collect()}
     assert d["high"]["n"] == 3 and d["volume"]["max"] == 100.0
     one = A.describe_columns(df.limit(1), ["high"]).first()
     assert one["n"] == 1 and one["stddev"] is None
 
 
-def test_pearson_on_constant_column_is_null(spark):
-    df = spark.createDataFrame([(1.0, 2.0), (1.0, 5.0)], "x double, y double")
-    assert df.agg(A.pearson("x", "y")).first()[0] is None
-
-
 def test_dedupe_operators(spark):
     df = spark.createDataFrame([(1, "a", 10), (1, "a", 10), (2, "b", 5), (2, "b", 7)],
                                "id int, k string, v int")
@@ -98,10 +51,3 @@ def test_dedupe_operators(spark):
     assert distinct_by_key(df.limit(2), ["id"]).count() == 1
     latest = {r["id"]: r["v"] for r in latest_per_key(df, ["id"], "v").collect()}
     assert latest == {1: 10, 2: 7}
-
-
-def test_sorting_without_keys_and_top_rows(spark):
-    df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
-    assert sort_rows(df) is df
-    assert [r[0] for r in sort_rows(df, [F.col("x").desc()]).collect()] == [3, 2, 1]
-    assert [r[0] for r in head_rows(df, 2, [F.col("x")]).collect()] == [1, 2]

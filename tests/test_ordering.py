@@ -41,3 +41,9 @@ def test_top_k_per_group_keeps_order_and_k(spark):
     df = spark.createDataFrame([("a", 5), ("a", 9), ("a", 7), ("a", 1), ("b", 3)], "g string, x int")
     got = top_k_per_group(df, ["g"], [F.col("x").desc()], 2).collect()
     assert sorted((r["g"], r["rank"], r["x"]) for r in got) == [("a", 1, 9), ("a", 2, 7), ("b", 1, 3)]
+
+
+def test_sorted_quotes_arrive_in_order(spark, mid_dir):
+    from tablewright.plans.prices import sorted_quotes
+    numbers = [r["row_number"] for r in sorted_quotes(spark, mid_dir).select("row_number").collect()]
+    assert numbers == list(range(1, len(numbers) + 1))

@@ -9,8 +9,7 @@ import os
 from pyspark.sql import Row
 
 from tablewright.sources.tables import table_schema
-from tablewright.streaming.common import (
-    compact_keyed_table, read_keyed_table, run_to_completion)
+from tablewright.streaming.common import batch_writer, last_snapshot, read_keyed_table, run_to_completion
 from tablewright.streaming.quotes import read_quote_table, start_quote_upsert
 from tablewright.streaming.visits import (
     read_deduped_visits, read_window_counts, start_visit_click_counts, start_visit_dedupe)
@@ -77,10 +76,6 @@ def test_quote_upsert_keeps_latest_delivery(spark, workdir):
     run_to_completion(start_quote_upsert(spark, src, sink, ckpt))
     got = {(r["symbol"], r["trade_date"].day): r["close"] for r in read_quote_table(spark, sink).collect()}
     assert got == {("ABCD", 1): 10.5, ("ABCD", 2): 11.0, ("WXYZ", 1): 5.0}
-    snapshot = compact_keyed_table(spark, sink, ["symbol", "trade_date"],
-                                   os.path.join(workdir, "snapshot"), version="ingested_at")
-    assert sorted(snapshot.drop("_attempt").collect()) == \
-        sorted(read_keyed_table(spark, sink, ["symbol", "trade_date"], "ingested_at").collect())
 
 
 def test_dedupe_stream_with_bounded_state(spark, workdir):
@@ -94,12 +89,29 @@ def test_dedupe_stream_with_bounded_state(spark, workdir):
 
 
 def test_replayed_batch_attempts_collapse(spark, workdir):
-    from tablewright.streaming.common import batch_writer
     sink = os.path.join(workdir, "sink")
-    write = batch_writer(sink)
+    write = batch_writer(sink, ["k", "d"])
     batch = spark.createDataFrame([("a", 1, 10), ("b", 1, 20)], "k string, d int, v int")
     write(batch, 0)
     write(batch, 0)
     write(spark.createDataFrame([("a", 1, 11)], "k string, d int, v int"), 1)
     got = {(r["k"], r["v"]) for r in read_keyed_table(spark, sink, ["k", "d"]).collect()}
     assert got == {("a", 11), ("b", 20)}
+
+
+def test_snapshot_and_later_batches_equal_the_full_log(spark, workdir):
+    log, sink = os.path.join(workdir, "log"), os.path.join(workdir, "sink")
+    plain = batch_writer(log, ["k"], "v", snapshot_every=1000)
+    write = batch_writer(sink, ["k"], "v", snapshot_every=2)
+    batches = [[("a", 1), ("b", 5)], [("a", 3)], [("b", 2), ("c", 1)], [("a", 2)], [("d", 9), ("a", 4)]]
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "k string, v int")
+        for _ in range(1 + i % 2):  # every other batch is written a second time
+            plain(batch, i)
+            write(batch, i)
+    write(batch, 4)
+    assert last_snapshot(spark, log) == (-1, None) and last_snapshot(spark, sink)[0] == 3
+    got = read_keyed_table(spark, sink, ["k"], "v")
+    assert sorted(got.collect()) == sorted(read_keyed_table(spark, log, ["k"], "v").collect()) \
+        == [("a", 4), ("b", 5), ("c", 1), ("d", 9)]
+    assert not any("_batch=3" in f or "_batch=0" in f for f in got.inputFiles())
