@@ -24,23 +24,30 @@ DIGIT = re.compile(r"\d")
 #: Words that must be equal at the start of a line, stretches that may be left open in
 #: turn, and how many words a template needs besides the open ones.
 LEADING, STRETCHES, LEAST_WORDS = 2, 4, 5
+#: How many words a line needs that recurs exactly, with nothing left open.
+LEAST_EXACT = 3
+
+
+def _hashed(version: str, count: int) -> int:
+    """A signed 64-bit hash; the word count is the tree's first level."""
+    return xxhash.xxh3_64_intdigest(version, count) - (1 << 63)
 
 
 def templates(line: str) -> list[int]:
     """Hashes of the templates that a line follows, the closest one first."""
-    words = line.split()
+    exact = words = line.split()
     if DIGIT.search(line):
         words = [FIELD if DIGIT.search(word) else word for word in words]
     count = len(words)
     if count - words.count(FIELD) < LEAST_WORDS:
-        return []
+        # too little is fixed for open fields, so only the same line follows this template
+        return [_hashed(" ".join(exact), count)] if count >= LEAST_EXACT else []
     versions = [" ".join(words)]
     length = -(-(count - LEADING) // STRETCHES)
     for start in range(LEADING, count, length):
         if count - length >= LEAST_WORDS:
             versions.append(" ".join([*words[:start], FIELD, *words[start + length:]]))
-    # the hash of a 64-bit integer type; the word count is the tree's first level
-    return [xxhash.xxh3_64_intdigest(v, count) - (1 << 63) for v in versions]
+    return [_hashed(version, count) for version in versions]
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -49,7 +56,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The columns and rows stay as they are; only ``text_col`` changes.  Of each recurring
     template, the first line in the document with the smallest id is kept.  Lines with
-    fewer than LEAST_WORDS fixed words are never dropped.  Rows that are equal in id and
+    fewer than LEAST_WORDS fixed words are dropped only as exact copies, those with fewer
+    than LEAST_EXACT words never.  Rows that are equal in id and
     text count as one document and are treated alike; NULL texts stay NULL, and a text
     that loses all its lines becomes empty.
     """

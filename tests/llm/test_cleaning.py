@@ -60,6 +60,14 @@ def test_template_lines(spark, odd_rows):
     assert line_templates.drop_template_lines(docs.limit(0)).count() == 0
 
 
+def test_short_template_lines(spark):
+    # made-up boilerplate; the numbered lines differ and are no copies of each other
+    docs = table(spark, [(i, f"{prose(i, 30)}\nAll rights reserved.\nPage 2 of 9\nSee page {i}") for i in range(4)])
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_template_lines(docs).collect()}
+    assert found[0] == docs.filter("doc_id = 0").first()["text"]
+    assert all(found[i] == f"{prose(i, 30)}\nSee page {i}" for i in (1, 2, 3))
+
+
 def test_rolling_hash_and_chunks():
     data = np.frombuffer(prose(4, 400).encode(), np.uint8)
     rolled, plain = 0, []
