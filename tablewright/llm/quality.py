@@ -3,8 +3,8 @@
 Two histograms of a text are compared with those of its language by the Jensen-Shannon
 distance (0: equal, 1: nothing in common): how its characters divide into classes, and
 how often it uses the language's most common words.  Markup, tables, shouting and word
-lists stand out in one or the other.  Short texts say little about either, so each
-comparison has a minimum length below which it is not made.
+lists stand out in one or the other.  The fewer words a text has, the further it strays
+from its language's word use by chance, so short texts may differ more.
 
 Everything is a DataFrame expression; the references are learned from the corpus.
 """
@@ -12,6 +12,7 @@ Everything is a DataFrame expression; the references are learned from the corpus
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,9 @@ CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "letter": r"\p{L}", "digit":
 SYMBOLS = "[^#*$%&|<>]+"
 #: Languages with references of their own; the others share that of the whole corpus.
 LANGUAGES, COMMON_WORDS = 256, 40
+#: By so much, divided by its number of words, the squared word distance of a text grows
+#: through chance alone.
+WORD_NOISE = COMMON_WORDS / (8 * log(2))
 
 
 def class_shares(words: Column) -> Column:
@@ -138,7 +142,7 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
 def judge_quality(docs: DataFrame, references: DataFrame, keep: list[str], text_col: str = "text",
                   lang_col: str = "lang", min_words: int = 50, max_repeated: int = 50,
-                  max_class_distance: float = 0.28, min_common_words: int = 100,
+                  max_class_distance: float = 0.28, steady_words: int = 100,
                   max_word_distance: float = 0.35) -> DataFrame:
     """The ``keep`` columns of every row with its text measures and a verdict.
 
@@ -147,7 +151,8 @@ def judge_quality(docs: DataFrame, references: DataFrame, keep: list[str], text_
     texts with fewer than ``min_words`` words or more than ``max_repeated`` percent of
     them in repeated three-word windows; such texts, NULL and empty ones among them, are
     not compared further.  ``kept`` is true for the others if they are near enough to
-    their language; the word comparison takes ``min_common_words`` words.  A text of no
+    their language; below ``steady_words`` words, the limit of the word distance rises by
+    what chance adds to that of shorter texts.  A text of no
     or an unknown language is compared with the whole corpus, and passes where there is
     nothing to compare with.
     """
@@ -174,10 +179,11 @@ def judge_quality(docs: DataFrame, references: DataFrame, keep: list[str], text_
     compared = measured.withColumn("base_failed", failed) \
         .withColumn("class_distance", F.when(~F.col("base_failed"), _divergence(
             class_shares(words), F.col("_near.classes")))) \
-        .withColumn("word_distance", F.when(
-            ~F.col("base_failed") & (F.col("n_words") >= min_common_words),
-            _divergence(word_shares(words, F.col("_near.common")), F.col("_near.shares"))))
+        .withColumn("word_distance", F.when(~F.col("base_failed"), _divergence(
+            word_shares(words, F.col("_near.common")), F.col("_near.shares"))))
+    counted = F.least(F.greatest("n_words", F.lit(1)), F.lit(steady_words))
+    word_limit = F.sqrt(max_word_distance ** 2 + WORD_NOISE / counted - WORD_NOISE / steady_words)
     near = reduce(lambda a, b: a & b, (
         F.coalesce(F.col(c) <= limit, F.lit(True))
-        for c, limit in (("class_distance", max_class_distance), ("word_distance", max_word_distance))))
+        for c, limit in (("class_distance", max_class_distance), ("word_distance", word_limit))))
     return compared.withColumn("kept", ~F.col("base_failed") & near).drop("_words", "_near")

@@ -41,6 +41,16 @@ def test_quality(spark, odd_rows):
     assert alone["kept"] and alone["class_distance"] is None
 
 
+def test_quality_of_short_texts(spark):
+    def listed(i):  # made-up word lists: only the words of one syllable
+        return " ".join([w for w in prose(i, 500).split() if len(w.strip(".")) == 2][:60])
+    docs = table(spark, [(i, prose(i, 150), "xx") for i in range(60)] + [(100 + i, prose(100 + i, 55), "xx") for i in range(20)])
+    lists = table(spark, [(200 + i, listed(i), "xx") for i in range(5)])
+    judged = quality.judge_quality(docs.union(lists), quality.learn_references(docs), ["doc_id"]).collect()
+    assert not any(r["base_failed"] or r["class_distance"] > 0.28 for r in judged)
+    assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(200, 205))
+
+
 def test_divergence_bounds(spark):
     row = spark.range(1).select(*[quality._divergence(F.array(*map(F.lit, a)), F.array(*map(F.lit, b)))
                                   for a, b in (([.5, .5], [.5, .5]), ([1., 0.], [0., 1.]), ([1., 0.], [.5, .5]))]).first()
