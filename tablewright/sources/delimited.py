@@ -77,7 +77,10 @@ def read_quote_files(spark: SparkSession, path: str, headings: Mapping[str, str]
     from file to file; columns that a file lacks are NULL.  The symbol is that of a
     ``symbol=<text>`` folder, or else the file's name without its ending.
     """
-    width = len(spark.read.csv(path).columns)
+    date = next(h for h, column in headings.items() if column == "trade_date")
+    # the widest header of all files; a comma within quotes only adds an empty column
+    width = spark.read.text(path).filter(F.col("value").contains(date)) \
+        .agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     cells = [f"_c{i}" for i in range(width)]
     # a declared type keeps symbols that look like numbers as they are
     schema = ", ".join(f"{c} STRING" for c in [*cells, "symbol"])
@@ -86,7 +89,6 @@ def read_quote_files(spark: SparkSession, path: str, headings: Mapping[str, str]
         F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"),
         F.when(F.col("_metadata.file_path").contains("/symbol="), F.col("symbol"))
          .otherwise(F.url_decode(name)).alias("symbol"))
-    date = next(h for h, column in headings.items() if column == "trade_date")
     is_header = F.array_contains("cells", date)
     headers = lines.filter(is_header).groupBy("file").agg(F.first("cells").alias("header"))
     types = {f.name: f.dataType for f in table_schema("price_bars")}

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from tablewright.plans import bank, flowers, games, prices, sales, samples, spending, visits
+from tablewright.sources.delimited import read_quote_files
 from tablewright.sources.tables import read_table, table_path
 
 
@@ -211,6 +212,19 @@ def test_quote_files_in_any_column_order(spark, workdir):
     assert spark.read.parquet(_side(os.path.join(workdir, "out"), "report")).count() == 2
 
 
+def test_quote_files_of_differing_width(spark, workdir):
+    # made-up quotes; the file with the most columns is neither the first nor the largest
+    source = os.path.join(workdir, "quotes")
+    os.mkdir(source)
+    narrow, wide = ["Date,Close", *["2016-01-04,2"] * 20], ["Date,Open,High,Low,Volume,Adj Close,Close", "2016-01-05,1,5,3,7,3.5,4"]
+    for name, lines in {"A": narrow, "B": wide, "C": narrow}.items():
+        with open(os.path.join(source, f"{name}.csv"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    got = read_quote_files(spark, source).distinct().orderBy("symbol").collect()
+    assert [(r["symbol"], r["open"], r["close"], r["adj_close"]) for r in got] == [
+        ("A", None, 2.0, None), ("B", 1.0, 4.0, 3.5), ("C", None, 2.0, None)]
+
+
 def test_flower_file_without_ids(spark, mid_dir, workdir):
     source, out = os.path.join(workdir, "flowers"), os.path.join(workdir, "out")
     flowers.samples(spark, mid_dir).drop("sample_id").write.csv(source)
