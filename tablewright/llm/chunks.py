@@ -20,8 +20,9 @@ from tablewright.llm.texts import map_texts, materialise
 #: One pseudo-random 16-bit number per byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(256)], np.uint16)
 #: Chunks are cut where this many of the hash's highest bits are zero, and have at least
-#: and at most so many bytes.
-CUT_BITS, SHORTEST, LONGEST = 5, 16, 1024
+#: and at most so many bytes.  A passage loses its cut-off chunks at both edges, so they
+#: are short beside the shortest passage.
+CUT_BITS, SHORTEST, LONGEST = 4, 8, 1024
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

@@ -107,6 +107,14 @@ def test_repeated_passages(spark, odd_rows):
     assert chunks.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_passages_of_fifty_words(spark):
+    passages = [prose(1000 + i, 51)[:280] for i in range(300)]
+    rows = [(2 * i + k, f"{prose(2000 + 2 * i + k, 20)} {p} {prose(4000 + 2 * i + k, 20)}")
+            for i, p in enumerate(passages) for k in (0, 1)]
+    found = chunks.repeated_passages(table(spark, rows))
+    assert found.filter("not has_repeat").count() <= 2
+
+
 QUESTION = "Maria Lopez buys 12 apples for 3 dollars each and then sells 12 apples again to her friend Anna at noon"
 
 
