@@ -2,8 +2,9 @@
 
 Texts and questions are turned into templates: numbers, units after them and names
 become typed placeholders.  Hashed windows of the templates are joined.  Where enough
-windows of a question line up in a text, the placeholders are compared: in a question
-asked again with other values, each old value has one new value throughout.
+windows of a question line up in a text, a few added or dropped words aside, the
+placeholders are compared: in a question asked again with other values, each old value
+has one new value throughout.
 
 Everything is a DataFrame expression.  Texts are told apart by their digest, so a text
 that was copied many times is examined once.
@@ -23,15 +24,22 @@ UNITS = ("mm", "cm", "m", "km", "inches", "feet", "yards", "miles", "g", "kg", "
          "months", "years", "dollars", "euros", "cents", "percent", "degrees", "mph", "kmh", "watts", "volts")
 
 
+def join_names(text: Column) -> Column:
+    """A text in which neighbouring capitalised words are one word, with fixed spaces."""
+    return F.regexp_replace(text, r"(\p{Lu}(?<![\p{L}\p{N}].)[\p{L}'-]*)[ \t-\r]+(?=\p{Lu})", "$1\u00a0")
+
+
 def template(text: Column) -> Column:
-    """The lower-case words of a text with placeholders, one for each word.
+    """The lower-case words of a text with placeholders, one for each word or whole name.
 
-    A name is a capitalised word within a sentence.  Marks at the end of words go.
+    A name is a run of capitalised words, also at the start of a sentence.  Marks at the
+    end of words go.
     """
+    text = join_names(text)
     for pattern, into in (
             (r"[+-]?[$€£]?\d[\d.,:/]*(?<=\d)%?", NUMBER),
             (rf"({NUMBER} ?)(?:{'|'.join(UNITS)})\b", f"$1{UNIT}"),
-            (r"\p{Lu}(?<=[\p{L}\p{N},;>] .)[\p{L}'-]*", NAME),
+            (r"\p{Lu}(?<![\p{L}\p{N}].)[\p{L}'\u00a0-]*", NAME),
             (r"[.,;:!?'\")]+(?<=[\p{L}\p{N}>].{1,4})(?=[ \t-\r]|$)", "")):
         text = F.regexp_replace(text, pattern, into)
     return words_of(F.lower(text))
@@ -54,14 +62,15 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
                    literal_words: int = 4, coverage: float = 0.5) -> DataFrame:
     """``digest`` (SHA-256 of a text) and ``items``, the questions found in that text.
 
-    A question is found where at least ``coverage`` of its windows line up and its
-    placeholders have consistent values.  Windows with fewer than ``literal_words``
+    A question is found where at least ``coverage`` of its windows line up, shifted
+    against each other by up to ``window`` words, and its placeholders have consistent
+    values.  Windows with fewer than ``literal_words``
     words that are no placeholders count for nothing; questions shorter than ``window``
     words, empty ones and NULL texts are never found.
     """
     questions = benchmark.select(F.col(item_col).alias("item"), F.col(question_col).alias("question")) \
         .dropna().distinct().select("item", F.xxhash64("question").alias("version"),
-                                    words_of(F.col("question")).alias("asked"),
+                                    words_of(join_names(F.col("question"))).alias("asked"),
                                     template(F.col("question")).alias("pattern"))
     sought = questions.select("item", "version", "pattern",
                               F.posexplode(_windows(F.col("pattern"), window)).alias("place", "window")) \
@@ -74,19 +83,32 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     digest = F.sha2("text", 256).alias("digest")
     seen = texts.select(digest, template(F.col("text")).alias("pattern")) \
         .select("digest", F.posexplode(_windows(F.col("pattern"), window)).alias("at", "window"))
-    aligned = seen.join(sized(sought), "window") \
+    # windows belong together if their starts are near; overlapping zones hold all such starts
+    zone = F.floor(F.col("start") / window)
+    near = seen.join(sized(sought), "window") \
         .groupBy("digest", "item", "version", (F.col("at") - F.col("place")).alias("start")) \
-        .agg(F.size(F.collect_set("place")).alias("found")) \
-        .join(sized(needed), ["item", "version"]).filter(F.col("found") >= coverage * F.col("places"))
-    aligned = materialise(aligned.select("digest", "item", "version", "start"))
+        .agg(F.collect_set("place").alias("places")) \
+        .withColumn("zone", F.explode(F.array(zone, zone + 1))) \
+        .groupBy("digest", "item", "version", "zone") \
+        .agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "start", "places")), False).alias("runs"))
+    # each window of the question counts once, at the start that most others share
+    none = F.array().cast("array<struct<place:int,start:int>>")
+    hits = F.aggregate("runs", none, lambda taken, run: F.concat(taken, F.transform(
+        F.array_except(run["places"], taken["place"]),
+        lambda place: F.struct(place.alias("place"), run["start"].alias("start")))))
+    aligned = near.select("digest", "item", "version", hits.alias("hits")) \
+        .join(sized(needed), ["item", "version"]).filter(F.size("hits") >= coverage * F.col("places"))
+    aligned = materialise(aligned.select("digest", "item", "version", "hits"))
 
     # the values behind the placeholders, read again from the few texts that have windows
     suspects = texts.withColumn("digest", F.sha2("text", 256)) \
         .join(sized(aligned.select("digest").distinct()), "digest", "left_semi").distinct() \
-        .select("digest", words_of(F.col("text")).alias("words"), template(F.col("text")).alias("shape"))
-    beside = F.transform("pattern", lambda slot, i: F.when(
-        _is_slot(slot) & (F.get("shape", F.col("start") + i) == slot),
-        F.struct(F.col("asked")[i].alias("old"), F.get("words", F.col("start") + i).alias("new"))))
+        .select("digest", words_of(join_names(F.col("text"))).alias("words"))
+    # a name at either end can have run into capitalised words beside the question
+    beside = F.flatten(F.transform("hits", lambda hit: F.transform(
+        F.sequence(hit["place"], hit["place"] + window - 1), lambda i: F.when(
+            _is_slot(F.get("pattern", i)) & ~(F.get("pattern", i).contains(NAME) & i.isin(0, F.size("pattern") - 1)),
+            F.struct(F.get("asked", i).alias("old"), F.get("words", hit["start"] + i).alias("new"))))))
     consistent = let(F.array_distinct(F.array_compact(beside)), lambda values:
                      F.size(F.array_distinct(values["old"])) == F.size(values))
     return aligned.join(suspects, "digest").join(questions, ["item", "version"]).filter(consistent) \

@@ -131,3 +131,15 @@ def test_benchmark_questions(spark, odd_rows):
     assert all(r["items"] == [] for r in found if not r["contaminated"])
     for docs, asked in ((table(spark, []), items), (table(spark, rows), items.limit(0))):
         assert decontaminate.mark_contaminated(docs, asked, ["doc_id"]).filter("contaminated").count() == 0
+
+
+def test_benchmark_questions_with_other_words(spark):
+    # a made-up question, asked again with a word more, a word less or a shorter name
+    asked = ("Maria Lopez walks to the market on the old road and buys 12 apples for her mother because "
+             "Maria Lopez wants to bake a large cake for all the children who live in the house by the lake")
+    rows = [(1, asked), (2, asked.replace("her mother", "her old mother")),
+            (3, asked.replace("Maria Lopez", "Anna")), (4, f"Question {asked}"), (5, prose(3, 60)),
+            (6, asked.replace("her mother because", "her mother"))]
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    found = decontaminate.mark_contaminated(table(spark, rows), items, ["doc_id"])
+    assert {r["doc_id"] for r in found.filter("contaminated").collect()} == {1, 2, 3, 4, 6}
