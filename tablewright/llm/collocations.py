@@ -5,6 +5,11 @@ padded with NULL where the piece ends.  Only these longest windows are counted.
 shorter phrases are their prefixes, so a ROLLUP over the counted windows gives their
 frequencies, and at its shortest level the number of words.
 
+Most windows are of no use, as a phrase is never more frequent than the pairs of words in
+it.  So a first pass counts words and pairs in a table of hashes of fixed size, and windows
+are padded from where they cannot be part of a frequent phrase.  Words that share a hash
+with others are only counted in vain; the results are exact.
+
 A phrase is scored by how much more often it occurs than its parts: for each place to cut
 it in two, the square of its frequency over the product of the parts' frequencies; the
 weakest cut counts.  Phrases that mostly occur within one longer phrase are dropped.
@@ -12,36 +17,118 @@ weakest cut counts.  Phrases that mostly occur within one longer phrase are drop
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.texts import materialise
 from tablewright.operators.ordering import top_k_per_group
 
-#: Characters that no phrase extends across, and those between words.
-BREAKS, GAPS = r"[.,;:!?\n-\r]", r"[ \t]+"
+#: Characters that no phrase extends across become line ends, and A-Z lower-case.
+PIECES = bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9).translate(bytes(range(256)).lower())
+#: Stands between pieces; no word contains it.
+BREAK = b"."
+#: Texts whose words are numbered together.
+TEXTS_AT_ONCE = 1000
 
 
-def word_windows(docs: DataFrame, text_col: str, lang_col: str, longest: int) -> DataFrame:
-    """``lang`` and ``w1``, ``w2``, ...: for every word, it and the words that follow it."""
-    pieces = docs.select(
-        F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-        F.explode(F.split(F.translate(F.col(text_col).cast("string"), ascii_uppercase, ascii_lowercase),
-                          BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", GAPS), "").alias("words"))
-    return words.select("lang", F.inline(F.transform("words", lambda word, at: F.struct(
-        word.alias("w1"), *[F.get("words", at + i).alias(f"w{i + 1}") for i in range(1, longest)]))))
+def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Some texts of one language at a time: the language, word numbers and the words.
 
+    Batches have the columns text and language.  Number 0 separates pieces of text.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            texts = defaultdict(list)
+            for text, lang in zip(*(c.to_pylist() for c in batch.slice(at, TEXTS_AT_ONCE).columns)):
+                texts[lang].append(text.encode().translate(PIECES))
+            for lang, group in texts.items():
+                number = defaultdict(count().__next__, {})
+                number[BREAK]
+                found = [np.array([0])]
+                for text in group:
+                    tokens = text.replace(b"\n", b" . ").split()
+                    found += [np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens)), found[0]]
+                yield lang, np.concatenate(found), list(number)
+
+
+def hash_places(lang: str, ids: np.ndarray, words: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each word, and of each word with the one after it, in a hash table."""
+    seed = xxhash.xxh32_intdigest(lang)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    here = hashes[ids]
+    pairs = (here[:-1] * np.uint64(0x9E3779B97F4A7C15) + here[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes >> np.uint64(64 - bits), pairs >> np.uint64(64 - bits)
+
+
+def frequent_places(texts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """For each place of the hash table, whether it is hit ``least`` times; 8 to a byte."""
+    def run(batches):
+        for lang, ids, words in numbered_words(batches):
+            single, pairs = hash_places(lang, ids, words, bits)
+            used = np.bincount(ids, minlength=len(words))[1:]
+            place, n = np.unique(pairs[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([single[1:], place]).astype(np.int64)),
+                                              pa.array(np.concatenate([used, n]))], ["place", "n"])
+
+    hit = texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")) \
+        .filter(F.col("n") >= least)
+    # packed before they are sent: at most one row for every 32 places
+    packed = hit.groupBy(F.shiftright("place", 5).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place & 31 AS INT))")).alias("hits")).toArrow()
+    table = np.zeros(max(1 << bits >> 5, 1), "<u4")
+    table[packed["at"].to_numpy()] = packed["hits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def word_windows(texts: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
+    """``lang``, ``w1``, ``w2``, ... and ``n``: the windows of some texts and their number.
+
+    A word that occurs fewer than ``least`` times may have a window without any word.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least, bits))
+    columns = [f"w{i + 1}" for i in range(longest)]
 
-def phrase_counts(windows: DataFrame, longest: int, least: int) -> DataFrame:
+    def often(places: np.ndarray) -> np.ndarray:
+        return shared.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+    def run(batches):
+        for lang, ids, words in numbered_words(batches):
+            single, pairs = hash_places(lang, ids, words, bits)
+            goes_on = np.append((ids[:-1] > 0) & (ids[1:] > 0) & often(pairs), np.zeros(longest, bool))
+            starts = np.flatnonzero(ids)
+            reached = often(single)[ids[starts]]
+            windows = np.zeros((len(starts), 0), np.int64)
+            group = np.zeros(len(starts), np.int64)
+            for i in range(longest):
+                after = np.where(reached, ids[np.minimum(starts + i, len(ids) - 1)], 0)
+                # equal windows have equal group numbers, and one of them stands for all
+                _, first, group = np.unique(group * len(words) + after, return_index=True, return_inverse=True)
+                windows = np.column_stack([windows, after])
+                reached &= goes_on[starts + i]
+            names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(first), pa.string()), *[names.take(pa.array(c)) for c in windows[first].T],
+                 pa.array(np.bincount(group, minlength=len(first)))], ["lang", *columns, "n"])
+
+    return texts.mapInArrow(run, ", ".join(["lang string", *[f"{c} string" for c in columns], "n long"]))
+
+
+def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, longest: int, least: int, bits: int) -> DataFrame:
     """``lang``, ``words`` and ``n`` of every phrase with ``least`` or more occurrences.
 
     The row with no words has the number of all words of its language.
     """
+    texts = docs.select(F.col(text_col).cast("string").alias("text"),
+                        F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")).dropna()
     columns = [f"w{i + 1}" for i in range(longest)]
-    counted = windows.groupBy("lang", *columns).agg(F.count("*").alias("n"))
+    counted = materialise(word_windows(texts, longest, least, bits).groupBy("lang", *columns).agg(F.sum("n").alias("n")))
     whole = counted.filter(F.col(columns[-1]).isNotNull()).select("lang", F.array(*columns).alias("words"), "n")
     # one bit for each column that a level leaves out, the last column's bit lowest
     left_out = F.grouping_id()
@@ -61,7 +148,7 @@ def _inner_phrases(words: Column) -> Column:
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3,
-                 least: int = 10, inside_percent: int = 50, top: int = 2000) -> DataFrame:
+                 least: int = 10, inside_percent: int = 50, top: int = 2000, hash_bits: int = 27) -> DataFrame:
     """The ``top`` best phrases of 2 to ``longest`` words of each language.
 
     Returns ``lang``, ``rank`` (from 1), ``phrase`` (its words, joined by spaces), ``a``
@@ -73,9 +160,10 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     those of a single longer phrase.
 
     Only A-Z are lower-cased.  A NULL language is ``und``; NULL and empty texts have no
-    words; repeated rows count as often as they occur.
+    words; repeated rows count as often as they occur.  The table that is sent to every task
+    has 2 ** ``hash_bits`` bits (16 MB); a larger one spares more windows of large corpora.
     """
-    counts = materialise(phrase_counts(word_windows(docs, text_col, lang_col, longest), longest, least))
+    counts = materialise(phrase_counts(docs, text_col, lang_col, longest, least, hash_bits))
     known = counts.select("lang", F.array_join("words", " ").alias("phrase"), "n")
     phrases = counts.filter(F.size("words") > 1).withColumnRenamed("n", "a")
 

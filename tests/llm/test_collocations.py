@@ -44,8 +44,8 @@ def made_up_rows():
 
 def test_phrases(spark, odd_rows):
     rows = odd_rows + made_up_rows()
-    for least, top, longest in ((10, 2000, 3), (3, 7, 3), (4, 50, 4), (5, 50, 2)):
-        found = mine_phrases(table(spark, rows), least=least, top=top, longest=longest)
+    for least, top, longest, bits in ((10, 2000, 3, 27), (3, 7, 3, 6), (4, 50, 4, 10), (5, 50, 2, 3)):
+        found = mine_phrases(table(spark, rows), least=least, top=top, longest=longest, hash_bits=bits)
         assert sorted(map(tuple, found.collect())) == plain_phrases(rows, least, top, longest)
     assert mine_phrases(table(spark, [])).count() == 0
 
