@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import (chunks, class_lm, collocations, decontaminate, language, line_templates, pieces,
-                             quality, simhash, token_counts, toxicity)
+from tablewright.llm import (chunks, class_lm, collocations, decontaminate, language, line_templates, minhash,
+                             pieces, quality, simhash, token_counts, toxicity)
 from tablewright.llm.texts import in_fold
 
 
@@ -95,3 +95,8 @@ def document_benchmark_questions(spark: SparkSession, tables_dir: str) -> DataFr
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of two and three words that belong together, the best 2000 of each language."""
     return collocations.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def document_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document by its overlap in word pairs."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=2)
