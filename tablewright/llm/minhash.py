@@ -9,10 +9,14 @@ there are enough bands that a similar pair is missed about once in 10^9.
 Candidates are confirmed on the full sets.  Equal sets are one node.  Within a band's
 bucket, every set is first compared with one of them only.  What that joins needs no more
 comparisons; only sets of a bucket that are still in different groups are compared then.
+Sets are compared in blocks of bounded size, which give back no more than one link between
+a set and each other group.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,10 +32,10 @@ ROWS, BANDS = 5, 50
 #: Multipliers and offsets of the permutations of all 64-bit numbers.
 SCALES = np.array([xxhash.xxh64_intdigest(b"scale %d" % i) | 1 for i in range(ROWS * BANDS // 2)], np.uint64)
 SHIFTS = np.array([xxhash.xxh64_intdigest(b"shift %d" % i) for i in range(ROWS * BANDS // 2)], np.uint64)
-#: Shingles that are permuted at a time.
+#: Shingles that are permuted or compared at a time.
 BLOCK = 4096
-#: Comparisons with the same set that one task makes.
-SHARE = 1000
+#: Sets on either side of a block of comparisons.
+SHARE = 500
 
 
 def shingle_hashes(text: str, shingle: int) -> np.ndarray:
@@ -82,69 +86,118 @@ def _sets(docs: DataFrame, keep: list[str], text_col: str, shingle: int, with_ba
                 hashes = shingle_hashes(text or "", shingle)
                 sizes.append(len(hashes))
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
-                lists.append((band_hashes(signature(hashes)) if with_bands else hashes).view(np.int64))
-            return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(lists, pa.list_(pa.int64()))]
+                lists.append(band_hashes(signature(hashes)).view(np.int64) if with_bands else hashes.tobytes())
+            return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                    pa.array(lists, pa.list_(pa.int64()) if with_bands else pa.binary())]
         return run
 
-    return map_texts(docs, text_col, keep, f"n_shingles long, digest binary, {'bands' if with_bands else 'hashes'} array<long>", make)
+    more = "bands array<long>" if with_bands else "hashes binary"
+    return map_texts(docs, text_col, keep, f"n_shingles long, digest binary, {more}", make)
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left has in common with each on the right."""
+    words = np.unique(np.concatenate(left))
+    common = np.zeros((len(left), len(right)), np.float32)
+
+    def placed(sets):
+        rows, flat = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+        columns = np.searchsorted(words, flat)
+        known = words[np.minimum(columns, len(words) - 1)] == flat
+        return len(sets), rows[known], columns[known]
 
+    def block(side, at):
+        n, rows, columns = side
+        inside = (columns >= at) & (columns < at + BLOCK)
+        table = np.zeros((n, min(BLOCK, len(words) - at)), np.float32)
+        table[rows[inside], columns[inside] - at] = 1
+        return table
 
-def _share_of(node: str, shares: str) -> Column:
-    return F.pmod(F.xxhash64(node), F.col(shares))
+    sides = placed(left), placed(right)
+    for at in range(0, len(words), BLOCK):
+        common += block(sides[0], at) @ block(sides[1], at).T
+    return common
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) of nodes whose sets have at least that Jaccard similarity.
+def links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar sets of different groups.
 
-    Very many nodes can be compared with the same ``b``.  Its set is copied for every SHARE
-    of them, so that they do not meet in one task.
+    ``rows`` has ``block`` and, for each set in it, its ``node``, its group so far (``root``)
+    and whether it is ``asked``: such sets are compared with those that are not.
     """
-    shares = materialise(pairs.groupBy("b").agg(F.count("*").alias("rows"))
-                         .withColumn("shares", F.ceil(F.col("rows") / SHARE)))
-    dealt = frequency_split_join(pairs, shares, ["b"], "rows").select("a", "b", _share_of("a", "shares").alias("share"))
-    copied = sets.withColumnRenamed("node", "b").join(shares, "b").select(
-        "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.col("hashes").alias("right"))
-    both = dealt.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a") \
-        .join(copied, ["b", "share"])
-    common = F.size(F.array_intersect("left", "right"))
-    return both.select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("total")) \
-        .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
+    def run(batches):
+        flat = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, members in groupby(flat, lambda r: r[0]):
+            asked, others = [], []
+            for _, is_asked, node, root, hashes in members:
+                (asked if is_asked else others).append((node, root, np.frombuffer(hashes, np.uint64)))
+            if not asked or not others:
+                continue
+            (nodes, roots, left), (others, groups, right) = zip(*asked), zip(*others)
+            sizes = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])
+            common = overlaps(left, right)
+            similar = (100 * common >= percent * (sizes - common)) & (np.array(roots)[:, None] != np.array(groups))
+            links = {(nodes[i], groups[j]): others[j] for i, j in zip(*np.nonzero(similar))}
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links]), pa.array(list(links.values()))], ["a", "b"])
+
+    return rows.join(sets, "node").select("block", "asked", "node", "root", "hashes").repartition("block") \
+        .sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+
+
+def _parts(rows: Column) -> Column:
+    return F.greatest(F.ceil(rows / SHARE), F.lit(1))
+
+
+def _part_of(node: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(node), parts)
+
+
+def _each_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
 
 
 def bucket_members(nodes: DataFrame) -> DataFrame:
     """``band``, ``node`` and ``n`` (its size) where sets share a band, with ``crowd`` (how
-    many do) and ``pivot`` (one of them, another one in each band)."""
+    many do) and ``pivot`` (the smallest of them)."""
     index = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = index.groupBy("band").agg(F.count("*").alias("crowd"), F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node", "n")).alias("pivot")) \
+    shared = index.groupBy("band").agg(F.count("*").alias("crowd"), F.min(F.struct("node", "n")).alias("pivot")) \
         .filter("crowd > 1")
     return materialise(frequency_split_join(index, materialise(shared), ["band"], "crowd"))
 
 
-def pairs_across(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The pairs within a bucket that belong to different groups so far.
+def links_to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links of all sets to the pivots of their buckets."""
+    n, m = F.col("n"), F.col("pivot.n")
+    pairs = members.filter((F.col("node") != F.col("pivot.node")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))) \
+        .select("node", F.col("pivot.node").alias("pivot")).distinct()
+    pairs = materialise(pairs)
+    crowds = materialise(pairs.groupBy("pivot").agg(F.count("*").alias("rows")))
+    parts = _parts(F.col("rows"))
+    others = frequency_split_join(pairs, crowds, ["pivot"], "rows").select(
+        F.struct("pivot", _part_of("node", parts).alias("part")).alias("block"), F.lit(False).alias("asked"), "node")
+    asked = crowds.select("pivot", _each_part(parts).alias("part")).select(
+        F.struct("pivot", "part").alias("block"), F.lit(True).alias("asked"), F.col("pivot").alias("node"))
+    return links_in_blocks(others.union(asked).withColumn("root", F.col("node")), sets, percent)
+
+
+def links_across_groups(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links within buckets between sets that belong to different groups so far.
 
     ``roots`` has the ``root`` of every grouped ``node``.  In each bucket, the sets outside
-    its largest group are compared with all others, by shares of the bucket.
+    its largest group are compared with all others.
     """
-    placed = materialise(members.drop("pivot").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("band", "root").agg(F.count("*").alias("rows")).groupBy("band") \
-        .agg(F.max(F.struct("rows", "root"))["root"].alias("largest"), F.count("*").alias("groups"), F.sum("rows").alias("rows")) \
-        .filter("groups > 1").select("band", "largest", "rows")
-    rows = materialise(frequency_split_join(placed, materialise(mixed), ["band"], "rows")
-                       .withColumn("shares", F.ceil(F.col("rows") / SHARE)))
-    others = rows.select("band", _share_of("node", "shares").alias("share"), F.col("node").alias("b"),
-                         F.col("n").alias("m"), F.col("root").alias("other"), (F.col("root") == F.col("largest")).alias("main"))
-    outside = rows.filter("root != largest").select(
-        "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-        F.col("node").alias("a"), "n", "root")
-    return outside.join(others, ["band", "share"]).filter(
-        (F.col("root") != F.col("other")) & (F.col("main") | (F.col("a") > F.col("b"))) & _may_be_similar("n", "m", percent)) \
-        .select("a", "b").distinct()
-
-
-def _may_be_similar(n: str, m: str, percent: int) -> Column:
-    """Whether sets of such sizes can be that similar."""
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    placed = materialise(members.filter("crowd > 2").select("band", "node").join(roots, "node", "left")
+                         .withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("band", "root").agg(F.count("*").alias("rows")).groupBy("band").agg(
+        F.max(F.struct("rows", "root")).alias("largest"), F.sum("rows").alias("rows")).filter("largest.rows < rows")
+    rows = materialise(frequency_split_join(placed, materialise(mixed), ["band"], "rows"))
+    asked, others = _parts(F.col("rows") - F.col("largest.rows")), _parts(F.col("rows"))
+    compared = rows.select("*", _part_of("node", others).alias("other"), _each_part(asked).alias("part"), F.lit(False).alias("asked")) \
+        .union(rows.filter("root != largest.root").select(
+            "*", _each_part(others).alias("other"), _part_of("node", asked).alias("part"), F.lit(True).alias("asked")))
+    return links_in_blocks(compared.select(F.struct("band", "part", "other").alias("block"), "asked", "node", "root"),
+                           sets, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -172,12 +225,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = materialise(_sets(texts, [], "text", shingle, with_bands=False).join(wanted, "digest")
                        .dropDuplicates(["node"]).select("node", "hashes"))
 
-    to_pivot = members.filter((F.col("node") != F.col("pivot.node")) & _may_be_similar("n", "pivot.n", percent)) \
-        .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
-    links = materialise(similar(materialise(to_pivot), sets, percent))
+    links = materialise(links_to_pivots(members, sets, percent))
     roots = connected(links)
-    # a pair with a pivot that was refused is compared again, which does no harm
-    more = materialise(similar(materialise(pairs_across(members, roots, percent)), sets, percent))
+    more = materialise(links_across_groups(members, roots, sets, percent))
     if not more.isEmpty():
         roots = connected(links.union(more))
 
