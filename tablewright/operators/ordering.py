@@ -61,3 +61,17 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     numbered = tagged.join(F.broadcast(offsets), "_tw_part")
     return (numbered.withColumn(name, F.col("_tw_offset") + F.col("_tw_pos") + 1)
                     .drop("_tw_id", "_tw_part", "_tw_pos", "_tw_offset"))
+
+
+def equal_bands(df: DataFrame, order: Sequence[Column], bands: int, name: str = "band") -> DataFrame:
+    """Cut rows in one global, total order into ``bands`` bands, numbered from 1.
+
+    Their sizes differ by at most one, with the larger ones first.
+    """
+    numbered = with_row_number(df, order, "_tw_row")
+    size, larger = divmod(numbered.count(), bands)
+    at = F.col("_tw_row") - 1
+    in_larger = F.floor(at / (size + 1))
+    in_others = larger + F.floor((at - larger * (size + 1)) / max(size, 1))
+    band = F.when(at < larger * (size + 1), in_larger).otherwise(in_others) + 1
+    return numbered.withColumn(name, band.cast("int")).drop("_tw_row")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablewright.operators.joins import frequency_split_join
-from tablewright.session import ensure_checkpoint_dir
+from tablewright.session import ensure_checkpoint_dir, materialise
 
 _POSITION_BITS = 33
 
@@ -191,12 +191,12 @@ def chi_square(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
         for f in features])))
     cells = (stacked.filter(F.col("_x").isNotNull())
                     .groupBy("feature", "_x", "_y").agg(F.count(F.lit(1)).alias("_o")))
-    by_value = Window.partitionBy("feature", "_x")
-    by_label = Window.partitionBy("feature", "_y")
-    scored = cells.select(
-        "feature", "_x", "_y", "_o",
-        F.sum("_o").over(by_value).alias("_row"),
-        F.sum("_o").over(by_label).alias("_col"))
+    cells = materialise(cells)
+    # totals are joined back, so that no task gathers all values of a feature
+    by_value = cells.groupBy(F.col("feature").alias("_f"), F.col("_x").alias("_v")).agg(F.sum("_o").alias("_row"))
+    by_label = cells.groupBy(F.col("feature").alias("_g"), F.col("_y").alias("_l")).agg(F.sum("_o").alias("_col"))
+    scored = cells.join(by_value, (F.col("feature") == F.col("_f")) & (F.col("_x") == F.col("_v"))) \
+        .join(by_label, (F.col("feature") == F.col("_g")) & F.col("_y").eqNullSafe(F.col("_l")))
     per_feature = scored.groupBy("feature").agg(
         F.sum("_o").alias("_n"),
         F.sum(F.col("_o").cast("double") * F.col("_o") / (F.col("_row") * F.col("_col")))

@@ -97,3 +97,29 @@ def _before_frame(spec: Window, rows: DataFrame, order: str):
     if dtype.startswith("timestamp") or dtype == "date":
         raise TypeError("order a timestamp series by a numeric column (for example its epoch)")
     return spec.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def earlier_in_series(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                      bucket: Column) -> DataFrame:
+    """``df`` with ``previous``, the value of the row before, and ``highest``, the highest so far.
+
+    ``keys`` and ``order`` identify a row, ``value`` has no NULLs, and ``bucket`` must be
+    non-decreasing in ``order`` within a key.  ``previous`` is NULL in the first row of a
+    series; ``highest`` takes the row itself into account.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    scored = rows.withColumns({
+        "_in_previous": F.lag(value).over(in_bucket),
+        "_in_highest": F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))})
+    # one row per bucket: what it hands on to the later ones
+    buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    handed_on = rows.groupBy(*keys, "_bucket").agg(F.max_by(value, order).alias("_last"),
+                                                   F.max(value).alias("_top"))
+    handed_on = handed_on.select(
+        *keys, "_bucket", F.lag("_last").over(buckets).alias("_before"),
+        F.max("_top").over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_above"))
+    joined = scored.join(handed_on, [*keys, "_bucket"])
+    return joined.select(*df.columns, F.coalesce("_in_previous", "_before").alias("previous"),
+                         F.greatest("_in_highest", "_above").alias("highest"))

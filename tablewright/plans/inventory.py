@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.tables import OWN_TABLES, read_table
+from tablewright.sources.tables import OWN_TABLES, read_table, required_columns
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+def column_profile(df: DataFrame, table_name: str, required: Container[str] = ()) -> DataFrame:
     """One row per column: position, name, type, declared nullability, non-NULL count.
 
-    The schema comes from storage metadata; the counts from one aggregation.
+    The schema comes from storage metadata; the counts from one aggregation.  Spark reads
+    every stored column as nullable, so those declared otherwise are named in ``required``.
     """
     fields = df.schema.fields
     counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"_n{i}") for i, f in enumerate(fields)])
@@ -21,7 +22,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.struct(F.lit(table_name).alias("table_name"), F.lit(i).alias("position"),
                  F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.lit(f.nullable).alias("nullable"),
+                 F.lit(f.nullable and f.name not in required).alias("nullable"),
                  F.col(f"_n{i}").cast("long").alias("non_null"))
         for i, f in enumerate(fields)])
     return counts.select(F.inline(rows))
@@ -32,7 +33,8 @@ def schema_profile(spark: SparkSession, tables_dir: str,
     """Column inventory of the delivered tables, as read from storage."""
     out = None
     for name in tables:
-        prof = column_profile(read_table(spark, tables_dir, name), name)
+        table = read_table(spark, tables_dir, name)
+        prof = column_profile(table, name, required_columns(table))
         out = prof if out is None else out.unionByName(prof)
     return out
 

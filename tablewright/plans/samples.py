@@ -21,6 +21,7 @@ from tablewright.operators.features import (
     keyed_split, label_decoder, string_indexer, to_array, to_vector, vector_indexer)
 from tablewright.sources.sparse_lines import (
     DEFAULT_WIDTHS, parse_sparse_lines, read_sparse_files, sparse_examples)
+from tablewright.session import materialise
 from tablewright.sinks import JobOutput
 from tablewright.sources.tables import read_input, read_table
 
@@ -215,7 +216,8 @@ def sample_forest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_svc_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM on all binary lines: intercept and one weight per feature."""
     parsed, _ = parse_from(sample_lines(spark, tables_dir))
-    rows = as_vectors(parsed.filter(F.col("dataset") == "binary"))
+    # kept, as the fit goes over its rows many times
+    rows = materialise(as_vectors(parsed.filter(F.col("dataset") == "binary")).select("vec", "label"))
     model = models.linear_svc(features="vec", label="label", max_iter=10, reg=0.1).fit(rows)
     width = DEFAULT_WIDTHS["binary"]
     coef = linear_coefficients(spark, model, [f"f{i}" for i in range(1, width + 1)])

@@ -280,7 +280,10 @@ def fit_click_model(distinct_visits: DataFrame):
 def _scored(model, rows: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
     out = model.transform(rows)
-    return out.withColumn("probability", vector_to_array("probability")[1])
+    # from the margin, as the model's own value is 1 minus that of no click, which leaves
+    # few digits of a small one
+    margin = vector_to_array("rawPrediction")[1]
+    return out.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def click_model_from(raw: DataFrame) -> DataFrame:

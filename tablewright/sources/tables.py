@@ -65,6 +65,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def required_columns(df: DataFrame) -> set[str]:
+    """The columns that a Parquet table declares as never NULL.
+
+    Read from the footer of the table's first file; no rows are read.
+    """
+    files = df.inputFiles()
+    if not files:
+        return set()
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    parquet = jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, conf))
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def read_input(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read a job's input, delivered either as Parquet or as headed CSV text.
 
