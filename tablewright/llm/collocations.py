@@ -18,7 +18,7 @@ weakest cut counts.  Phrases that mostly occur within one longer phrase are drop
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import materialise
+from tablewright.llm.texts import is_hit, materialise, often_hit
 from tablewright.operators.ordering import top_k_per_group
 
 #: Characters that no phrase extends across become line ends, and A-Z lower-case.
@@ -68,7 +68,7 @@ def hash_places(lang: str, ids: np.ndarray, words: list[bytes], bits: int) -> tu
 
 
 def frequent_places(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """For each place of the hash table, whether it is hit ``least`` times; 8 to a byte."""
+    """The places of the hash table that words and pairs hit ``least`` times."""
     def run(batches):
         for lang, ids, words in numbered_words(batches):
             single, pairs = hash_places(lang, ids, words, bits)
@@ -77,14 +77,7 @@ def frequent_places(texts: DataFrame, least: int, bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([single[1:], place]).astype(np.int64)),
                                               pa.array(np.concatenate([used, n]))], ["place", "n"])
 
-    hit = texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")) \
-        .filter(F.col("n") >= least)
-    # packed before they are sent: at most one row for every 32 places
-    packed = hit.groupBy(F.shiftright("place", 5).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(place & 31 AS INT))")).alias("hits")).toArrow()
-    table = np.zeros(max(1 << bits >> 5, 1), "<u4")
-    table[packed["at"].to_numpy()] = packed["hits"].to_numpy()
-    return table.view(np.uint8)
+    return often_hit(texts.mapInArrow(run, "place long, n long"), least, bits)
 
 
 def word_windows(texts: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
@@ -95,15 +88,12 @@ def word_windows(texts: DataFrame, longest: int, least: int, bits: int) -> DataF
     shared = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least, bits))
     columns = [f"w{i + 1}" for i in range(longest)]
 
-    def often(places: np.ndarray) -> np.ndarray:
-        return shared.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
-
     def run(batches):
         for lang, ids, words in numbered_words(batches):
             single, pairs = hash_places(lang, ids, words, bits)
-            goes_on = np.append((ids[:-1] > 0) & (ids[1:] > 0) & often(pairs), np.zeros(longest, bool))
+            goes_on = np.append((ids[:-1] > 0) & (ids[1:] > 0) & is_hit(shared.value, pairs), np.zeros(longest, bool))
             starts = np.flatnonzero(ids)
-            reached = often(single)[ids[starts]]
+            reached = is_hit(shared.value, single)[ids[starts]]
             windows = np.zeros((len(starts), 0), np.int64)
             group = np.zeros(len(starts), np.int64)
             for i in range(longest):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.session import ensure_checkpoint_dir
+from tablewright.session import materialise
 
 #: Words are runs of characters other than the six ASCII white-space characters.
 SPACE = "[ \\t-\\r]+"
@@ -36,12 +37,6 @@ def map_texts(docs: DataFrame, text_col: str, keep: Sequence[str], fields: str,
     return docs.select(*columns).mapInArrow(run, schema)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]
@@ -61,3 +56,23 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
 def sized(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """``df``, to be sent to every task if it has few rows; otherwise left to the planner."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def often_hit(hits: DataFrame, least: int, bits: int) -> np.ndarray:
+    """Which places of a hash table are hit ``least`` times or more, 8 places to a byte.
+
+    ``hits`` has a ``place`` below 2 ** ``bits`` and how often (``n``) it is hit.  The
+    table's size does not depend on the data, so it can be sent to every task.
+    """
+    often = hits.groupBy("place").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    # packed before they are sent: at most one row for every 32 places
+    packed = often.groupBy(F.shiftright("place", 5).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place & 31 AS INT))")).alias("hits")).toArrow()
+    table = np.zeros(max(1 << bits >> 5, 1), "<u4")
+    table[packed["at"].to_numpy()] = packed["hits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def is_hit(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each of some unsigned ``places`` is marked in a table of ``often_hit``."""
+    return table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
