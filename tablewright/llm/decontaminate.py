@@ -1,7 +1,9 @@
 """Finding benchmark questions in a corpus, also with other numbers or names.
 
 Texts and questions are turned into templates: numbers, units after them and names
-become typed placeholders.  Hashed windows of the templates are joined.  Where enough
+become typed placeholders.  As names are told by their capitals, each text also has a
+second template in which they stay words; it finds questions in any letter case.  Hashed
+windows of the templates are joined.  Where enough
 windows of a question line up in a text, a few added or dropped words aside, the
 placeholders are compared: in a question asked again with other values, each old value
 has one new value throughout.
@@ -12,6 +14,8 @@ that was copied many times is examined once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,32 +33,38 @@ def join_names(text: Column) -> Column:
     return F.regexp_replace(text, r"(\p{Lu}(?<![\p{L}\p{N}].)[\p{L}'-]*)[ \t-\r]+(?=\p{Lu})", "$1\u00a0")
 
 
-def template(text: Column) -> Column:
-    """The lower-case words of a text with placeholders, one for each word or whole name.
+def with_numbers(text: Column) -> Column:
+    """A text with joined names and placeholders for numbers and the units after them."""
+    text = F.regexp_replace(join_names(text), r"[+-]?[$€£]?\d[\d.,:/]*(?<=\d)%?", NUMBER)
+    return F.regexp_replace(text, rf"({NUMBER} ?)(?i:{'|'.join(UNITS)})\b", f"$1{UNIT}")
+
+
+def template(text: Column, names: bool = True) -> Column:
+    """The lower-case words of a text ``with_numbers``, with one placeholder for each name.
 
-    A name is a run of capitalised words, also at the start of a sentence.  Marks at the
-    end of words go.
+    A name is a run of capitalised words, also at the start of a sentence.  Without
+    ``names``, they stay words.  Marks at the end of words go.
     """
-    text = join_names(text)
-    for pattern, into in (
-            (r"[+-]?[$€£]?\d[\d.,:/]*(?<=\d)%?", NUMBER),
-            (rf"({NUMBER} ?)(?:{'|'.join(UNITS)})\b", f"$1{UNIT}"),
-            (r"\p{Lu}(?<![\p{L}\p{N}].)[\p{L}'\u00a0-]*", NAME),
-            (r"[.,;:!?'\")]+(?<=[\p{L}\p{N}>].{1,4})(?=[ \t-\r]|$)", "")):
-        text = F.regexp_replace(text, pattern, into)
-    return words_of(F.lower(text))
+    text = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{N}].)[\p{L}'\u00a0-]*", NAME) if names \
+        else F.translate(text, "\u00a0", " ")
+    return words_of(F.lower(F.regexp_replace(text, r"[.,;:!?'\")]+(?<=[\p{L}\p{N}>].{1,4})(?=[ \t-\r]|$)", "")))
 
 
 def _is_slot(word: Column) -> Column:
     return word.startswith("<") & word.rlike(f"{NUMBER}|{UNIT}|{NAME}")
 
 
-def _windows(words: Column, length: int) -> Column:
-    """The hash of every run of ``length`` words."""
+def _windows(words: Column, length: int, form: int) -> Column:
+    """The hash of every run of ``length`` words; each form of template has its own."""
     return F.when(F.size(words) < length, F.array().cast("array<bigint>")).otherwise(
         let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
             F.sequence(F.lit(1), F.size(hashes) - length + 1),
-            lambda at: F.xxhash64(F.slice(hashes, at, length)))))
+            lambda at: F.xxhash64(F.slice(hashes, at, length), F.lit(form)))))
+
+
+def _both_forms(text: Column) -> Column:
+    """The words that the two forms of a text's template stand for."""
+    return F.array(words_of(join_names(text)), words_of(text))
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
@@ -68,50 +78,56 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     words that are no placeholders count for nothing; questions shorter than ``window``
     words, empty ones and NULL texts are never found.
     """
+    key = ["item", "version", "form"]
     questions = benchmark.select(F.col(item_col).alias("item"), F.col(question_col).alias("question")) \
         .dropna().distinct().select("item", F.xxhash64("question").alias("version"),
-                                    words_of(join_names(F.col("question"))).alias("asked"),
-                                    template(F.col("question")).alias("pattern"))
-    sought = questions.select("item", "version", "pattern",
-                              F.posexplode(_windows(F.col("pattern"), window)).alias("place", "window")) \
+                                    _both_forms(F.col("question")).alias("words"),
+                                    with_numbers(F.col("question")).alias("typed"))
+    # form 0 has placeholders for names, form 1 has not
+    questions = reduce(DataFrame.union, (questions.select(
+        "item", "version", F.lit(form).alias("form"), F.col("words")[form].alias("asked"),
+        template(F.col("typed"), names=form == 0).alias("pattern")) for form in (0, 1)))
+    sought = reduce(DataFrame.union, (questions.filter(F.col("form") == form).select(
+        *key, "pattern", F.posexplode(_windows(F.col("pattern"), window, form)).alias("place", "window")) for form in (0, 1))) \
         .filter(F.size(F.filter(F.slice("pattern", F.col("place") + 1, window), lambda w: ~_is_slot(w)))
-                >= literal_words).select("item", "version", "place", "window")
+                >= literal_words).select(*key, "place", "window")
     sought = materialise(sought)
-    needed = sought.groupBy("item", "version").agg(F.count("*").alias("places"))
+    needed = sought.groupBy(*key).agg(F.count("*").alias("places"))
 
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
     digest = F.sha2("text", 256).alias("digest")
-    seen = texts.select(digest, template(F.col("text")).alias("pattern")) \
-        .select("digest", F.posexplode(_windows(F.col("pattern"), window)).alias("at", "window"))
+    seen = texts.select(digest, with_numbers(F.col("text")).alias("typed")) \
+        .select("digest", *[_windows(template(F.col("typed"), names=form == 0), window, form).alias(f"form{form}") for form in (0, 1)]) \
+        .select("digest", F.size("form0").alias("size"), F.posexplode(F.concat("form0", "form1")).alias("at", "window"))
     # windows belong together if their starts are near; overlapping zones hold all such starts
     zone = F.floor(F.col("start") / window)
     near = seen.join(sized(sought), "window") \
-        .groupBy("digest", "item", "version", (F.col("at") - F.col("place")).alias("start")) \
+        .groupBy("digest", *key, (F.col("at") - F.col("form") * F.col("size") - F.col("place")).alias("start")) \
         .agg(F.collect_set("place").alias("places")) \
         .withColumn("zone", F.explode(F.array(zone, zone + 1))) \
-        .groupBy("digest", "item", "version", "zone") \
+        .groupBy("digest", *key, "zone") \
         .agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "start", "places")), False).alias("runs"))
     # each window of the question counts once, at the start that most others share
     none = F.array().cast("array<struct<place:int,start:int>>")
     hits = F.aggregate("runs", none, lambda taken, run: F.concat(taken, F.transform(
         F.array_except(run["places"], taken["place"]),
         lambda place: F.struct(place.alias("place"), run["start"].alias("start")))))
-    aligned = near.select("digest", "item", "version", hits.alias("hits")) \
-        .join(sized(needed), ["item", "version"]).filter(F.size("hits") >= coverage * F.col("places"))
-    aligned = materialise(aligned.select("digest", "item", "version", "hits"))
+    aligned = near.select("digest", *key, hits.alias("hits")) \
+        .join(sized(needed), key).filter(F.size("hits") >= coverage * F.col("places"))
+    aligned = materialise(aligned.select("digest", *key, "hits"))
 
     # the values behind the placeholders, read again from the few texts that have windows
     suspects = texts.withColumn("digest", F.sha2("text", 256)) \
         .join(sized(aligned.select("digest").distinct()), "digest", "left_semi").distinct() \
-        .select("digest", words_of(join_names(F.col("text"))).alias("words"))
+        .select("digest", _both_forms(F.col("text")).alias("words"))
     # a name at either end can have run into capitalised words beside the question
     beside = F.flatten(F.transform("hits", lambda hit: F.transform(
         F.sequence(hit["place"], hit["place"] + window - 1), lambda i: F.when(
             _is_slot(F.get("pattern", i)) & ~(F.get("pattern", i).contains(NAME) & i.isin(0, F.size("pattern") - 1)),
-            F.struct(F.get("asked", i).alias("old"), F.get("words", hit["start"] + i).alias("new"))))))
+            F.struct(F.get("asked", i).alias("old"), F.get(F.get("words", "form"), hit["start"] + i).alias("new"))))))
     consistent = let(F.array_distinct(F.array_compact(beside)), lambda values:
                      F.size(F.array_distinct(values["old"])) == F.size(values))
-    return aligned.join(suspects, "digest").join(questions, ["item", "version"]).filter(consistent) \
+    return aligned.join(suspects, "digest").join(questions, key).filter(consistent) \
         .groupBy("digest").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 

@@ -27,6 +27,7 @@ from tablewright.llm.texts import map_texts
 #: Runs of letters; each is parsed with a space on either side, so that beginnings and
 #: ends of words count.
 LETTERS = re.compile(r"[^\W\d_]+")
+
 #: What is returned for texts without a letter.
 UNDETERMINED = "und"
 REMEMBERED, LONGEST = 200_000, 40
@@ -34,6 +35,11 @@ REMEMBERED, LONGEST = 200_000, 40
 CHARACTERS = 1 << 21
 
 
+def letters_in(text: str) -> list[str]:
+    """The lower-case words of a text.  Numerals such as ½ and Ⅷ alone make no word."""
+    return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def suffix_automaton(words: list[str]) -> dict[int, int]:
     """Transitions ``state * CHARACTERS + character -> state`` of the automaton that
     accepts exactly the substrings of ``words``; state 0 is the start."""
@@ -99,7 +105,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     sample = known.sampleBy("lang", {k: min(1.0, sample_rows / n) for k, n in rows.items()}, seed)
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = Counter(w for t in rows["text"] for w in LETTERS.findall(t.lower()))
+        counts = Counter(w for t in rows["text"] for w in letters_in(t))
         words = sorted(counts, key=lambda w: (-counts[w], w))[:vocabulary]
         step = suffix_automaton([f" {w} " for w in words])
         return pd.DataFrame({"lang": rows["lang"][:1], "size": sum(map(len, words)) + 2 * len(words),
@@ -138,7 +144,7 @@ def identify_languages(docs: DataFrame, models: DataFrame, id_cols: list[str],
             return found
 
         def say(text: str | None) -> tuple[str, float]:
-            words = LETTERS.findall((text or "").lower())
+            words = letters_in(text or "")
             if not words or not names:
                 return UNDETERMINED, 0.0
             totals = map(sum, zip(*map(parse, words)))

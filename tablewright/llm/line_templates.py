@@ -55,7 +55,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without the lines whose template occurs in ``min_documents`` or more.
 
     The columns and rows stay as they are; only ``text_col`` changes.  Of each recurring
-    template, the first line in the document with the smallest id is kept.  Lines with
+    template, the first line in the document with the smallest id is kept (a document without an id comes last).  Lines with
     fewer than LEAST_WORDS fixed words are dropped only as exact copies, those with fewer
     than LEAST_EXACT words never.  Rows that are equal in id and
     text count as one document and are treated alike; NULL texts stay NULL, and a text
@@ -80,11 +80,15 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         docs.select(F.col(id_col).alias("id"), key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")),
         "text", ["id", "key"], "found array<struct<template:long,line:int,first_here:boolean>>", make))
     lines = parsed.select("id", "key", F.inline("found"))
-    recurring = lines.groupBy("template").agg(
-        F.count_if("first_here").alias("documents"), F.min(F.struct("id", "line")).alias("first")) \
+    # each of several equal rows is that part of a document
+    copies = materialise(parsed.groupBy("key").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    part = F.when(F.col("first_here"), 1 / F.coalesce("copies", F.lit(1))).otherwise(0)
+    place = F.struct(F.col("id").isNull(), "id", "key", "line")
+    recurring = lines.join(sized(copies), "key", "left").groupBy("template").agg(
+        F.round(F.sum(part)).alias("documents"), F.min(place).alias("first")) \
         .filter(F.col("documents") >= min_documents).select("template", "first")
     dropped = lines.join(sized(materialise(recurring)), "template") \
-        .filter(~F.struct("id", "line").eqNullSafe(F.col("first"))) \
+        .filter((F.col("key") != F.col("first.key")) | (F.col("line") != F.col("first.line"))) \
         .groupBy("key").agg(F.collect_set("line").alias("dropped"))
 
     # the row travels as one column, so that none of its columns can clash with others

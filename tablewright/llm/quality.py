@@ -186,4 +186,5 @@ def judge_quality(docs: DataFrame, references: DataFrame, keep: list[str], text_
     near = reduce(lambda a, b: a & b, (
         F.coalesce(F.col(c) <= limit, F.lit(True))
         for c, limit in (("class_distance", max_class_distance), ("word_distance", word_limit))))
-    return compared.withColumn("kept", ~F.col("base_failed") & near).drop("_words", "_near")
+    return compared.select(*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                           (~F.col("base_failed") & near).alias("kept"), "class_distance", "word_distance")

@@ -143,3 +143,34 @@ def test_benchmark_questions_with_other_words(spark):
     items = spark.createDataFrame([(1, asked)], "item_id long, text string")
     found = decontaminate.mark_contaminated(table(spark, rows), items, ["doc_id"])
     assert {r["doc_id"] for r in found.filter("contaminated").collect()} == {1, 2, 3, 4, 6}
+
+
+def test_template_lines_of_repeated_rows_and_rows_without_ids(spark):
+    line = "This made-up notice stands in many documents of the corpus"
+    once = [(1, f"{prose(1, 30)}\n{line}\n{prose(2, 9)}\n{line}")]
+    for copies in (1, 3):  # one document, however often its row is repeated
+        found = line_templates.drop_template_lines(table(spark, once * copies)).collect()
+        assert [r["text"] for r in found] == [once[0][1]] * copies
+    unnamed = [(None, f"{prose(i, 30)}\n{line}") for i in range(5)]
+    found = line_templates.drop_template_lines(table(spark, unnamed)).collect()
+    assert sum(line in r["text"] for r in found) == 1
+    named = line_templates.drop_template_lines(table(spark, unnamed + [(9, f"{prose(9, 30)}\n{line}")])).collect()
+    assert [r["doc_id"] for r in named if line in r["text"]] == [9]
+
+
+def test_benchmark_questions_in_any_letter_case(spark):
+    """Made-up questions with names, numbers and units, written in capitals or without any."""
+    asked = [f"{prose(i, 9)} Maria Lopez {prose(100 + i, 9)} {i + 3} km with Anna {prose(200 + i, 9)}" for i in range(12)]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    rows = [(100 * k + i, f"{prose(300 + i, 40)} {form(q)} {prose(400 + i, 40)}")
+            for k, form in enumerate((str, str.lower, str.upper)) for i, q in enumerate(asked)]
+    rows += [(1000 + i, prose(500 + i, 90).upper()) for i in range(12)]
+    found = decontaminate.mark_contaminated(table(spark, rows), items, ["doc_id"]).collect()
+    assert {r["doc_id"]: r["items"] for r in found} == {i: [i % 100] if i < 1000 else [] for i, _ in rows}
+
+
+def test_order_of_quality_columns(spark):
+    docs = table(spark, [(1, prose(1, 90), "xx")])
+    judged = quality.judge_quality(docs, quality.learn_references(docs), ["doc_id"])
+    assert judged.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                  "base_failed", "kept"]

@@ -34,6 +34,9 @@ def test_languages_of_held_out_texts(spark, odd_rows):
     odd = language.identify_languages(table(spark, odd_rows), models, ["doc_id", "text"]).collect()
     assert len(odd) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in odd)
     assert all((r["lang_pred"] == "und") == (not any(map(str.isalpha, r["text"] or ""))) for r in odd)
+    numerals = table(spark, [(1, "½ 10"), (2, "² ① Ⅷ"), (3, "½ ba")])
+    found = language.identify_languages(numerals, models, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True, True, False]
     nothing = language.learn_languages(table(spark, []))
     assert {r["lang_pred"] for r in language.identify_languages(table(spark, odd_rows), nothing, []).collect()} == {"und"}
 
