@@ -11,6 +11,9 @@ bucket, every set is first compared with one of them only.  What that joins need
 comparisons; only sets of a bucket that are still in different groups are compared then.
 Sets are compared in blocks of bounded size, which give back no more than one link between
 a set and each other group.
+
+Most bands belong to one set only.  A hash table of fixed size tells which do not, and only
+those are shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected
-from tablewright.llm.texts import map_texts, materialise, sized
+from tablewright.llm.texts import is_hit, map_texts, materialise, often_hit, sized
 from tablewright.operators.joins import frequency_split_join
 
 #: Values in a band, and bands; half of the bands have smallest values, half largest ones.
@@ -36,6 +39,8 @@ SHIFTS = np.array([xxhash.xxh64_intdigest(b"shift %d" % i) for i in range(ROWS *
 BLOCK = 4096
 #: Sets on either side of a block of comparisons.
 SHARE = 500
+#: The hash table that is sent to every task has 2 ** TABLE_BITS bits (16 MB).
+TABLE_BITS = 27
 
 
 def shingle_hashes(text: str, shingle: int) -> np.ndarray:
@@ -129,19 +134,19 @@ def links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         flat = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, members in groupby(flat, lambda r: r[0]):
             asked, others = [], []
-            for _, is_asked, node, root, hashes in members:
-                (asked if is_asked else others).append((node, root, np.frombuffer(hashes, np.uint64)))
+            for _, is_asked, node, root, n, hashes in members:
+                (asked if is_asked else others).append((node, root, n, np.frombuffer(hashes, np.uint64)))
             if not asked or not others:
                 continue
-            (nodes, roots, left), (others, groups, right) = zip(*asked), zip(*others)
-            sizes = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])
+            (nodes, roots, n, left), (others, groups, m, right) = zip(*asked), zip(*others)
+            sizes = np.array(n)[:, None] + np.array(m)
             common = overlaps(left, right)
             similar = (100 * common >= percent * (sizes - common)) & (np.array(roots)[:, None] != np.array(groups))
             links = {(nodes[i], groups[j]): others[j] for i, j in zip(*np.nonzero(similar))}
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links]), pa.array(list(links.values()))], ["a", "b"])
 
-    return rows.join(sets, "node").select("block", "asked", "node", "root", "hashes").repartition("block") \
+    return rows.join(sets, "node").select("block", "asked", "node", "root", "n", "hashes").repartition("block") \
         .sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
 
@@ -160,7 +165,19 @@ def _each_part(parts: Column) -> Column:
 def bucket_members(nodes: DataFrame) -> DataFrame:
     """``band``, ``node`` and ``n`` (its size) where sets share a band, with ``crowd`` (how
     many do) and ``pivot`` (the smallest of them)."""
-    index = nodes.select("node", "n", F.explode("bands").alias("band"))
+    places = nodes.select(F.explode("bands").alias("band")).select(
+        F.shiftrightunsigned("band", 64 - TABLE_BITS).alias("place"), F.lit(1).alias("n"))
+    shared = nodes.sparkSession.sparkContext.broadcast(often_hit(places, 2, TABLE_BITS))
+
+    def run(batches):
+        for batch in batches:
+            bands = batch.column(2).flatten()
+            found = is_hit(shared.value, bands.to_numpy().view(np.uint64) >> np.uint64(64 - TABLE_BITS))
+            owner = pa.array(np.repeat(np.arange(len(batch)), BANDS)[found])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner),
+                                              bands.filter(pa.array(found))], ["node", "n", "band"])
+
+    index = materialise(nodes.select("node", "n", "bands").mapInArrow(run, "node long, n long, band long"))
     shared = index.groupBy("band").agg(F.count("*").alias("crowd"), F.min(F.struct("node", "n")).alias("pivot")) \
         .filter("crowd > 1")
     return materialise(frequency_split_join(index, materialise(shared), ["band"], "crowd"))
@@ -222,8 +239,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = sized(wanted.select("first").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .join(firsts, F.col("id").eqNullSafe(F.col("first")), "left_semi")
-    sets = materialise(_sets(texts, [], "text", shingle, with_bands=False).join(wanted, "digest")
-                       .dropDuplicates(["node"]).select("node", "hashes"))
+    sets = materialise(_sets(texts, [], "text", shingle, with_bands=False).join(sized(wanted.select("digest", "node")), "digest")
+                       .dropDuplicates(["node"]).select("node", F.col("n_shingles").alias("n"), "hashes"))
 
     links = materialise(links_to_pivots(members, sets, percent))
     roots = connected(links)
