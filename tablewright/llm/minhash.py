@@ -39,6 +39,8 @@ SHIFTS = np.array([xxhash.xxh64_intdigest(b"shift %d" % i) for i in range(ROWS *
 BLOCK = 4096
 #: Sets on either side of a block of comparisons.
 SHARE = 500
+#: The sets of all candidates are sent to every task up to so many bytes, else shuffled.
+SENT_BYTES = 64 << 20
 #: The hash table that is sent to every task has 2 ** TABLE_BITS bits (16 MB).
 TABLE_BITS = 27
 
@@ -146,8 +148,11 @@ def links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links]), pa.array(list(links.values()))], ["a", "b"])
 
-    return rows.join(sets, "node").select("block", "asked", "node", "root", "n", "hashes").repartition("block") \
-        .sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+    size = sets.agg(F.sum(F.length("hashes") + 64)).first()[0] or 0
+    dealt = rows.repartition("block").join(F.broadcast(sets), "node") if size <= SENT_BYTES \
+        else rows.join(sets, "node").repartition("block")
+    return dealt.select("block", "asked", "node", "root", "n", "hashes").sortWithinPartitions("block") \
+        .mapInArrow(run, "a long, b long").distinct()
 
 
 def _parts(rows: Column) -> Column:

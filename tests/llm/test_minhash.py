@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tablewright.llm import minhash
 
@@ -37,7 +38,9 @@ def edited(seed, text, changes):
     return " ".join(words)
 
 
-def test_groups_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("shingle,sent", [(2, 64 << 20), (5, 0)])
+def test_groups_equal_all_pairs(spark, monkeypatch, shingle, sent):
+    monkeypatch.setattr(minhash, "SENT_BYTES", sent)
     monkeypatch.setattr(minhash, "SHARE", 3)  # so that crowded buckets are dealt to several tasks
     rng = random.Random(4)
     originals = [prose(s, n) for s, n in enumerate((12, 30, 60, 120, 200))]
@@ -45,9 +48,8 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     texts += ["a", "A", "a b", "a b c d e f", "a b c d e", "b a", "a a a a", "a a"]
     rng.shuffle(texts)
     rows = [(100 + i, t) for i, t in enumerate(texts)]
-    for shingle, percent in ((2, 80), (5, 80)):
-        found = {r[0]: tuple(r)[1:] for r in minhash.near_duplicates(table(spark, rows), shingle=shingle, percent=percent).collect()}
-        assert found == plain_groups(rows, shingle, percent)
+    found = {r[0]: tuple(r)[1:] for r in minhash.near_duplicates(table(spark, rows), shingle=shingle).collect()}
+    assert found == plain_groups(rows, shingle, 80)
 
 
 def test_odd_rows(spark, odd_rows):
