@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.session import materialise
 from tablewright.sources.tables import table_schema
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -69,17 +70,22 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType | str,
 QUOTE_HEADINGS = {"Date": "trade_date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
                   "Volume": "volume", "Adj Close": "adj_close"}
 
+#: Header lines that are sent to every task; those of more files are joined.
+SENT_HEADERS = 100_000
+
 
 def read_quote_files(spark: SparkSession, path: str, headings: Mapping[str, str] = QUOTE_HEADINGS) -> DataFrame:
     """Headed quote files of many instruments as one table with the price columns.
 
     Each file's own header line says where its columns stand, so their order may differ
-    from file to file; columns that a file lacks are NULL.  The symbol is that of a
+    from file to file; headings are matched without regard to case, and columns that a file
+    lacks are NULL.  Empty cells and the text ``null`` are missing values.  Files without
+    the heading of ``trade_date`` are an error that names them.  The symbol is that of a
     ``symbol=<text>`` folder, or else the file's name without its ending.
     """
-    date = next(h for h, column in headings.items() if column == "trade_date")
+    date = next(h for h, column in headings.items() if column == "trade_date").lower()
     # the widest header of all files; a comma within quotes only adds an empty column
-    width = spark.read.text(path).filter(F.col("value").contains(date)) \
+    width = spark.read.text(path).filter(F.lower("value").contains(date)) \
         .agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     cells = [f"_c{i}" for i in range(width)]
     # a declared type keeps symbols that look like numbers as they are
@@ -89,10 +95,19 @@ def read_quote_files(spark: SparkSession, path: str, headings: Mapping[str, str]
         F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"),
         F.when(F.col("_metadata.file_path").contains("/symbol="), F.col("symbol"))
          .otherwise(F.url_decode(name)).alias("symbol"))
-    is_header = F.array_contains("cells", date)
-    headers = lines.filter(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    headed = F.transform("cells", lambda cell: F.lower(F.trim(cell)))
+    is_header = F.coalesce(F.array_contains(headed, date), F.lit(False))
+    headers = materialise(lines.groupBy("file").agg(F.first(F.when(is_header, headed), ignorenulls=True).alias("header")))
+    unread = [r["file"] for r in headers.filter("header IS NULL").limit(10).collect()]
+    if unread:
+        raise ValueError(f"no heading {date!r} in {', '.join(sorted(unread))}")
+    if headers.count() <= SENT_HEADERS:  # else one large file's lines could meet in one task
+        headers = F.broadcast(headers)
     types = {f.name: f.dataType for f in table_schema("price_bars")}
-    found = lines.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
-    return found.select("symbol", *[
-        F.get("cells", F.array_position("header", heading).cast("int") - 1).cast(types[column]).alias(column)
-        for heading, column in headings.items()])
+
+    def cell(heading: str) -> Column:
+        found = F.get("cells", F.array_position("header", heading.lower()).cast("int") - 1)
+        return F.when(F.lower(F.trim(found)) != "null", found)
+
+    return lines.filter(~is_header).join(headers, "file").select("symbol", *[
+        cell(heading).cast(types[column]).alias(column) for heading, column in headings.items()])
