@@ -5,10 +5,10 @@ padded with NULL where the piece ends.  Only these longest windows are counted.
 shorter phrases are their prefixes, so a ROLLUP over the counted windows gives their
 frequencies, and at its shortest level the number of words.
 
-Most windows are of no use, as a phrase is never more frequent than the pairs of words in
-it.  So a first pass counts words and pairs in a table of hashes of fixed size, and windows
-are padded from where they cannot be part of a frequent phrase.  Words that share a hash
-with others are only counted in vain; the results are exact.
+Most windows are of no use, as most runs of words are rare.  So a first pass counts all
+runs in a table of hashes of fixed size, and windows are padded from where they cannot be a
+frequent phrase.  Runs that share a hash with others are only counted in vain; the results
+are exact.
 
 A phrase is scored by how much more often it occurs than its parts: for each place to cut
 it in two, the square of its frequency over the product of the parts' frequencies; the
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import is_hit, materialise, often_hit
+from tablewright.llm.texts import is_hit, materialise, often_packed, pack_hits
 from tablewright.operators.ordering import top_k_per_group
 
 #: Characters that no phrase extends across become line ends, and A-Z lower-case.
@@ -58,26 +58,26 @@ def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.
                 yield lang, np.concatenate(found), list(number)
 
 
-def hash_places(lang: str, ids: np.ndarray, words: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each word, and of each word with the one after it, in a hash table."""
+def run_places(lang: str, ids: np.ndarray, words: list[bytes], longest: int,
+               bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1 to ``longest`` words: their places in a hash table, and which runs lie in one piece."""
     seed = xxhash.xxh32_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    here = hashes[ids]
-    pairs = (here[:-1] * np.uint64(0x9E3779B97F4A7C15) + here[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes >> np.uint64(64 - bits), pairs >> np.uint64(64 - bits)
+    here = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[ids]
+    run, whole = here, ids > 0
+    for length in range(1, longest + 1):
+        if length > 1:
+            run = (run[:-1] * np.uint64(0x9E3779B97F4A7C15) + here[length - 1:]) * np.uint64(0xD6E8FEB86659FD93)
+            whole = whole[:-1] & (ids[length - 1:] > 0)
+        yield run >> np.uint64(64 - bits), whole
 
 
-def frequent_places(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """The places of the hash table that words and pairs hit ``least`` times."""
+def frequent_places(texts: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
+    """The places of the hash table that runs of up to ``longest`` words hit ``least`` times."""
     def run(batches):
-        for lang, ids, words in numbered_words(batches):
-            single, pairs = hash_places(lang, ids, words, bits)
-            used = np.bincount(ids, minlength=len(words))[1:]
-            place, n = np.unique(pairs[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([single[1:], place]).astype(np.int64)),
-                                              pa.array(np.concatenate([used, n]))], ["place", "n"])
+        return pack_hits((places[whole] for lang, ids, words in numbered_words(batches)
+                          for places, whole in run_places(lang, ids, words, longest, bits)), least)
 
-    return often_hit(texts.mapInArrow(run, "place long, n long"), least, bits)
+    return often_packed(texts.mapInArrow(run, "block int, places binary, hits binary"), least, bits)
 
 
 def word_windows(texts: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
@@ -85,23 +85,24 @@ def word_windows(texts: DataFrame, longest: int, least: int, bits: int) -> DataF
 
     A word that occurs fewer than ``least`` times may have a window without any word.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least, bits))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, longest, least, bits))
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches):
         for lang, ids, words in numbered_words(batches):
-            single, pairs = hash_places(lang, ids, words, bits)
-            goes_on = np.append((ids[:-1] > 0) & (ids[1:] > 0) & is_hit(shared.value, pairs), np.zeros(longest, bool))
+            # a run is frequent only if the two runs within it are
+            often = [np.ones(len(ids) + 1, bool)]
+            for places, whole in run_places(lang, ids, words, longest, bits):
+                often.append(whole & is_hit(shared.value, places) & often[-1][:-1] & often[-1][1:])
             starts = np.flatnonzero(ids)
-            reached = is_hit(shared.value, single)[ids[starts]]
             windows = np.zeros((len(starts), 0), np.int64)
             group = np.zeros(len(starts), np.int64)
             for i in range(longest):
+                reached = np.append(often[i + 1], np.zeros(i, bool))[starts]
                 after = np.where(reached, ids[np.minimum(starts + i, len(ids) - 1)], 0)
                 # equal windows have equal group numbers, and one of them stands for all
                 _, first, group = np.unique(group * len(words) + after, return_index=True, return_inverse=True)
                 windows = np.column_stack([windows, after])
-                reached &= goes_on[starts + i]
             names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(first), pa.string()), *[names.take(pa.array(c)) for c in windows[first].T],

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tablewright.session import materialise
 
 #: Words are runs of characters other than the six ASCII white-space characters.
 SPACE = "[ \\t-\\r]+"
+#: Large hash tables are counted in blocks of 2 ** BLOCK_BITS places, from so many hits at a time.
+BLOCK_BITS, HITS_AT_ONCE = 14, 1 << 22
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: Sequence[str], fields: str,
@@ -76,3 +79,56 @@ def often_hit(hits: DataFrame, least: int, bits: int) -> np.ndarray:
 def is_hit(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each of some unsigned ``places`` is marked in a table of ``often_hit``."""
     return table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def pack_hits(found: Iterable[np.ndarray], least: int) -> Iterator[pa.RecordBatch]:
+    """``block``, ``places`` and ``hits``: unsigned places of a hash table, packed for ``often_packed``.
+
+    A place takes few bytes, as counts stop at ``least``.
+    """
+    def pack(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        places, hits = np.unique(np.concatenate(waiting), return_counts=True)
+        blocks, starts = np.unique(places >> BLOCK_BITS, return_index=True)
+        ends = np.append(starts, len(places))
+
+        def cut(values: np.ndarray) -> pa.Array:
+            offsets = (ends * values.itemsize).astype(np.int32)
+            return pa.BinaryArray.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+        inside = (places & ((1 << BLOCK_BITS) - 1)).astype("<u2")
+        hits = np.minimum(hits, least).astype(np.min_scalar_type(2 * least))
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), cut(inside), cut(hits)],
+                                          ["block", "places", "hits"])
+
+    waiting, size = [], 0
+    for places in found:
+        waiting.append(places.astype(np.uint32))
+        size += len(places)
+        if size >= HITS_AT_ONCE:
+            yield pack(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pack(waiting)
+
+
+def often_packed(packed: DataFrame, least: int, bits: int) -> np.ndarray:
+    """The table of ``often_hit``, from hits packed by ``pack_hits`` with the same ``least``.
+
+    A task adds up its blocks as they come in, so it holds a byte or two for each place.
+    """
+    kind = np.min_scalar_type(2 * least)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = defaultdict(lambda: np.zeros(1 << BLOCK_BITS, kind))
+        for batch in batches:
+            for block, places, hits in zip(*(c.to_pylist() for c in batch.columns)):
+                table, at = tables[block], np.frombuffer(places, "<u2")
+                table[at] = np.minimum(table[at] + np.frombuffer(hits, kind), least)
+        often = [np.packbits(table >= least, bitorder="little").tobytes() for table in tables.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(tables), pa.int32()), pa.array(often, pa.binary())], ["block", "often"])
+
+    found = packed.repartition("block").mapInArrow(add, "block int, often binary").toArrow()
+    table = np.zeros((max(1 << bits >> BLOCK_BITS, 1), 1 << BLOCK_BITS >> 3), np.uint8)
+    for block, often in zip(*(c.to_pylist() for c in found.columns)):
+        table[block] = np.frombuffer(often, np.uint8)
+    return table.ravel()
