@@ -1,18 +1,21 @@
 """Scoring texts with a class-based bigram language model.
 
-Exchange clustering puts the most frequent words into classes so that the classes of
-neighbouring words predict each other well.  The probability of a word is that of its
-class after the previous word's class, times that of the word within its class.  All
-other words, those never seen in training included, form one more class of their own.
-
-Counts cover the whole training text.  Only the counts that every task needs (up
-to ``shared_words`` of the most frequent words) are sent to the tasks; the counts of all other
-words are joined to the texts that use them.
+Exchange clustering puts words into classes so that the classes of neighbouring words
+predict each other well.  It starts with a core of the most frequent words, moved one after
+the other.  Then sweeps over the corpus count the classes around every other word, and all
+words move at once to the class that these neighbours fit best.  The probability of a word
+is that of its class after the previous word's class, times that of the word within its
+class.  Words seen fewer than LEAST_SEEN times, or never, form one more class of their own.
+
+Counts cover the whole training text, and the table of words and classes grows with it.
+Only the ``shared_words`` most frequent words are sent to the tasks; all others are joined
+to the texts that use them, and count as words without a class for the word after them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
 from math import inf, log10
 
 import numpy as np
@@ -26,6 +29,8 @@ from tablewright.llm.texts import map_texts, materialise
 SMOOTHING = 0.1
 #: The class before a text and of its end; words outside the clustering are in OTHER.
 EDGE, OTHER = 0, 1
+#: Occurrences that a word needs for a class.
+LEAST_SEEN = 3
 
 
 def words_in(text: str | None) -> list[str]:
@@ -67,7 +72,7 @@ def most_used(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def count_neighbours(docs: DataFrame, text_col: str, words: list[str]) -> np.ndarray:
-    """How often each clustered word follows each other one, as a square table.
+    """How often each core word follows each other one, as a square table.
 
     Row and column EDGE stand for the ends of texts, OTHER for all other words.
     """
@@ -144,15 +149,71 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
     return member
 
 
-def class_transitions(pairs: np.ndarray, member: np.ndarray) -> np.ndarray:
-    """log10 probability of each class (column) after each class (row), smoothed."""
-    onehot = np.eye(member.max() + 1)[member]
-    between = onehot.T @ pairs @ onehot + SMOOTHING
-    return np.log10(between / between.sum(1, keepdims=True))
+def count_contexts(docs: DataFrame, text_col: str, class_of: dict[str, int], total: int, every_word: bool) -> DataFrame:
+    """``word``, ``slot`` and ``n``: how often each class stands before or after a word.
+
+    Slots from ``total`` on are for the word after it.  The NULL word is the end of a text.
+    Without ``every_word``, only the words in ``class_of`` are counted.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(class_of)
+
+    def run(batches):
+        for batch in batches:
+            number = defaultdict(count(1).__next__, {None: 0})
+            found = [np.array([0])]
+            for text in batch.column(0).to_pylist():
+                found += [np.array([number[w] for w in words_in(text)], np.int64), found[0]]
+            ids, words = np.concatenate(found), list(number)
+            classes = np.array([EDGE, *(shared.value.get(w, OTHER) for w in words[1:])])[ids]
+            counted = np.array([True, *(every_word or w in shared.value for w in words[1:])])
+            slots = np.concatenate([ids[1:] * 2 * total + classes[:-1], (ids[:-1] * 2 * total + total + classes[1:])[ids[:-1] > 0]])
+            slots, n = np.unique(slots[counted[slots // (2 * total)]], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()).take(pa.array(slots // (2 * total))),
+                 pa.array((slots % (2 * total)).astype(np.int32)), pa.array(n)], ["word", "slot", "n"])
+
+    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word string, slot int, n long")
+
+
+def move_words(contexts: DataFrame, between: np.ndarray) -> DataFrame:
+    """Every word's best class, given the classes around it and a table of class bigrams.
+
+    Returns ``word``, ``class`` and ``seen``.  Rows with ``before`` are no words: they add up
+    to how often (``seen``) the classes follow the class ``before``.
+    """
+    total = len(between)
+    # a move changes the likelihood by the bigrams of the class and by both of its totals
+    fit = np.log(np.concatenate([between, between.T]) + SMOOTHING)
+    fit[:total] -= np.log(between.sum(0) + SMOOTHING)
+    fit[total:] -= np.log(between.sum(1) + SMOOTHING)
+
+    def run(batches):
+        for batch in batches:
+            words, around = batch.columns
+            table = np.zeros((len(batch), 2 * total))
+            entries = around.flatten()
+            table[np.repeat(np.arange(len(batch)), around.value_lengths()), entries.field(0)] = entries.field(1)
+            seen = table[:, :total].sum(1)
+            best = np.full(len(batch), OTHER)
+            if total > 2:
+                best = np.where(seen < LEAST_SEEN, OTHER, 2 + (table @ fit[:, 2:]).argmax(1))
+            best[words.is_null().to_numpy(zero_copy_only=False)] = EDGE
+            steps = table[:, :total].T @ np.eye(total)[best]
+            before, after = np.nonzero(steps)
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([words, pa.nulls(len(before), pa.string())]), pa.array(np.append(best, after).astype(np.int32)),
+                 pa.array(np.append(seen, steps[before, after]).astype(np.int64)),
+                 pa.concat_arrays([pa.nulls(len(batch), pa.int32()), pa.array(before.astype(np.int32))])],
+                ["word", "class", "seen", "before"])
+
+    # dealt by word once, so that neither sum needs another shuffle
+    return contexts.repartition("word").groupBy("word", "slot").agg(F.sum("n").alias("n")) \
+        .groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("around")) \
+        .mapInArrow(run, "word string, class int, seen long, before int")
 
 
 def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col: str = "text",
-                clustered_words: int = 800, classes: int = 40, shared_words: int = 200_000) -> DataFrame:
+                core_words: int = 800, classes: int = 40, shared_words: int = 200_000) -> DataFrame:
     """log10 probabilities of all texts, learned from the rows where ``training`` holds.
 
     Returns ``id_cols`` and, for every row: ``n_tokens`` (words and one end),
@@ -164,45 +225,67 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
     """
     counts = materialise(count_words(docs, text_col, training))
     words, vocabulary = counts.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
-    texts = docs.filter(training).count()
+    learned = docs.filter(training)
+    texts = learned.count()
     everything = (words or 0) + texts
     types = vocabulary + (texts > 0)
 
-    known = {r["word"]: r["seen"] for r in most_used(counts, shared_words).collect()}
-    chosen = sorted((w for w, n in known.items() if n), key=lambda w: (-known[w], w))[:clustered_words]
-    pairs = count_neighbours(docs.filter(training), text_col, chosen)
-    member = exchange_classes(pairs, min(classes, max(len(chosen), 1)))
-    in_class = np.bincount(member[2:], [known[w] for w in chosen], member.max() + 1)
-    others, other_types = everything - texts - in_class.sum(), types - (texts > 0) - len(chosen)
+    frequent = most_used(counts, shared_words).select("word", "seen")
+    known = {r["word"]: r["seen"] for r in frequent.collect()}
+    core = sorted((w for w, n in known.items() if n), key=lambda w: (-known[w], w))[:core_words]
+    pairs = count_neighbours(learned, text_col, core)
+    member = exchange_classes(pairs, min(classes, max(len(core), 1)))
+    total = int(member.max()) + 1
+    onehot = np.eye(total)[member]
+    between = onehot.T @ pairs @ onehot
 
-    # log10 of a count's share: overall, and among the words outside the clustering
+    # first the frequent words move, then all words, by the new classes of the frequent ones
+    context = {w: OTHER for w in known} | {w: int(c) for w, c in zip(core, member[2:])}
+    moved = move_words(count_contexts(learned, text_col, context, total, every_word=False), between)
+    context |= {r["word"]: r["class"] for r in moved.filter("word IS NOT NULL").select("word", "class").collect()}
+    model = materialise(move_words(count_contexts(learned, text_col, context, total, every_word=True), between))
+    member_of = {r["word"]: r["class"] for r in model.filter("word IS NOT NULL").join(
+        F.broadcast(frequent.select("word")), "word", "left_semi").select("word", "class").collect()}
+
+    # log10 of each class after each class, and of a count's share among all and within OTHER
+    follows = np.zeros((total, total))
+    for r in model.filter("before IS NOT NULL").groupBy("before", "class").agg(F.sum("seen").alias("n")).collect():
+        follows[r["before"], r["class"]] = r["n"]
+    in_class = follows.sum(0)
+    steps = np.log10((follows + SMOOTHING) / (follows + SMOOTHING).sum(1, keepdims=True))
+    other_types = model.filter(f"word IS NOT NULL AND class = {OTHER}").count()
     base_total = log10(everything + SMOOTHING * (types + 1))
-    other_total = log10(others + SMOOTHING * (other_types + 1))
-    class_of = {w: int(c) for w, c in zip(chosen, member[2:])}
-    shared = docs.sparkSession.sparkContext.broadcast((
-        {w: (class_of.get(w, OTHER), n > 0, log10(n + SMOOTHING) - base_total,
-             log10(n / in_class[class_of[w]]) if w in class_of else log10(n + SMOOTHING) - other_total)
-         for w, n in known.items()}, class_transitions(pairs, member)))
+    other_total = log10(in_class[OTHER] + SMOOTHING * (other_types + 1))
+
+    def entry(word, n):
+        kind = member_of.get(word, OTHER)
+        return (context[word], kind, n > 0, log10(n + SMOOTHING) - base_total,
+                log10(n + SMOOTHING) - other_total if kind == OTHER else log10(n / in_class[kind]))
+
+    shared = docs.sparkSession.sparkContext.broadcast(({w: entry(w, n) for w, n in known.items()}, steps))
     end_score = log10(texts + SMOOTHING) - base_total
 
     def make():
-        table, transitions = shared.value
+        table, steps = shared.value
 
         def say(text):
-            found, missing = [], []
+            before, found, missing = EDGE, [], []
             for word in words_in(text):
-                entry = table.get(word)
-                if entry is None:
-                    missing.append(word)
-                    entry = OTHER, False, 0.0, 0.0
-                found.append(entry)
-            path = np.array([EDGE, *(e[0] for e in found), EDGE])
-            return (len(found) + 1, sum(e[1] for e in found) + (texts > 0),
-                    sum(e[2] for e in found) + end_score,
-                    sum(e[3] for e in found) + float(transitions[path[:-1], path[1:]].sum()), missing)
+                known = table.get(word)
+                if known is None:
+                    missing.append((word, before))
+                    before = OTHER
+                else:
+                    found.append((before, *known[1:]))
+                    before = known[0]
+            path = np.array([(e[0], e[1]) for e in found] + [(before, EDGE)])
+            return (len(found) + len(missing) + 1, sum(e[2] for e in found) + (texts > 0),
+                    sum(e[3] for e in found) + end_score,
+                    sum(e[4] for e in found) + float(steps[path[:, 0], path[:, 1]].sum()), missing)
 
         def run(texts):
-            kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(),
+                     pa.list_(pa.struct([("word", pa.string()), ("before", pa.int32())])))
             return [pa.array(list(column), kind)
                     for column, kind in zip(zip(*map(say, texts)), kinds)]
         return run
@@ -210,17 +293,23 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
     # one number per row keeps repeated rows apart; it is fixed by the checkpoint
     partial = materialise(map_texts(
         docs, text_col, id_cols, "n_tokens long, n_known long, base_score double, score double, "
-        "missing array<string>", make).withColumn("row", F.monotonically_increasing_id()))
+        "missing array<struct<word:string,before:int>>", make).withColumn("row", F.monotonically_increasing_id()))
+    step_table = docs.sparkSession.createDataFrame(
+        [(i, j, float(steps[i, j]), float(in_class[j])) for i in range(total) for j in range(total)],
+        "before int, class int, step double, size double")
     share = F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING)
-    rest = partial.select("row", F.explode("missing").alias("word")) \
-        .join(counts.select("word", "seen"), "word", "left").groupBy("row").agg(
+    within = F.when(F.col("class") == OTHER, share - other_total).otherwise(F.log10(F.col("seen") / F.col("size")))
+    rest = partial.select("row", F.inline("missing")) \
+        .join(model.filter("word IS NOT NULL").select("word", "seen", "class"), "word", "left") \
+        .withColumn("class", F.coalesce("class", F.lit(OTHER))) \
+        .join(F.broadcast(step_table), ["before", "class"]).groupBy("row").agg(
             F.count_if(F.col("seen") > 0).alias("more_known"),
-            F.sum(share - base_total).alias("more_base"), F.sum(share - other_total).alias("more_score"))
+            F.sum(share - base_total).alias("more_base"), F.sum(F.col("step") + within).alias("more_score"))
 
-    def total(column: str, more: str) -> Column:
+    def added(column: str, more: str) -> Column:
         return (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
 
     return partial.join(rest, "row", "left").select(
-        *id_cols, "n_tokens", total("n_known", "more_known"),
+        *id_cols, "n_tokens", added("n_known", "more_known"),
         F.lit(everything).cast("long").alias("train_tokens"),
-        total("base_score", "more_base"), total("score", "more_score"))
+        added("base_score", "more_base"), added("score", "more_score"))

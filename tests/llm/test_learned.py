@@ -62,7 +62,7 @@ def test_toxicity_of_held_out_texts(spark, odd_rows):
 def test_language_model_counts(spark, odd_rows, shared_words):
     rows = odd_rows + [(30 + i, prose(i % 7, 30)) for i in range(20)]
     trains = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True))
-    found = class_lm.score_texts(table(spark, rows), ["doc_id", "text"], trains, clustered_words=20, classes=4,
+    found = class_lm.score_texts(table(spark, rows), ["doc_id", "text"], trains, core_words=20, classes=4,
                                  shared_words=shared_words).collect()
     words = {t: (t or "").encode().lower().split() + [None] for _, t, *_ in rows}
     counts = Counter(w for i, t, *_ in rows if i is None or i % 4 for w in words[t])
@@ -87,6 +87,18 @@ def test_class_model_is_a_distribution_and_beats_unigrams(spark):
     assert sum(10 ** r["score"] for r in scored if r["doc_id"] >= 1000) < 1
 
 
+def test_rare_words_have_classes_too(spark):
+    """The core has 4 words; all others find their class by their neighbours, sent to tasks or not."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'ab'[i % 2]}{int(rng.integers(40) ** 2 / 40)}" for i in range(30)) for _ in range(200)]
+    docs = table(spark, list(enumerate(texts)))
+    for shared_words in (200_000, 25):
+        scored = class_lm.score_texts(docs, ["doc_id"], F.col("doc_id") < 150, core_words=4, classes=2,
+                                      shared_words=shared_words).filter("doc_id >= 150").collect()
+        gain = sum(r["score"] - r["base_score"] for r in scored) / sum(r["n_tokens"] for r in scored)
+        assert gain > (0.25 if shared_words > 25 else 0.1)  # log10(2) = 0.3 where every class is right
+
+
 def test_empty_corpus(spark):
     assert class_lm.score_texts(table(spark, []), ["doc_id"], F.lit(True)).count() == 0
     scored = class_lm.score_texts(table(spark, [(1, "a b")]), ["doc_id"], F.lit(False)).first()
