@@ -262,26 +262,23 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
         return (context[word], kind, n > 0, log10(n + SMOOTHING) - base_total,
                 log10(n + SMOOTHING) - other_total if kind == OTHER else log10(n / in_class[kind]))
 
-    shared = docs.sparkSession.sparkContext.broadcast(({w: entry(w, n) for w, n in known.items()}, steps))
+    # number 0 stands for all words that are not sent
+    facts = np.array([(OTHER, OTHER, 0, 0, 0), *(entry(w, n) for w, n in known.items())], float).T
+    shared = docs.sparkSession.sparkContext.broadcast(({w: i + 1 for i, w in enumerate(known)}, facts, steps))
     end_score = log10(texts + SMOOTHING) - base_total
 
     def make():
-        table, steps = shared.value
+        number, (contexts, members, seen, base, within), steps = shared.value
+        contexts, members = contexts.astype(int), members.astype(int)
 
         def say(text):
-            before, found, missing = EDGE, [], []
-            for word in words_in(text):
-                known = table.get(word)
-                if known is None:
-                    missing.append((word, before))
-                    before = OTHER
-                else:
-                    found.append((before, *known[1:]))
-                    before = known[0]
-            path = np.array([(e[0], e[1]) for e in found] + [(before, EDGE)])
-            return (len(found) + len(missing) + 1, sum(e[2] for e in found) + (texts > 0),
-                    sum(e[3] for e in found) + end_score,
-                    sum(e[4] for e in found) + float(steps[path[:, 0], path[:, 1]].sum()), missing)
+            words = words_in(text)
+            ids = np.array([number.get(w, 0) for w in words], int)
+            before, after = np.append(EDGE, contexts[ids]), np.append(members[ids], EDGE)
+            sent = np.append(ids > 0, True)
+            return (len(words) + 1, int(seen[ids].sum()) + (texts > 0), float(base[ids].sum()) + end_score,
+                    float(within[ids].sum() + steps[before, after][sent].sum()),
+                    [(words[i], int(before[i])) for i in np.flatnonzero(~sent)])
 
         def run(texts):
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(),
