@@ -6,8 +6,9 @@ shorter phrases are their prefixes, so a ROLLUP over the counted windows gives t
 frequencies, and at its shortest level the number of words.
 
 Most windows are of no use, as most runs of words are rare.  So a first pass counts all
-runs in a table of hashes of fixed size, and windows are padded from where they cannot be a
-frequent phrase.  Runs that share a hash with others are only counted in vain; the results
+runs by their hashes, in many more places than there are frequent runs, and marks the
+frequent ones in a table of fixed size.  Windows are padded from where they cannot be a
+frequent phrase.  Runs that share a mark with others are only counted in vain; the results
 are exact.
 
 A phrase is scored by how much more often it occurs than its parts: for each place to cut
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import is_hit, materialise, often_packed, pack_hits
+from tablewright.llm.texts import FINER_BITS, is_hit, materialise, often_packed, pack_hits
 from tablewright.operators.ordering import top_k_per_group
 
 #: Characters that no phrase extends across become line ends, and A-Z lower-case.
@@ -72,10 +73,10 @@ def run_places(lang: str, ids: np.ndarray, words: list[bytes], longest: int,
 
 
 def frequent_places(texts: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
-    """The places of the hash table that runs of up to ``longest`` words hit ``least`` times."""
+    """The places of the hash table with runs of up to ``longest`` words that occur ``least`` times."""
     def run(batches):
         return pack_hits((places[whole] for lang, ids, words in numbered_words(batches)
-                          for places, whole in run_places(lang, ids, words, longest, bits)), least)
+                          for places, whole in run_places(lang, ids, words, longest, bits + FINER_BITS)), least)
 
     return often_packed(texts.mapInArrow(run, "block int, places binary, hits binary"), least, bits)
 
@@ -139,7 +140,7 @@ def _inner_phrases(words: Column) -> Column:
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3,
-                 least: int = 10, inside_percent: int = 50, top: int = 2000, hash_bits: int = 27) -> DataFrame:
+                 least: int = 10, inside_percent: int = 50, top: int = 2000, hash_bits: int = 28) -> DataFrame:
     """The ``top`` best phrases of 2 to ``longest`` words of each language.
 
     Returns ``lang``, ``rank`` (from 1), ``phrase`` (its words, joined by spaces), ``a``
@@ -152,7 +153,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     Only A-Z are lower-cased.  A NULL language is ``und``; NULL and empty texts have no
     words; repeated rows count as often as they occur.  The table that is sent to every task
-    has 2 ** ``hash_bits`` bits (16 MB); a larger one spares more windows of large corpora.
+    has 2 ** ``hash_bits`` bits (32 MB, which is the most); a smaller one spares fewer windows.
     """
     counts = materialise(phrase_counts(docs, text_col, lang_col, longest, least, hash_bits))
     known = counts.select("lang", F.array_join("words", " ").alias("phrase"), "n")

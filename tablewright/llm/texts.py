@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,9 @@ from tablewright.session import materialise
 #: Words are runs of characters other than the six ASCII white-space characters.
 SPACE = "[ \\t-\\r]+"
 #: Large hash tables are counted in blocks of 2 ** BLOCK_BITS places, from so many hits at a time.
-BLOCK_BITS, HITS_AT_ONCE = 14, 1 << 22
+BLOCK_BITS, HITS_AT_ONCE = 16, 1 << 23
+#: Each place of such a table is counted as 2 ** FINER_BITS places: few rare hits add up to a frequent one.
+FINER_BITS = 4
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: Sequence[str], fields: str,
@@ -82,7 +84,7 @@ def is_hit(table: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def pack_hits(found: Iterable[np.ndarray], least: int) -> Iterator[pa.RecordBatch]:
-    """``block``, ``places`` and ``hits``: unsigned places of a hash table, packed for ``often_packed``.
+    """``block``, ``places`` and ``hits``: unsigned places below 2 ** 32, packed for ``often_packed``.
 
     A place takes few bytes, as counts stop at ``least``.
     """
@@ -114,21 +116,26 @@ def pack_hits(found: Iterable[np.ndarray], least: int) -> Iterator[pa.RecordBatc
 def often_packed(packed: DataFrame, least: int, bits: int) -> np.ndarray:
     """The table of ``often_hit``, from hits packed by ``pack_hits`` with the same ``least``.
 
-    A task adds up its blocks as they come in, so it holds a byte or two for each place.
+    The hits are places below 2 ** (``bits`` + FINER_BITS).  A place of the table is marked if
+    any of the finer places in it is hit ``least`` times.  A task counts one block at a time.
     """
     kind = np.min_scalar_type(2 * least)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = defaultdict(lambda: np.zeros(1 << BLOCK_BITS, kind))
-        for batch in batches:
-            for block, places, hits in zip(*(c.to_pylist() for c in batch.columns)):
-                table, at = tables[block], np.frombuffer(places, "<u2")
-                table[at] = np.minimum(table[at] + np.frombuffer(hits, kind), least)
-        often = [np.packbits(table >= least, bitorder="little").tobytes() for table in tables.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(tables), pa.int32()), pa.array(often, pa.binary())], ["block", "often"])
-
-    found = packed.repartition("block").mapInArrow(add, "block int, often binary").toArrow()
-    table = np.zeros((max(1 << bits >> BLOCK_BITS, 1), 1 << BLOCK_BITS >> 3), np.uint8)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        blocks, marks = [], []
+        for block, found in groupby(rows, lambda row: row[0]):
+            _, places, hits = zip(*found)
+            counts = np.bincount(np.frombuffer(b"".join(places), "<u2"), np.frombuffer(b"".join(hits), kind))
+            often = np.zeros(1 << BLOCK_BITS - FINER_BITS, bool)
+            often[np.flatnonzero(counts >= least) >> FINER_BITS] = True
+            if often.any():
+                blocks.append(block)
+                marks.append(np.packbits(often, bitorder="little").tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(marks, pa.binary())], ["block", "often"])
+
+    found = packed.repartition("block").sortWithinPartitions("block").mapInArrow(add, "block int, often binary").toArrow()
+    table = np.zeros((max(1 << bits + FINER_BITS >> BLOCK_BITS, 1), 1 << BLOCK_BITS - FINER_BITS >> 3), np.uint8)
     for block, often in zip(*(c.to_pylist() for c in found.columns)):
         table[block] = np.frombuffer(often, np.uint8)
     return table.ravel()

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from tablewright.llm.collocations import mine_phrases
+import numpy as np
+
+from tablewright.llm.collocations import frequent_places, mine_phrases
 
 from .conftest import table
 
@@ -50,6 +52,14 @@ def test_phrases(spark, odd_rows):
     assert mine_phrases(table(spark, [])).count() == 0
 
 
+def test_many_rare_runs_are_not_taken_for_frequent_ones(spark):
+    """15,000 different runs in a table of 1,024 places, with one phrase that recurs."""
+    rare = " ".join(f"w{i}" for i in range(5000))
+    for text, marked in ((rare, 0), (rare + ". ba ne" * 10, 3)):
+        places = frequent_places(spark.createDataFrame([(text, "xx")], "text string, language string"), 3, 10, 10)
+        assert np.unpackbits(places).sum() == marked
+
+
 def test_counts_beyond_64_bits(spark, monkeypatch):
     """The products of large counts; the count table stands in for a corpus of that size."""
     from tablewright.llm import collocations
