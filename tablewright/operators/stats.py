@@ -30,6 +30,8 @@ from tablewright.operators.joins import frequency_split_join
 from tablewright.session import ensure_checkpoint_dir, materialise
 
 _POSITION_BITS = 33
+#: Feature values that one task joins with their ranks.
+VALUES_PER_TASK = 1_000_000
 
 
 # ------------------------------------------------------------------ Pearson
@@ -105,22 +107,32 @@ def average_ranks(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFr
 
     Returns ``id_col`` plus one rank column per feature, named like the feature.
     Rows with NULL features must already be removed; ``id_col`` must be unique.
+    The number of tasks grows with the rows, so that the memory of each does not.
     """
+    df = materialise(df)
+    session = df.sparkSession
+    needed = math.ceil(df.count() * len(features) / VALUES_PER_TASK)
+    # few values are left to Spark, which would join many in too few tasks
+    tasks = None if needed <= session.sparkContext.defaultParallelism \
+        else max(needed, int(session.conf.get("spark.sql.shuffle.partitions")))
     stacked = df.select(id_col, F.inline(F.array(*[
         F.struct(F.lit(k).alias("_f"), F.col(f).cast("double").alias("_v"))
         for k, f in enumerate(features)])))
     counts = stacked.groupBy("_f", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    before = global_prefix_sum(counts, [F.col("_f"), F.col("_v")], "_n", "_before")
+    before = materialise(global_prefix_sum(counts, [F.col("_f"), F.col("_v")], "_n", "_before"))
     # subtract the rows of earlier features to rank within the feature; the start
     # table has one row per feature, so broadcasting it is bounded
     starts = before.groupBy("_f").agg(F.min("_before").alias("_start"))
+    # floating-point keys would be shuffled once more by the join; -0.0 equals 0.0
+    value = (F.col("_v") + F.lit(0.0)).cast("string").alias("_v")
     ranks = before.join(F.broadcast(starts), "_f").select(
-        "_f", "_v", "_n",
+        "_f", value, "_n",
         (F.col("_before") - F.col("_start") + (F.col("_n") + 1) / 2.0).alias("_rank"))
     # a tied value (a 0/1 feature) may hold half of all rows: frequent values
     # are broadcast, the rest shuffle-joined
-    ranked = frequency_split_join(stacked, ranks, ["_f", "_v"], "_n")
-    return ranked.groupBy(id_col).agg(*[
+    ranked = frequency_split_join(stacked.select(id_col, "_f", value), ranks, ["_f", "_v"], "_n", tasks=tasks)
+    dealt = ranked.repartition(tasks, id_col) if tasks else ranked.repartition(id_col)
+    return dealt.groupBy(id_col).agg(*[
         F.max(F.when(F.col("_f") == k, F.col("_rank"))).alias(f)
         for k, f in enumerate(features)])
 

@@ -25,3 +25,16 @@ def test_split_join_drops_keys_missing_from_lookup(spark):
     big = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, key string")
     lookup = spark.createDataFrame([("a", 1)], "key string, n long")
     assert [r["id"] for r in frequency_split_join(big, lookup, ["key"], "n").collect()] == [1]
+
+
+def test_rows_of_a_frequent_key_are_spread_over_the_tasks(spark):
+    big = spark.range(4000).selectExpr("id", "if(id % 4 > 0, -1, id) AS k")
+    lookup = big.groupBy("k").count()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = frequency_split_join(big, lookup, ["k"], "count", fraction=0.1, tasks=400)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(sizes) == 4000 and max(sizes) < 100

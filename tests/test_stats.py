@@ -40,6 +40,15 @@ def test_spearman_matrix_exact_and_monotone_invariant(spark):
         assert (v is None and m2[k] is None) or abs(v - m2[k]) < 1e-12
 
 
+def test_ranking_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(stats, "VALUES_PER_TASK", 50)
+    df = spark.range(1000).selectExpr("id", "id % 2 AS a", "id * 7 % 1000 AS b")
+    ranks = stats.average_ranks(df, "id", ["a", "b"])
+    assert ranks.count() == 1000
+    per_task = ranks.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+    assert per_task < 60
+
+
 def test_spearman_ties_across_many_partitions(spark):
     rnd = random.Random(7)
     rows = [(i, float(rnd.randint(0, 3)), float(rnd.random())) for i in range(400)]
