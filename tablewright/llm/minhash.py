@@ -40,7 +40,7 @@ BLOCK = 4096
 #: Sets on either side of a block of comparisons.
 SHARE = 500
 #: The sets of all candidates are sent to every task up to so many bytes, else shuffled.
-SENT_BYTES = 64 << 20
+SENT_BYTES = 16 << 20
 #: The hash table that is sent to every task has 2 ** TABLE_BITS bits (16 MB).
 TABLE_BITS = 27
 
@@ -206,19 +206,21 @@ def links_to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 def links_across_groups(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links within buckets between sets that belong to different groups so far.
 
-    ``roots`` has the ``root`` of every grouped ``node``.  In each bucket, the sets outside
-    its largest group are compared with all others.
+    ``roots`` has the ``root`` of every grouped ``node``.  Buckets with the same pivot have
+    much the same members and are taken as one.  In each, the sets outside its largest group
+    are compared with all others.
     """
-    placed = materialise(members.filter("crowd > 2").select("band", "node").join(roots, "node", "left")
+    placed = materialise(members.filter("crowd > 2").select(F.col("pivot.node").alias("pivot"), "node")
+                         .distinct().join(roots, "node", "left")
                          .withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("band", "root").agg(F.count("*").alias("rows")).groupBy("band").agg(
+    mixed = placed.groupBy("pivot", "root").agg(F.count("*").alias("rows")).groupBy("pivot").agg(
         F.max(F.struct("rows", "root")).alias("largest"), F.sum("rows").alias("rows")).filter("largest.rows < rows")
-    rows = materialise(frequency_split_join(placed, materialise(mixed), ["band"], "rows"))
+    rows = materialise(frequency_split_join(placed, materialise(mixed), ["pivot"], "rows"))
     asked, others = _parts(F.col("rows") - F.col("largest.rows")), _parts(F.col("rows"))
     compared = rows.select("*", _part_of("node", others).alias("other"), _each_part(asked).alias("part"), F.lit(False).alias("asked")) \
         .union(rows.filter("root != largest.root").select(
             "*", _each_part(others).alias("other"), _part_of("node", asked).alias("part"), F.lit(True).alias("asked")))
-    return links_in_blocks(compared.select(F.struct("band", "part", "other").alias("block"), "asked", "node", "root"),
+    return links_in_blocks(compared.select(F.struct("pivot", "part", "other").alias("block"), "asked", "node", "root"),
                            sets, percent)
 
 
