@@ -55,11 +55,19 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(words: Column, length: int, form: int) -> Column:
-    """The hash of every run of ``length`` words; each form of template has its own."""
-    return F.when(F.size(words) < length, F.array().cast("array<bigint>")).otherwise(
-        let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
-            F.sequence(F.lit(1), F.size(hashes) - length + 1),
-            lambda at: F.xxhash64(F.slice(hashes, at, length), F.lit(form)))))
+    """The hash of every run of ``length`` words; each form of template has its own.
+
+    The hash of a long run is that of the hashes of two shorter ones, which can overlap.
+    """
+    def longer(runs: Column, step: int) -> Column:
+        return let(runs, lambda shorter: F.transform(
+            shorter, lambda run, at: F.xxhash64(run, F.get(shorter, at + step))))
+
+    runs, size = F.transform(words, lambda w: F.xxhash64(w, F.lit(form))), 1
+    while size < length:
+        step = min(size, length - size)
+        runs, size = longer(runs, step), size + step
+    return F.slice(runs, F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(0)))
 
 
 def _both_forms(text: Column) -> Column:
@@ -97,7 +105,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
     digest = F.sha2("text", 256).alias("digest")
     seen = texts.select(digest, with_numbers(F.col("text")).alias("typed")) \
-        .select("digest", *[_windows(template(F.col("typed"), names=form == 0), window, form).alias(f"form{form}") for form in (0, 1)]) \
+        .select("digest", *[template(F.col("typed"), names=form == 0).alias(f"words{form}") for form in (0, 1)]) \
+        .select("digest", *[_windows(F.col(f"words{form}"), window, form).alias(f"form{form}") for form in (0, 1)]) \
         .select("digest", F.size("form0").alias("size"), F.posexplode(F.concat("form0", "form1")).alias("at", "window"))
     # windows belong together if their starts are near; overlapping zones hold all such starts
     zone = F.floor(F.col("start") / window)
