@@ -15,6 +15,7 @@ to the texts that use them, and count as words without a class for the word afte
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import count
 from math import inf, log10
 
@@ -31,6 +32,8 @@ SMOOTHING = 0.1
 EDGE, OTHER = 0, 1
 #: Occurrences that a word needs for a class.
 LEAST_SEEN = 3
+#: Texts whose words are numbered and counted together.
+TEXTS_AT_ONCE = 2500
 
 
 def words_in(text: str | None) -> list[str]:
@@ -150,29 +153,56 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
 
 
 def count_contexts(docs: DataFrame, text_col: str, class_of: dict[str, int], total: int, every_word: bool) -> DataFrame:
-    """``word``, ``slot`` and ``n``: how often each class stands before or after a word.
+    """``word``, ``slots`` and ``n``: how often each class stands before or after a word.
 
-    Slots from ``total`` on are for the word after it.  The NULL word is the end of a text.
-    Without ``every_word``, only the words in ``class_of`` are counted.
+    Slots from ``total`` on are for the word after it.  A row has the slots of a word in some
+    texts, two bytes each, and their counts, four bytes each.  The NULL word is the end of a
+    text.  Without ``every_word``, only the words in ``class_of`` are counted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(class_of)
 
     def run(batches):
-        for batch in batches:
+        for texts in (batch.column(0)[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             number = defaultdict(count(1).__next__, {None: 0})
             found = [np.array([0])]
-            for text in batch.column(0).to_pylist():
+            for text in texts.to_pylist():
                 found += [np.array([number[w] for w in words_in(text)], np.int64), found[0]]
             ids, words = np.concatenate(found), list(number)
             classes = np.array([EDGE, *(shared.value.get(w, OTHER) for w in words[1:])])[ids]
             counted = np.array([True, *(every_word or w in shared.value for w in words[1:])])
             slots = np.concatenate([ids[1:] * 2 * total + classes[:-1], (ids[:-1] * 2 * total + total + classes[1:])[ids[:-1] > 0]])
             slots, n = np.unique(slots[counted[slots // (2 * total)]], return_counts=True)
+            owners, starts = np.unique(slots // (2 * total), return_index=True)
+            ends = np.append(starts, len(slots))
+
+            def cut(values: np.ndarray) -> pa.Array:
+                offsets = (ends * values.itemsize).astype(np.int32)
+                return pa.BinaryArray.from_buffers(pa.binary(), len(owners), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()).take(pa.array(slots // (2 * total))),
-                 pa.array((slots % (2 * total)).astype(np.int32)), pa.array(n)], ["word", "slot", "n"])
+                [pa.array(words, pa.string()).take(pa.array(owners)), cut((slots % (2 * total)).astype("<u2")),
+                 cut(n.astype("<u4"))], ["word", "slots", "n"])
+
+    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word string, slots binary, n binary")
 
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word string, slot int, n long")
+
+def add_contexts(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some words at a time, and a table with the sum of each word's counts in a row.
+
+    The rows of ``count_contexts`` come sorted by word; those of one word can span batches.
+    """
+    last, sums = pa.array([], pa.string()), np.zeros((0, slots))
+    for batch in batches:
+        words = pa.concat_arrays([last, batch.column(0)]).dictionary_encode("encode")
+        places, n = (b"".join(c.to_pylist()) for c in batch.columns[1:])
+        sizes = np.array([len(x) // 2 for x in batch.column(1).to_pylist()], np.int64)
+        rows = np.repeat(words.indices.to_numpy()[len(last):], sizes).astype(np.int64)
+        table = np.bincount(rows * slots + np.frombuffer(places, "<u2"), np.frombuffer(n, "<u4"),
+                            len(words.dictionary) * slots).reshape(-1, slots)
+        table[:len(last)] += sums
+        yield words.dictionary[:-1], table[:-1]
+        last, sums = words.dictionary[-1:], table[-1:]
+    yield last, sums
 
 
 def move_words(contexts: DataFrame, between: np.ndarray) -> DataFrame:
@@ -188,13 +218,9 @@ def move_words(contexts: DataFrame, between: np.ndarray) -> DataFrame:
     fit[total:] -= np.log(between.sum(1) + SMOOTHING)
 
     def run(batches):
-        for batch in batches:
-            words, around = batch.columns
-            table = np.zeros((len(batch), 2 * total))
-            entries = around.flatten()
-            table[np.repeat(np.arange(len(batch)), around.value_lengths()), entries.field(0)] = entries.field(1)
+        for words, table in add_contexts(batches, 2 * total):
             seen = table[:, :total].sum(1)
-            best = np.full(len(batch), OTHER)
+            best = np.full(len(words), OTHER)
             if total > 2:
                 best = np.where(seen < LEAST_SEEN, OTHER, 2 + (table @ fit[:, 2:]).argmax(1))
             best[words.is_null().to_numpy(zero_copy_only=False)] = EDGE
@@ -203,12 +229,10 @@ def move_words(contexts: DataFrame, between: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([words, pa.nulls(len(before), pa.string())]), pa.array(np.append(best, after).astype(np.int32)),
                  pa.array(np.append(seen, steps[before, after]).astype(np.int64)),
-                 pa.concat_arrays([pa.nulls(len(batch), pa.int32()), pa.array(before.astype(np.int32))])],
+                 pa.concat_arrays([pa.nulls(len(words), pa.int32()), pa.array(before.astype(np.int32))])],
                 ["word", "class", "seen", "before"])
 
-    # dealt by word once, so that neither sum needs another shuffle
-    return contexts.repartition("word").groupBy("word", "slot").agg(F.sum("n").alias("n")) \
-        .groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("around")) \
+    return contexts.repartition("word").sortWithinPartitions("word") \
         .mapInArrow(run, "word string, class int, seen long, before int")
 
 

@@ -103,3 +103,15 @@ def test_empty_corpus(spark):
     assert class_lm.score_texts(table(spark, []), ["doc_id"], F.lit(True)).count() == 0
     scored = class_lm.score_texts(table(spark, [(1, "a b")]), ["doc_id"], F.lit(False)).first()
     assert (scored["n_tokens"], scored["n_known"], scored["train_tokens"]) == (3, 0, 0)
+
+
+def test_contexts_are_one_row_a_word(spark, monkeypatch):
+    """Few texts at a time; the words' counts are added up across the rows and batches."""
+    monkeypatch.setattr(class_lm, "TEXTS_AT_ONCE", 2)
+    docs = table(spark, [(i, "ba ne ba") for i in range(5)]).coalesce(1)
+    rows = class_lm.count_contexts(docs, "text", {"ba": 2}, 3, every_word=True).toArrow()
+    assert sorted(rows["word"].to_pylist(), key=str) == sorted([None, "ba", "ne"] * 3, key=str)
+    batches = rows.sort_by("word").combine_chunks().to_batches(max_chunksize=2)
+    found = {w: list(n) for words, sums in class_lm.add_contexts(iter(batches), 6) for w, n in zip(words.to_pylist(), sums)}
+    # before: text end, other, class 2; after: the same
+    assert found == {"ba": [5, 5, 0, 5, 5, 0], "ne": [0, 0, 5, 0, 0, 5], None: [0, 0, 5, 0, 0, 0]}
