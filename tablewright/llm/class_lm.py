@@ -7,24 +7,25 @@ words move at once to the class that these neighbours fit best.  The probability
 is that of its class after the previous word's class, times that of the word within its
 class.  Words seen fewer than LEAST_SEEN times, or never, form one more class of their own.
 
-Counts cover the whole training text, and the table of words and classes grows with it.
+The texts are split into words once and kept with numbers for the words, as they are read
+several times.  Counts cover the whole training text, and the table of words and classes grows with it.
 Only the ``shared_words`` most frequent words are sent to the tasks; all others are joined
 to the texts that use them, and count as words without a class for the word after them.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterator, Sequence
 from math import inf, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StructField, StructType
 
-from tablewright.llm.texts import map_texts, materialise
+from tablewright.llm.texts import materialise
 
 #: Added to every count, so that words never seen in training have some probability.
 SMOOTHING = 0.1
@@ -36,25 +37,71 @@ LEAST_SEEN = 3
 TEXTS_AT_ONCE = 2500
 
 
-def words_in(text: str | None) -> list[str]:
-    """Words between ASCII white space; only A-Z are lower-cased."""
-    return [w.decode() for w in (text or "").encode().lower().split()]
+def number_texts(docs: DataFrame, text_col: str, keep: Sequence[str] = (), training: Column | None = None) -> DataFrame:
+    """Some texts in each row, split into words: ``texts`` and ``words``, for ``numbered``.
+
+    Words stand between ASCII white space; only A-Z are lower-cased.  ``texts`` has whether
+    each text is for training and its ``keep`` columns; ``words`` is a compressed Arrow
+    column of all words in order, with NULL at the end of each text.  Texts that are
+    numbered already stay as they are.
+    """
+    if docs.columns == ["texts", "words"]:
+        return docs
+    trains = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    kept = StructType([StructField("trains", BooleanType())] + [docs.schema[c] for c in keep])
+
+    def run(batches):
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for some in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(some.column(0).fill_null("")))
+            found, text = split.flatten(), pc.list_parent_indices(split)
+            real = pc.not_equal(found, "")  # white space at either end of a text leaves an empty string
+            found, text = found.filter(real).dictionary_encode(), text.filter(real).to_numpy()
+            order = np.full(len(found) + len(some), -1, np.int32)
+            order[np.arange(len(found)) + text] = found.indices.to_numpy()
+            column = pa.DictionaryArray.from_arrays(pa.array(order, mask=order < 0), found.dictionary)
+            words = pa.record_batch([column], ["word"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, words.schema, options=options) as stream:
+                stream.write_batch(words)
+            texts = pa.StructArray.from_arrays(some.columns[1:], kept.names)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), texts),
+                                              pa.array([sink.getvalue().to_pybytes()])], ["texts", "words"])
+
+    return docs.select(F.col(text_col).cast("string").alias("_text"), trains.alias("_trains"),
+                       *keep).mapInArrow(run, StructType([StructField("texts", ArrayType(kept)), StructField("words", BinaryType())]))
+
+
+def numbered(batches: Iterator[pa.RecordBatch], only_training: bool = True) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
+    """Some texts at a time from ``number_texts``: their columns, their different words and the numbers.
+
+    Number 0 ends a text, and number i is word i - 1.
+    """
+    for batch in batches:
+        for i in range(len(batch)):
+            texts = batch.column(0)[i].values
+            column = pa.ipc.open_stream(batch.column(1)[i].as_buffer()).read_next_batch().column(0)
+            ids = column.indices.fill_null(-1).to_numpy() + np.int64(1)
+            if only_training:
+                sizes = np.diff(np.flatnonzero(ids == 0), prepend=-1)
+                ids = ids[np.repeat(texts.field(0).to_numpy(zero_copy_only=False), sizes)]
+            yield texts, column.dictionary, ids
 
 
-def count_words(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
+def look_up(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each word among the ``known`` ones, from 1; 0 if it is not there."""
+    return pc.index_in(words, known).fill_null(-1).to_numpy() + 1
+
+
+def count_words(texts: DataFrame) -> DataFrame:
     """``word``, its count in the training texts (``seen``) and in all texts (``used``)."""
     def run(batches):
-        for batch in batches:
-            seen, used = Counter(), Counter()
-            for text, trains in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (seen if trains else used).update(words_in(text))
-            words = list(seen.keys() | used.keys())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64()),
-                 pa.array([seen[w] + used[w] for w in words], pa.int64())], ["word", "seen", "used"])
+        for some, words, ids in numbered(batches, only_training=False):
+            trains = np.repeat(some.field(0).to_numpy(zero_copy_only=False), np.diff(np.flatnonzero(ids == 0), prepend=-1))
+            seen, used = (np.bincount(x, minlength=len(words) + 1)[1:] for x in (ids[trains], ids))
+            yield pa.RecordBatch.from_arrays([words, pa.array(seen), pa.array(used)], ["word", "seen", "used"])
 
-    return docs.select(F.col(text_col).cast("string").alias("text"), training.alias("trains")) \
-        .mapInArrow(run, "word string, seen long, used long") \
+    return texts.mapInArrow(run, "word string, seen long, used long") \
         .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
 
 
@@ -74,27 +121,25 @@ def most_used(counts: DataFrame, limit: int) -> DataFrame:
     return counts.filter(level >= F.lit(float(least)))
 
 
-def count_neighbours(docs: DataFrame, text_col: str, words: list[str]) -> np.ndarray:
+def count_neighbours(texts: DataFrame, words: list[str]) -> np.ndarray:
     """How often each core word follows each other one, as a square table.
 
     Row and column EDGE stand for the ends of texts, OTHER for all other words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    shared = texts.sparkSession.sparkContext.broadcast(pa.array(words, pa.string()))
 
     def run(batches):
-        number = {w: i + 2 for i, w in enumerate(shared.value)}
-        size = len(number) + 2
-        for batch in batches:
-            pairs = np.zeros(size * size, np.int64)
-            for text in batch.column(0).to_pylist():
-                ids = np.array([EDGE, *(number.get(w, OTHER) for w in words_in(text)), EDGE])
-                np.add.at(pairs, ids[:-1] * size + ids[1:], 1)
-            at = np.flatnonzero(pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])
+        size = len(shared.value) + 2
+        pairs = np.zeros(size * size, np.int64)
+        for _, found, ids in numbered(batches):
+            core = np.append(EDGE, look_up(found, shared.value) + OTHER)[np.append(0, ids)]
+            pairs += np.bincount(core[:-1] * size + core[1:], minlength=size * size)
+        at = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])
 
     size = len(words) + 2
     table = np.zeros(size * size)
-    for pair, n in docs.select(F.col(text_col).cast("string")).mapInArrow(run, "pair long, n long") \
+    for pair, n in texts.mapInArrow(run, "pair long, n long") \
             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().itertuples(index=False):
         table[pair] = n
     return table.reshape(size, size)
@@ -159,17 +204,16 @@ def count_contexts(docs: DataFrame, text_col: str, class_of: dict[str, int], tot
     texts, two bytes each, and their counts, four bytes each.  The NULL word is the end of a
     text.  Without ``every_word``, only the words in ``class_of`` are counted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(class_of)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pa.array(list(class_of), pa.string()), np.array([OTHER, *class_of.values()])))
 
     def run(batches):
-        for texts in (batch.column(0)[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
-            number = defaultdict(count(1).__next__, {None: 0})
-            found = [np.array([0])]
-            for text in texts.to_pylist():
-                found += [np.array([number[w] for w in words_in(text)], np.int64), found[0]]
-            ids, words = np.concatenate(found), list(number)
-            classes = np.array([EDGE, *(shared.value.get(w, OTHER) for w in words[1:])])[ids]
-            counted = np.array([True, *(every_word or w in shared.value for w in words[1:])])
+        known, class_at = shared.value
+        for _, words, ids in numbered(batches):
+            places = look_up(words, known)
+            ids = np.append(0, ids)
+            classes = np.append(EDGE, class_at[places])[ids]
+            counted = np.append(True, (places > 0) | every_word)
             slots = np.concatenate([ids[1:] * 2 * total + classes[:-1], (ids[:-1] * 2 * total + total + classes[1:])[ids[:-1] > 0]])
             slots, n = np.unique(slots[counted[slots // (2 * total)]], return_counts=True)
             owners, starts = np.unique(slots // (2 * total), return_index=True)
@@ -180,10 +224,10 @@ def count_contexts(docs: DataFrame, text_col: str, class_of: dict[str, int], tot
                 return pa.BinaryArray.from_buffers(pa.binary(), len(owners), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()).take(pa.array(owners)), cut((slots % (2 * total)).astype("<u2")),
+                [words.take(pa.array(owners - 1, mask=owners == 0)), cut((slots % (2 * total)).astype("<u2")),
                  cut(n.astype("<u4"))], ["word", "slots", "n"])
 
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word string, slots binary, n binary")
+    return number_texts(docs, text_col).mapInArrow(run, "word string, slots binary, n binary")
 
 
 def add_contexts(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -247,17 +291,17 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
     rows are scored, and learned from, as often as they occur.  With nothing to learn
     from, all words are equally unknown.
     """
-    counts = materialise(count_words(docs, text_col, training))
+    numbers = materialise(number_texts(docs, text_col, id_cols, training))
+    counts = materialise(count_words(numbers))
     words, vocabulary = counts.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
-    learned = docs.filter(training)
-    texts = learned.count()
+    texts = docs.filter(training).count()
     everything = (words or 0) + texts
     types = vocabulary + (texts > 0)
 
     frequent = most_used(counts, shared_words).select("word", "seen")
     known = {r["word"]: r["seen"] for r in frequent.collect()}
     core = sorted((w for w, n in known.items() if n), key=lambda w: (-known[w], w))[:core_words]
-    pairs = count_neighbours(learned, text_col, core)
+    pairs = count_neighbours(numbers, core)
     member = exchange_classes(pairs, min(classes, max(len(core), 1)))
     total = int(member.max()) + 1
     onehot = np.eye(total)[member]
@@ -265,9 +309,9 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
 
     # first the frequent words move, then all words, by the new classes of the frequent ones
     context = {w: OTHER for w in known} | {w: int(c) for w, c in zip(core, member[2:])}
-    moved = move_words(count_contexts(learned, text_col, context, total, every_word=False), between)
+    moved = move_words(count_contexts(numbers, "words", context, total, every_word=False), between)
     context |= {r["word"]: r["class"] for r in moved.filter("word IS NOT NULL").select("word", "class").collect()}
-    model = materialise(move_words(count_contexts(learned, text_col, context, total, every_word=True), between))
+    model = materialise(move_words(count_contexts(numbers, "words", context, total, every_word=True), between))
     member_of = {r["word"]: r["class"] for r in model.filter("word IS NOT NULL").join(
         F.broadcast(frequent.select("word")), "word", "left_semi").select("word", "class").collect()}
 
@@ -288,33 +332,33 @@ def score_texts(docs: DataFrame, id_cols: list[str], training: Column, text_col:
 
     # number 0 stands for all words that are not sent
     facts = np.array([(OTHER, OTHER, 0, 0, 0), *(entry(w, n) for w, n in known.items())], float).T
-    shared = docs.sparkSession.sparkContext.broadcast(({w: i + 1 for i, w in enumerate(known)}, facts, steps))
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(list(known), pa.string()), facts, steps))
     end_score = log10(texts + SMOOTHING) - base_total
 
-    def make():
-        number, (contexts, members, seen, base, within), steps = shared.value
-        contexts, members = contexts.astype(int), members.astype(int)
-
-        def say(text):
-            words = words_in(text)
-            ids = np.array([number.get(w, 0) for w in words], int)
-            before, after = np.append(EDGE, contexts[ids]), np.append(members[ids], EDGE)
-            sent = np.append(ids > 0, True)
-            return (len(words) + 1, int(seen[ids].sum()) + (texts > 0), float(base[ids].sum()) + end_score,
-                    float(within[ids].sum() + steps[before, after][sent].sum()),
-                    [(words[i], int(before[i])) for i in np.flatnonzero(~sent)])
-
-        def run(texts):
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.struct([("word", pa.string()), ("before", pa.int32())])))
-            return [pa.array(list(column), kind)
-                    for column, kind in zip(zip(*map(say, texts)), kinds)]
-        return run
+    schema = StructType([docs.schema[c] for c in id_cols] + StructType.fromDDL(
+        "n_tokens long, n_known long, base_score double, score double, missing array<struct<word:string,before:int>>").fields)
+
+    def run(batches):
+        sent_words, facts, steps = shared.value
+        for some, words, ids in numbered(batches, only_training=False):
+            places = look_up(words, sent_words)
+            end = [[EDGE], [EDGE], [texts > 0], [end_score], [0]]
+            contexts, members, seen, base, within = np.hstack([end, facts[:, places]])[:, ids]
+            before, members = np.append(EDGE, contexts[:-1]).astype(int), members.astype(int)
+            sent = np.append(True, places > 0)[ids]
+            ends = np.flatnonzero(ids == 0)
+            starts = np.append(0, ends[:-1] + 1)
+            sums = [np.add.reduceat(x, starts) for x in (seen, base, np.where(sent, within + steps[before, members], 0))]
+            missing = np.flatnonzero(~sent)
+            rest = pa.StructArray.from_arrays([words.take(pa.array(ids[missing] - 1)), pa.array(before[missing].astype(np.int32))],
+                                              ["word", "before"])
+            yield pa.RecordBatch.from_arrays(
+                [*some.flatten()[1:], pa.array(ends - starts + 1), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(missing, np.append(starts, len(ids))).astype(np.int32)), rest)],
+                schema.names)
 
     # one number per row keeps repeated rows apart; it is fixed by the checkpoint
-    partial = materialise(map_texts(
-        docs, text_col, id_cols, "n_tokens long, n_known long, base_score double, score double, "
-        "missing array<struct<word:string,before:int>>", make).withColumn("row", F.monotonically_increasing_id()))
+    partial = materialise(numbers.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
     step_table = docs.sparkSession.createDataFrame(
         [(i, j, float(steps[i, j]), float(in_class[j])) for i in range(total) for j in range(total)],
         "before int, class int, step double, size double")

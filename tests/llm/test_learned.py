@@ -105,6 +105,20 @@ def test_empty_corpus(spark):
     assert (scored["n_tokens"], scored["n_known"], scored["train_tokens"]) == (3, 0, 0)
 
 
+def test_texts_are_split_into_words_once(spark, odd_rows, monkeypatch):
+    """Every pass over the texts reads the same numbered words; other columns stay beside them."""
+    monkeypatch.setattr(class_lm, "TEXTS_AT_ONCE", 3)
+    numbers = class_lm.number_texts(table(spark, odd_rows), "text", ["text"], F.col("doc_id") > 3)
+    assert class_lm.number_texts(numbers, "words") is numbers
+    found = []
+    for texts, words, ids in class_lm.numbered(numbers.toArrow().to_batches(), only_training=False):
+        names = [None, *words.to_pylist()]
+        ends = np.flatnonzero(ids == 0)
+        assert len(texts) == len(ends) <= 3
+        found += [(t["text"], [names[i] for i in part[part > 0]]) for t, part in zip(texts.to_pylist(), np.split(ids, ends))]
+    assert found == [(t, [w.decode() for w in (t or "").encode().lower().split()]) for _, t, *_ in odd_rows]
+
+
 def test_contexts_are_one_row_a_word(spark, monkeypatch):
     """Few texts at a time; the words' counts are added up across the rows and batches."""
     monkeypatch.setattr(class_lm, "TEXTS_AT_ONCE", 2)
