@@ -7,8 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from tablewright.llm.collocations import frequent_places, mine_phrases
+from tablewright.llm.collocations import frequent_places, mine_phrases, pack_windows
 
 from .conftest import table
 
@@ -60,6 +61,20 @@ def test_many_rare_runs_are_not_taken_for_frequent_ones(spark):
         assert np.unpackbits(places).sum() == marked
 
 
+def test_windows_are_sent_once_and_in_few_bytes():
+    """The windows of two groups of texts: equal ones are added up, and neighbours share their words."""
+    windows = sorted(f"ba{i} ne{j} lo{k}" for i in range(10, 30) for j in range(20) for k in range(20))
+    found = pa.table({"lang": ["xx"] * 8000 + ["yy"], "block": pa.array([*[int(w[2:4]) for w in windows], 0], pa.int32()),
+                      "words": [*windows, ""], "n": [2] * 8001})
+    batch, = pack_windows(iter([found, found]))
+    lines = [(lang, block, *line.split("\t")) for lang, block, text in zip(*(c.to_pylist() for c in batch.columns))
+             for line in text.split("\n")]
+    assert len(batch) == 21
+    assert sorted(lines) == sorted([*(("xx", int(w[2:4]), w, "4") for w in windows), ("yy", 0, "", "4")])
+    sent = pa.compress("".join(batch["windows"].to_pylist()).encode(), "lz4_raw", asbytes=True)
+    assert len(sent) < 10 * len(windows)
+
+
 def test_counts_beyond_64_bits(spark, monkeypatch):
     """The products of large counts; the count table stands in for a corpus of that size."""
     from tablewright.llm import collocations
