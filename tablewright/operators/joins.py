visit_spearman_matrix: shuffle only the values that are rare

Symptom: ranking the visit features shuffled about seven times as much as the table holds.
Evidence: the join of values with their ranks sent every value through the shuffle with a random salt, also those whose rank every task already had (268 of 477 MB written).
Fix: the join reads the checkpointed visits twice; frequent values get their rank in the task that reads them, only the rest is shuffled. At most 100,000 ranks are sent to every task.
Effect: at 1 GB of input CPU 937 -> 734 s, shuffle 4.62 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3993 -> 2492 s, shuffle 27.48 -> 13.94 GB, spill 15.36 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1040 -> 504 MB; with hot keys, at 1 GB of input CPU 883 -> 692 s, shuffle 4.62 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -11,7 +11,8 @@ each key has can be split by that count:
   matches nothing, so they spread evenly instead of piling into one task.
 
 The big side is read once and shuffled once; a key holding a third of all rows
-never lands in one task.
+never lands in one task.  Where the big side is cheap to read, it can be read twice
+instead: then only the rows of the other keys are shuffled.
 """
 
 from __future__ import annotations
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 
 
 def frequency_split_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], count_col: str,
-                         fraction: float = 1e-4, tasks: int | None = None) -> DataFrame:
+                         fraction: float = 1e-4, tasks: int | None = None,
+                         reread: bool = False) -> DataFrame:
     """Inner join of ``big`` with ``lookup`` on ``keys``, balanced by key frequency.
 
     ``lookup`` has one row per key and ``count_col`` = number of ``big`` rows with
     that key (for example from a ``groupBy(keys).count()`` over ``big``).  Returns
     the columns of ``big`` followed by the other columns of ``lookup``.  ``tasks`` sets
     the number of tasks that share the join, if Spark's own number is too small for ``big``.
+    With ``reread``, ``big`` (a checkpoint, say) is read twice, and rows of frequent keys stay
+    in the tasks that read them.
     """
     keys = list(keys)
     values = [c for c in lookup.columns if c not in keys]
@@ -38,6 +42,16 @@ def frequency_split_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str],
 
     frequent = lookup.filter(F.col(count_col) > threshold).select(
         *keys, *[F.col(c).alias(f"_hot_{c}") for c in values], F.lit(True).alias("_hot"))
+    if reread:
+        present = big.filter(_all_present(keys))
+        rest = present.join(F.broadcast(frequent), keys, "left_anti")
+        if tasks:
+            rest = rest.repartition(tasks, *keys)
+        found = present.join(F.broadcast(frequent), keys).select(
+            *big.columns, *[F.col(f"_hot_{c}").alias(c) for c in values])
+        return found.union(rest.join(lookup.filter(F.col(count_col) <= threshold), keys)
+                           .select(*big.columns, *values))
+
     # always 0, but as a literal Spark would leave it out of the shuffle and gather frequent keys
     unsalted = F.pmod(F.xxhash64(*keys), F.lit(1).cast("long"))
     rare = lookup.filter(F.col(count_col) <= threshold).select(

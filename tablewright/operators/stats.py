@@ -129,8 +129,9 @@ def average_ranks(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFr
         "_f", value, "_n",
         (F.col("_before") - F.col("_start") + (F.col("_n") + 1) / 2.0).alias("_rank"))
     # a tied value (a 0/1 feature) may hold half of all rows: frequent values
-    # are broadcast, the rest shuffle-joined
-    ranked = frequency_split_join(stacked.select(id_col, "_f", value), ranks, ["_f", "_v"], "_n", tasks=tasks)
+    # are broadcast (100,000 short rows at most), the rest shuffle-joined
+    ranked = frequency_split_join(stacked.select(id_col, "_f", value), ranks, ["_f", "_v"], "_n",
+                                  fraction=1e-5, tasks=tasks, reread=True)
     dealt = ranked.repartition(tasks, id_col) if tasks else ranked.repartition(id_col)
     return dealt.groupBy(id_col).agg(*[
         F.max(F.when(F.col("_f") == k, F.col("_rank"))).alias(f)
