op4_language_id: look up each character in the moves of its state

Symptom: identifying languages took most of its time in Python, cutting words into known phrases.
Evidence: about half of a task's CPU time went into that step, which computed a number key and searched one large table for every character and language.
Fix: an automaton is kept as one small table of characters per state, built once instead of in every task; words with equal phrase counts share them in memory.
Effect: at 0.6 GB of input CPU 705 -> 563 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5452 -> 4174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 130 -> 94 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 324 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -40,9 +40,9 @@ def letters_in(text: str) -> list[str]:
     return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
-def suffix_automaton(words: list[str]) -> dict[int, int]:
-    """Transitions ``state * CHARACTERS + character -> state`` of the automaton that
-    accepts exactly the substrings of ``words``; state 0 is the start."""
+def suffix_automaton(words: list[str]) -> list[dict[str, int]]:
+    """The automaton that accepts exactly the substrings of ``words``: for each state, where
+    a character leads to; state 0 is the start."""
     step: list[dict[str, int]] = [{}]
     link, length = [-1], [0]
 
@@ -75,20 +75,30 @@ def suffix_automaton(words: list[str]) -> dict[int, int]:
                 step[state][char] = last
                 state = link[state]
             link[last] = split(state, char) if state >= 0 else 0
-    return {state * CHARACTERS + ord(char): to
-            for state, moves in enumerate(step) for char, to in moves.items()}
+    return step
 
 
-def phrases(word: str, step: dict[int, int]) -> int:
+def from_transitions(keys: list[int], states: list[int]) -> list[dict[str, int]]:
+    """An automaton from its transitions ``state * CHARACTERS + character -> state``."""
+    step: list[dict[str, int]] = [{} for _ in range(max(states, default=0) + 1)]
+    for key, to in zip(keys, states):
+        state, code = divmod(key, CHARACTERS)
+        step[state][chr(code)] = to
+    return step
+
+
+def phrases(word: str, step: list[dict[str, int]]) -> int:
     """How many longest known phrases a word falls into; an unknown character is one."""
     count, state = 1, 0
-    for code in map(ord, word):
-        state_after = step.get(state * CHARACTERS + code)
+    start = moves = step[0]
+    for char in word:
+        state_after = moves.get(char)
         if state_after is None:
             count += state > 0
-            state_after = step.get(code, 0)
+            state_after = start.get(char, 0)
             count += state_after == 0
         state = state_after
+        moves = step[state]
     return count - (state == 0)
 
 
@@ -108,8 +118,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         counts = Counter(w for t in rows["text"] for w in letters_in(t))
         words = sorted(counts, key=lambda w: (-counts[w], w))[:vocabulary]
         step = suffix_automaton([f" {w} " for w in words])
+        keys = [state * CHARACTERS + ord(char) for state, moves in enumerate(step) for char in moves]
         return pd.DataFrame({"lang": rows["lang"][:1], "size": sum(map(len, words)) + 2 * len(words),
-                             "keys": [list(step)], "states": [list(step.values())]})
+                             "keys": [keys], "states": [[to for moves in step for to in moves.values()]]})
 
     return sample.groupBy("lang").applyInPandas(
         learn, "lang string, size long, keys array<long>, states array<int>")
@@ -124,23 +135,27 @@ def identify_languages(docs: DataFrame, models: DataFrame, id_cols: list[str],
     only one language is known.  Texts that are NULL or without a letter, and all texts
     where no language was learned, are ``und`` with score 0.
     """
-    learned = sorted((r["lang"], r["size"], r["keys"], r["states"]) for r in models.collect())
+    rows = sorted(models.collect(), key=lambda r: r["lang"])
+    learned = [(r["lang"], r["size"], from_transitions(r["keys"], r["states"])) for r in rows]
     shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def make():
         names = [m[0] for m in shared.value]
-        steps = [dict(zip(m[2], m[3])) for m in shared.value]
+        steps = [m[2] for m in shared.value]
         weights = [log2(m[1] + 2) for m in shared.value]
         seen: dict[str, tuple[int, ...]] = {}
+        counts: dict[tuple[int, ...], tuple[int, ...]] = {}  # many words share their counts
 
         def parse(word: str) -> tuple[int, ...]:
             found = seen.get(word)
             if found is None:
-                found = tuple(phrases(f" {word} ", step) for step in steps)
+                whole = f" {word} "
+                found = tuple([phrases(whole, step) for step in steps])
                 if len(word) <= LONGEST:
                     if len(seen) > REMEMBERED:
                         seen.clear()
-                    seen[word] = found
+                        counts.clear()
+                    seen[word] = counts.setdefault(found, found)
             return found
 
         def say(text: str | None) -> tuple[str, float]:

@@ -25,6 +25,16 @@ def test_automaton_accepts_exactly_the_substrings():
     assert language.phrases("abcabXbc", step) == 3
 
 
+def test_automaton_is_the_same_after_it_was_stored(spark):
+    texts = ["ñandú straße 𝒳𝒴 été", "", None, "½ 12", "été été"]
+    model = language.learn_languages(table(spark, [(i, t, "aa") for i, t in enumerate(texts)])).first()
+    words = ["été", "straße", "ñandú", "𝒳𝒴".lower()]
+    step = language.suffix_automaton([f" {w} " for w in words])
+    assert language.from_transitions(model["keys"], model["states"]) == step
+    assert model["size"] == sum(map(len, words)) + 2 * len(words)
+    assert language.phrases("x", language.from_transitions([], [])) == 1
+
+
 def test_languages_of_held_out_texts(spark, odd_rows):
     known = [(i, prose(i, 40, s), lang) for i in range(60) for lang, s in SYLLABLES.items()]
     models = language.learn_languages(table(spark, known))
